@@ -9,9 +9,22 @@ shared work folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import OneHotEncoder
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-
-from cabmeter.operators import cleaning, profiling
+from pyspark.sql import functions as F
+
+from cabmeter.functions.trip_columns import round_half_up
+from cabmeter.operators import (
+    cleaning,
+    evaluation,
+    exported_model,
+    modeling,
+    preprocessing,
+    profiling,
+    sampling,
+    scoring,
+)
 from cabmeter.sources import tables
 
 
@@ -84,3 +97,212 @@ def target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.duration_histogram(_clean(spark, data_dir))
+
+
+# Evaluation of held-out scores --------------------------------------------
+
+
+def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_holdout_scores(spark, tables.table_path(data_dir, "holdout_scores"))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.confusion_matrix(_holdout(spark, data_dir), ["model"])
+
+
+def _one_metric(name: str):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return evaluation.binary_metrics(_holdout(spark, data_dir), ["model"]).select("model", name)
+
+    run.__name__ = name
+    run.__doc__ = f"{name} of each model's held-out predictions, 4 decimals."
+    return run
+
+
+accuracy = _one_metric("accuracy")
+precision = _one_metric("precision")
+recall = _one_metric("recall")
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    auc = evaluation.roc_auc(_holdout(spark, data_dir), ["model"])
+    return auc.select("model", round_half_up(F.col("roc_auc"), 4).alias("roc_auc"))
+
+
+def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.approx_roc_auc(_holdout(spark, data_dir), ["model"])
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.classification_report(_holdout(spark, data_dir), ["model"])
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.model_comparison(_holdout(spark, data_dir), ["model"])
+
+
+# The exported model --------------------------------------------------------
+
+
+def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_model_terms(spark, tables.table_path(data_dir, "model_terms"))
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_requests(spark, tables.table_path(data_dir, "trip_requests"))
+
+
+def coefficient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exported_model.coefficient_summary(_terms(spark, data_dir))
+
+
+def top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exported_model.top_coefficients(_terms(spark, data_dir))
+
+
+def predict_class_and_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    terms = exported_model.load_terms(_terms(spark, data_dir))
+    clean = _clean(spark, data_dir)
+    return exported_model.predict(clean, terms, ["trip_id", "long_trip"])
+
+
+def evaluate_exported_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = predict_class_and_probability(spark, data_dir)
+    counts = evaluation.confusion_counts(scored, [], "long_trip", "predicted_class")
+    metrics = counts.select(
+        F.col("n").cast("long").alias("n"),
+        *[round_half_up(c, 4).alias(k) for k, c in evaluation.metric_columns().items()],
+    )
+    auc = evaluation.roc_auc(scored, [], "long_trip", "probability")
+    return metrics.crossJoin(auc.select(round_half_up(F.col("roc_auc"), 4).alias("roc_auc")))
+
+
+def parse_pickup_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.parsed_pickups(_requests(spark, data_dir))
+
+
+def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.request_features(_requests(spark, data_dir))
+
+
+def score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    terms = exported_model.load_terms(_terms(spark, data_dir))
+    feats = scoring.request_features(_requests(spark, data_dir))
+    p = exported_model.probability(exported_model.margin(terms))
+    return feats.select("trip_number", *scoring.score_columns(p))
+
+
+# Sampling and splitting ------------------------------------------------------
+
+
+def exact_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.exact_sample(_clean(spark, data_dir), sampling.DEFAULT_SAMPLE_SIZE)
+
+
+def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.scatter_sample(_clean(spark, data_dir))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.stratified_split(_clean(spark, data_dir)).select("trip_id", "long_trip", "split")
+
+
+def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.split_summary(stratified_split(spark, data_dir))
+
+
+def audit_with_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.audit_with_sample(_raw(spark, data_dir), sampling.DEFAULT_SAMPLE_SIZE)
+
+
+# Input preparation fitted on all clean trips -------------------------------
+
+
+def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _clean(spark, data_dir).select("trip_id", *exported_model.MODEL_INPUTS, "long_trip")
+
+
+def _fitted(spark: SparkSession, data_dir: str) -> preprocessing.FittedInputs:
+    return preprocessing.fit_inputs(model_inputs(spark, data_dir))
+
+
+def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = _fitted(spark, data_dir)
+    feats = scoring.request_features(_requests(spark, data_dir))
+    return feats.select(
+        "trip_number",
+        *[preprocessing.filled_numeric(fitted, n).alias(n) for n in exported_model.NUMERIC_FEATURES],
+    )
+
+
+def approx_impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    stats = preprocessing.numeric_statistics(model_inputs(spark, data_dir), exact=False)
+    rows = F.array(
+        *[
+            F.struct(F.lit(n).alias("feature"), F.col(f"{n}__median").cast("double").alias("fill_value"))
+            for n in exported_model.NUMERIC_FEATURES
+        ]
+    )
+    return stats.select(F.inline(rows))
+
+
+def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = _fitted(spark, data_dir)
+    feats = scoring.request_features(_requests(spark, data_dir))
+    return feats.select(
+        "trip_number",
+        *[preprocessing.scaled_numeric(fitted, n).alias(n) for n in exported_model.NUMERIC_FEATURES],
+    )
+
+
+def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = _fitted(spark, data_dir)
+    feats = scoring.request_features(_requests(spark, data_dir))
+    return feats.select(
+        "trip_number",
+        *[preprocessing.filled_category(fitted, n).alias(n) for n in exported_model.CATEGORICAL_FEATURES],
+    )
+
+
+def bucket_rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = _fitted(spark, data_dir)
+    rows = [
+        (name, value, n, value if n >= fitted.min_frequency else exported_model.INFREQUENT_LEVEL)
+        for name in exported_model.CATEGORICAL_FEATURES
+        for value, n in sorted(fitted.counts[name].items())
+    ]
+    return spark.createDataFrame(rows, "feature string, value string, rows bigint, level string")
+
+
+def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = _fitted(spark, data_dir)
+    feats = scoring.request_features(_requests(spark, data_dir))
+    cells = []
+    for n in exported_model.CATEGORICAL_FEATURES:
+        level, slot = preprocessing.category_slot(fitted, n)
+        cells.append(F.struct(F.lit(n).alias("feature"), level.alias("level"), slot.alias("slot")))
+    return feats.select("trip_number", F.inline(F.array(*cells)))
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = _fitted(spark, data_dir)
+    feats = scoring.request_features(_requests(spark, data_dir))
+    for stage in modeling.preparation_stages(fitted):
+        if isinstance(stage, OneHotEncoder):
+            stage = stage.fit(feats)
+        feats = stage.transform(feats)
+    return feats.select("trip_number", vector_to_array(modeling.FEATURES).alias("features"))
+
+
+def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.balanced_class_weights(_clean(spark, data_dir))
+
+
+def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.baseline_scores(_clean(spark, data_dir), _requests(spark, data_dir), ["trip_number"])
+
+
+def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = modeling.fit_logistic_regression(model_inputs(spark, data_dir))
+    rows = [*model.coefficients(), (exported_model.INTERCEPT, model.intercept)]
+    return spark.createDataFrame(rows, "feature string, coefficient double")
