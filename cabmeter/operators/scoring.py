@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.functions import trip_columns as tc
 from cabmeter.functions.timeparse import parse_pickup_text
+from cabmeter.operators.exported_model import LinearTerms, margin, probability
 
 LONG_LABEL = "Long trip: 30 minutes or more"
 SHORT_LABEL = "Short trip: under 30 minutes"
@@ -73,3 +74,13 @@ def score_columns(probability: Column) -> list[Column]:
 
 def finish_scores(df: DataFrame, keep: list[str], probability_col: str = "probability") -> DataFrame:
     return df.select(*keep, *score_columns(F.col(probability_col)))
+
+
+def score_requests(requests: DataFrame, terms: LinearTerms) -> DataFrame:
+    """Request fields unchanged plus the score columns of an exported model."""
+    carried = [F.col(c).alias(f"_request_{c}") for c in REQUEST_FIELDS]
+    feats = requests.select(*carried, *feature_columns(requests))
+    p = probability(margin(terms))
+    return feats.select(
+        *[F.col(f"_request_{c}").alias(c) for c in REQUEST_FIELDS], *score_columns(p)
+    )

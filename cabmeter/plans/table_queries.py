@@ -9,12 +9,14 @@ shared work folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.functions.trip_columns import round_half_up
+from cabmeter.functions import trip_columns as tc
+from cabmeter.functions.trip_columns import duration_minutes, round_half_up
 from cabmeter.operators import (
     cleaning,
     evaluation,
@@ -25,7 +27,10 @@ from cabmeter.operators import (
     sampling,
     scoring,
 )
-from cabmeter.sources import tables
+from cabmeter.plans import training
+from cabmeter.session import job_dir
+from cabmeter.sources import merge, sinks, tables
+from cabmeter.streaming import trips as streams
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +48,6 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 # Cleaning -----------------------------------------------------------------
 
 
-def clean_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean(spark, data_dir)
-
-
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_audit(_raw(spark, data_dir))
 
@@ -306,3 +307,204 @@ def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     model = modeling.fit_logistic_regression(model_inputs(spark, data_dir))
     rows = [*model.coefficients(), (exported_model.INTERCEPT, model.intercept)]
     return spark.createDataFrame(rows, "feature string, coefficient double")
+
+
+# Whole jobs that write tables -------------------------------------------------
+
+
+def _work(spark: SparkSession, data_dir: str, job: str) -> str:
+    return job_dir(spark, job, training.data_key(data_dir))
+
+
+def train_long_trip_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the training job with the default sample size and write all outputs."""
+    work = _work(spark, data_dir, "train_long_trip_model")
+    raw = _raw(spark, data_dir)
+    settings = training.TrainingSettings()
+    result = training.train(spark, raw, work, settings)
+    training.write_outputs(spark, raw, result, settings, f"{work}/reports", f"{work}/model", data_dir)
+    return training.outcome_row(result)
+
+
+def trained_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models trained on the split of all clean trips, compared on its test rows."""
+    work = _work(spark, data_dir, "trained_model_comparison")
+    result = training.train(spark, _raw(spark, data_dir), work, training.TrainingSettings(sample_size=0))
+    return result.comparison
+
+
+def _all_rows_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, bool, str]:
+    work = _work(spark, data_dir, "long_trip_model")
+    model_dir = f"{work}/model"
+    model, trained = training.load_or_train(spark, _raw(spark, data_dir), model_dir, work)
+    return model, trained, model_dir
+
+
+def load_or_train_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    model, trained, model_dir = _all_rows_model(spark, data_dir)
+    lr = model.stages[-1]
+    return spark.createDataFrame(
+        [(model_dir, trained, int(lr.numFeatures), float(lr.intercept))],
+        "model_path string, trained_now boolean, encoded_features int, intercept double",
+    )
+
+
+def score_requests_with_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    model, _, _ = _all_rows_model(spark, data_dir)
+    feats = scoring.request_features(_requests(spark, data_dir))
+    scored = modeling.predict(model, feats, ["trip_number"])
+    return scoring.finish_scores(scored, ["trip_number"])
+
+
+def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on all clean trips, save, reload and check that both score alike."""
+    work = _work(spark, data_dir, "save_model")
+    model = modeling.fit_logistic_regression(model_inputs(spark, data_dir))
+    path = f"{work}/model"
+    model.pipeline.write().overwrite().save(path)
+    reloaded = PipelineModel.load(path)
+    rows = model_inputs(spark, data_dir)
+    before = modeling.predict(model.pipeline, rows, ["trip_id"]).withColumnRenamed("probability", "p0")
+    after = modeling.predict(reloaded, rows, ["trip_id"]).withColumnRenamed("probability", "p1")
+    both = before.select("trip_id", "p0").join(after.select("trip_id", "p1"), "trip_id")
+    return both.agg(
+        F.lit(path).alias("model_path"),
+        F.count(F.lit(1)).alias("rows_scored"),
+        F.max(F.abs(F.col("p0") - F.col("p1"))).alias("max_probability_change"),
+    )
+
+
+def write_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train with the default sample, write the report tables and list them with their rows."""
+    work = _work(spark, data_dir, "write_report_tables")
+    raw = _raw(spark, data_dir)
+    settings = training.TrainingSettings()
+    result = training.train(spark, raw, work, settings)
+    paths = training.write_outputs(spark, raw, result, settings, f"{work}/reports", f"{work}/model", data_dir)
+    listed = []
+    for name in ("preprocessing_audit", "target_distribution", "model_metrics", "model_coefficients"):
+        n = spark.read.option("header", True).csv(paths[name]).count()
+        listed.append((name, paths[name], n))
+    return spark.createDataFrame(listed, "report string, path string, rows bigint")
+
+
+def write_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train with the default sample, write the run summary and read it back."""
+    work = _work(spark, data_dir, "write_run_summary")
+    raw = _raw(spark, data_dir)
+    settings = training.TrainingSettings()
+    result = training.train(spark, raw, work, settings)
+    paths = training.write_outputs(spark, raw, result, settings, f"{work}/reports", f"{work}/model", data_dir)
+    return spark.read.json(paths["metrics"])
+
+
+def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean trip table (overwriting) and return it."""
+    path = _work(spark, data_dir, "clean_trips") + "/clean_trips"
+    sinks.write_table(_clean(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
+def ingest_trip_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check, type and write the raw trip file; return the written table."""
+    path = _work(spark, data_dir, "ingest_trip_file") + "/trips"
+    sinks.write_table(tables.typed_trips(_raw(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def rejected_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the quarantine table of removed rows and return it."""
+    path = _work(spark, data_dir, "rejected_trips") + "/rejected"
+    sinks.write_table(rejected_trips(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
+def score_trip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every request with the exported model, write and return the table."""
+    path = _work(spark, data_dir, "score_trip_requests") + "/scored_requests"
+    terms = exported_model.load_terms(_terms(spark, data_dir))
+    scored = scoring.score_requests(_requests(spark, data_dir), terms)
+    sinks.write_table(scored, path)
+    return spark.read.parquet(path)
+
+
+def merge_redelivered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the whole trip file into an empty table keyed by trip_id."""
+    path = _work(spark, data_dir, "merge_redelivered_trips") + "/trips_by_id"
+    raw = _raw(spark, data_dir).select(*tables.RAW_TRIP_COLUMN_NAMES)
+    merge.reset_keyed_table(spark, path, raw.schema)
+    merge.upsert(spark, path, raw, "trip_id")
+    return merge.read_keyed_table(spark, path)
+
+
+# Streaming jobs ------------------------------------------------------------------
+
+
+def _stream_source(data_dir: str, name: str) -> str:
+    # A glob lets the file source watch the table's own file(s).
+    return tables.table_path(data_dir, name) + "*"
+
+
+def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = _work(spark, data_dir, "stream_clean_trips")
+    streams.stream_clean_trips(
+        spark, _stream_source(data_dir, "taxi_trips"), f"{work}/clean_trips", f"{work}/checkpoint"
+    ).awaitTermination()
+    return spark.read.parquet(f"{work}/clean_trips")
+
+
+def stream_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = _work(spark, data_dir, "stream_cleaning_audit")
+    streams.stream_cleaning_audit(
+        spark, _stream_source(data_dir, "taxi_trips"), f"{work}/audit", f"{work}/checkpoint"
+    ).awaitTermination()
+    return spark.read.parquet(f"{work}/audit")
+
+
+def stream_hourly_long_trip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = _work(spark, data_dir, "stream_hourly_long_trip_rate")
+    streams.stream_hourly_long_trip_rate(
+        spark, _stream_source(data_dir, "taxi_trips"), f"{work}/hourly_rate", f"{work}/checkpoint"
+    ).awaitTermination()
+    return spark.read.parquet(f"{work}/hourly_rate")
+
+
+def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = _work(spark, data_dir, "stream_score_requests")
+    terms = exported_model.load_terms(_terms(spark, data_dir))
+    streams.stream_score_requests(
+        spark, _stream_source(data_dir, "trip_requests"), terms, f"{work}/scored_requests", f"{work}/checkpoint"
+    ).awaitTermination()
+    return spark.read.parquet(f"{work}/scored_requests")
+
+
+# Per-row derived fields of raw trips -------------------------------------------
+
+
+def _per_row(name: str, column):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        raw = _raw(spark, data_dir)
+        return raw.select("trip_id", column(raw).alias(name))
+
+    run.__doc__ = f"{name} of every raw trip, nothing filtered."
+    return run
+
+
+def _duration(raw: DataFrame):
+    return duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime")
+
+
+trip_duration = _per_row("trip_duration_min", _duration)
+pickup_hour = _per_row("pickup_hour", lambda raw: tc.pickup_hour("tpep_pickup_datetime"))
+pickup_dayofweek = _per_row("pickup_dayofweek", lambda raw: tc.pickup_dayofweek("tpep_pickup_datetime"))
+is_weekend = _per_row("is_weekend", lambda raw: tc.is_weekend(tc.pickup_dayofweek("tpep_pickup_datetime")))
+airport_trip = _per_row("airport_trip", lambda raw: tc.airport_trip("PULocationID", "DOLocationID"))
+long_trip_label = _per_row("long_trip", lambda raw: tc.long_trip(_duration(raw)))
+
+
+def categorical_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    dtypes = {f.name: f.dataType for f in raw.schema.fields}
+    return raw.select(
+        "trip_id", *[tc.integer_text(n, dtypes[n]).alias(n) for n in cleaning.CATEGORICAL_ID_COLUMNS]
+    )
