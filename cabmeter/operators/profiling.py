@@ -142,40 +142,27 @@ def hourly_long_trip_rate(clean: DataFrame) -> DataFrame:
 def duration_histogram(clean: DataFrame, bins: int = HISTOGRAM_BINS, column: str = "trip_duration_min") -> DataFrame:
     """Equal-width histogram from the observed minimum to the maximum, empty bins kept.
 
-    The range is a one-row aggregate broadcast to every task; each task bins
-    its own rows and partial counts are combined per bin, so at most ``bins``
-    groups are shuffled.  The maximum falls in the last bin; a zero-width
+    The range is a one-row aggregate read on the driver and inlined as
+    literals; each task bins its own rows and partial counts are combined per
+    bin, so at most ``bins`` groups are shuffled.  The maximum falls in the last bin; a zero-width
     range is widened by 0.5 on each side.
     """
-    stats = clean.agg(F.min(column).alias("_lo0"), F.max(column).alias("_hi0")).where(
-        F.col("_lo0").isNotNull()
-    )
-    same = F.col("_lo0") == F.col("_hi0")
-    stats = stats.select(
-        F.when(same, F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
-        F.when(same, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
-    ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
-    idx = F.least(F.floor((F.col(column) - F.col("_lo")) / F.col("_w")), F.lit(bins - 1)).cast("int")
-    counts = (
-        clean.select(column)
-        .crossJoin(F.broadcast(stats))
-        .select(idx.alias("bin"))
-        .groupBy("bin")
-        .count()
-    )
+    lo, hi = clean.agg(F.min(column), F.max(column)).collect()[0]
     spark = clean.sparkSession
-    grid = (
-        spark.range(bins)
-        .select(F.col("id").cast("int").alias("bin"))
-        .crossJoin(F.broadcast(stats))
-        .select(
-            "bin",
-            (F.col("_lo") + F.col("bin") * F.col("_w")).alias("bin_lo"),
-            F.when(F.col("bin") == bins - 1, F.col("_hi"))
-            .otherwise(F.col("_lo") + (F.col("bin") + 1) * F.col("_w"))
-            .alias("bin_hi"),
-        )
+    if lo is None:
+        return spark.createDataFrame([], "bin int, bin_lo double, bin_hi double, rows bigint")
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    width = (hi - lo) / float(bins)
+    lo_c, hi_c, w_c = F.lit(float(lo)), F.lit(float(hi)), F.lit(float(width))
+    idx = F.least(F.floor((F.col(column) - lo_c) / w_c), F.lit(bins - 1)).cast("int")
+    counts = clean.select(idx.alias("bin")).groupBy("bin").count()
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).select(
+        "bin",
+        (lo_c + F.col("bin") * w_c).alias("bin_lo"),
+        F.when(F.col("bin") == bins - 1, hi_c).otherwise(lo_c + (F.col("bin") + 1) * w_c).alias("bin_hi"),
     )
+    # At most ``bins`` count rows, so the broadcast is bounded.
     return grid.join(F.broadcast(counts), "bin", "left").select(
         "bin", "bin_lo", "bin_hi", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("rows")
     )
@@ -206,3 +193,30 @@ def split_summary(split: DataFrame) -> DataFrame:
         ]
     )
     return counts.select(F.inline(rows))
+
+
+def split_summary_from_quotas(quotas: DataFrame, label: str = "long_trip") -> DataFrame:
+    """The split summary of a stratified split, from its per-class quotas alone.
+
+    A stratified split meets its quotas exactly, so its sizes and rates follow
+    from one aggregate of class counts without drawing the split.
+    """
+    totals = quotas.agg(
+        F.sum("train_quota").alias("train_rows"),
+        F.sum(F.when(F.col(label) == 1, F.col("train_quota"))).alias("train_long"),
+        F.sum("quota").alias("test_rows"),
+        F.sum(F.when(F.col(label) == 1, F.col("quota"))).alias("test_long"),
+    )
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("split"),
+                F.coalesce(F.col(f"{name}_rows"), F.lit(0)).cast("long").alias("rows"),
+                tc.round_half_up(tc.safe_ratio(F.col(f"{name}_long"), F.col(f"{name}_rows")), 4).alias(
+                    "long_trip_rate"
+                ),
+            )
+            for name in ("train", "test")
+        ]
+    )
+    return totals.select(F.inline(rows))

@@ -34,48 +34,101 @@ def row_hash(seed: int, salt: str, key: str) -> Column:
     return F.xxhash64(F.lit(int(seed)), F.lit(salt), F.col(key))
 
 
-def choose_lowest(df: DataFrame, groups: list[str], quotas: DataFrame, key: str, seed: int, salt: str) -> DataFrame:
-    """Add ``chosen``: true on the ``quota`` lowest-hash rows of each group.
+def _hashed(df: DataFrame, key: str, seed: int, salt: str) -> DataFrame:
+    h = row_hash(seed, salt, key)
+    return df.withColumn("_h", h).withColumn("_bucket", F.shiftrightunsigned(F.col("_h"), 64 - BUCKET_BITS))
 
-    ``quotas`` has one row per group with a ``quota`` column; a group absent
-    from it gets quota 0.  Quotas are clamped to the group's size.
+
+def histogram(hashed: DataFrame, groups: list[str]) -> DataFrame:
+    """Rows per (group, hash bucket): at most 2^BUCKET_BITS rows per group."""
+    return hashed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+
+
+def cut_plan(hist: DataFrame, groups: list[str], quotas: DataFrame) -> DataFrame:
+    """Per group: the bucket holding the quota's cut and how many of its rows are needed.
+
+    ``_cut`` is -1 when nothing is chosen and 2^BUCKET_BITS when all rows are.
     """
-    h = row_hash(seed, salt, key)
-    hashed = df.withColumn("_h", h).withColumn("_bucket", F.shiftrightunsigned(F.col("_h"), 64 - BUCKET_BITS))
-    hist = hashed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     running = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
     hist = hist.withColumn("_upto", F.sum("_rows").over(running))
-    joined = hist.join(quotas, groups, "left") if groups else hist.crossJoin(quotas)
-    joined = joined.withColumn("_quota", F.coalesce(F.col("quota"), F.lit(0)))
-    # The cut bucket is the first whose running count reaches the quota.
-    reach = joined.where((F.col("_upto") >= F.col("_quota")) & (F.col("_quota") > 0))
-    cut_aggs = [
-        F.min(F.struct("_bucket", (F.col("_quota") - (F.col("_upto") - F.col("_rows"))).alias("_need"))).alias("_c")
+    # Quotas hold one row per group (class); broadcasting them is bounded.
+    joined = hist.join(F.broadcast(quotas), groups, "left") if groups else hist.crossJoin(F.broadcast(quotas))
+    quota = F.coalesce(F.col("quota"), F.lit(0))
+    reaches = (F.col("_upto") >= quota) & (quota > 0)
+    aggs = [
+        # The cut bucket is the first whose running count reaches the quota.
+        F.min(F.when(reaches, F.struct("_bucket", (quota - (F.col("_upto") - F.col("_rows"))).alias("_need")))).alias("_c"),
+        F.max("_upto").alias("_size"),
+        F.max(quota).alias("_q"),
     ]
-    cut = reach.groupBy(*groups).agg(*cut_aggs) if groups else reach.agg(*cut_aggs)
-    cut = cut.select(*groups, F.col("_c._bucket").alias("_cut"), F.col("_c._need").alias("_need"))
-    # Groups whose quota is 0 choose nothing; a quota above the size chooses all.
-    size_aggs = [F.max("_upto").alias("_size"), F.max("_quota").alias("_q")]
-    sized = joined.groupBy(*groups).agg(*size_aggs) if groups else joined.agg(*size_aggs)
-    plan = sized.join(cut, groups, "left") if groups else sized.join(cut, how="left")
-    plan = plan.select(
+    plan = joined.groupBy(*groups).agg(*aggs) if groups else joined.agg(*aggs)
+    return plan.select(
         *groups,
-        F.when(F.col("_q") <= 0, F.lit(-1)).when(F.col("_q") >= F.col("_size"), F.lit(1 << BUCKET_BITS)).otherwise(
-            F.col("_cut")
-        ).alias("_cut"),
-        F.coalesce(F.col("_need"), F.lit(0)).alias("_need"),
+        F.when(F.col("_q") <= 0, F.lit(-1))
+        .when(F.col("_q") >= F.col("_size"), F.lit(1 << BUCKET_BITS))
+        .otherwise(F.col("_c._bucket"))
+        .alias("_cut"),
+        F.coalesce(F.col("_c._need"), F.lit(0)).alias("_need"),
     )
-    # One row per group; the number of groups is the number of classes.
-    with_plan = hashed.join(F.broadcast(plan), groups) if groups else hashed.crossJoin(F.broadcast(plan))
-    outside = with_plan.where(F.col("_bucket") != F.col("_cut")).withColumn("chosen", F.col("_bucket") < F.col("_cut"))
+
+
+def _plan_columns(plan: DataFrame, groups: list[str]) -> tuple[Column, Column]:
+    """Read the cut plan (one row per group) and inline it as literal columns."""
+    rows = plan.collect()
+    cut, need = F.lit(-1), F.lit(0)
+    for r in rows:
+        match = F.lit(True)
+        for g in groups:
+            match = match & (F.col(g) == F.lit(r[g]))
+        # An empty group has no cut: nothing to choose.
+        group_cut = -1 if r["_cut"] is None else int(r["_cut"])
+        group_need = 0 if r["_need"] is None else int(r["_need"])
+        cut = F.when(match, F.lit(group_cut)).otherwise(cut)
+        need = F.when(match, F.lit(group_need)).otherwise(need)
+    return cut, need
+
+
+def choose_lowest(df: DataFrame, groups: list[str], quotas: DataFrame, key: str, seed: int, salt: str) -> DataFrame:
+    """All rows with ``chosen``: true on the ``quota`` lowest-hash rows of each group.
+
+    ``quotas`` has one row per group with a ``quota`` column; a group absent
+    from it gets quota 0.  Quotas are clamped to the group's size.  Rows
+    outside the cut bucket are decided by a comparison with no shuffle; only
+    the cut bucket's rows are ranked.
+    """
+    hashed = _hashed(df, key, seed, salt)
+    return _choose(hashed, groups, cut_plan(histogram(hashed, groups), groups, quotas), key)
+
+
+def _choose(hashed: DataFrame, groups: list[str], plan: DataFrame, key: str) -> DataFrame:
+    cut, need = _plan_columns(plan, groups)
+    bucket = F.col("_bucket")
+    outside = hashed.where(bucket != cut).withColumn("chosen", bucket < cut)
     rank = Window.partitionBy(*groups).orderBy("_h", key)
     inside = (
-        with_plan.where(F.col("_bucket") == F.col("_cut"))
+        hashed.where(bucket == cut)
         .withColumn("_rn", F.row_number().over(rank))
-        .withColumn("chosen", F.col("_rn") <= F.col("_need"))
+        .withColumn("chosen", F.col("_rn") <= need)
         .drop("_rn")
     )
-    return outside.unionByName(inside).drop("_h", "_bucket", "_cut", "_need")
+    return outside.unionByName(inside).drop("_h", "_bucket")
+
+
+def lowest_rows(df: DataFrame, groups: list[str], quotas: DataFrame, key: str, seed: int, salt: str) -> DataFrame:
+    """Only the chosen rows of ``choose_lowest``, read in one filtered pass.
+
+    Rows at or below the cut bucket are ranked within their own bucket, so the
+    shuffle carries about the chosen rows only and spreads evenly over buckets.
+    """
+    hashed = _hashed(df, key, seed, salt)
+    cut, need = _plan_columns(cut_plan(histogram(hashed, groups), groups, quotas), groups)
+    rank = Window.partitionBy(*groups, "_bucket").orderBy("_h", key)
+    return (
+        hashed.where(F.col("_bucket") <= cut)
+        .withColumn("_rn", F.row_number().over(rank))
+        .where((F.col("_bucket") < cut) | (F.col("_rn") <= need))
+        .drop("_h", "_bucket", "_rn")
+    )
 
 
 def exact_sample(
@@ -90,7 +143,7 @@ def exact_sample(
         return df
     spark = df.sparkSession
     quotas = spark.range(1).select(F.lit(int(n)).cast("long").alias("quota"))
-    return choose_lowest(df, [], quotas, key, seed, salt).where("chosen").drop("chosen")
+    return lowest_rows(df, [], quotas, key, seed, salt)
 
 
 def scatter_sample(clean: DataFrame, n: int = SCATTER_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -100,16 +153,14 @@ def scatter_sample(clean: DataFrame, n: int = SCATTER_SIZE, seed: int = DEFAULT_
     )
 
 
-def split_quotas(df: DataFrame, label: str = "long_trip", test_share: float = TEST_SHARE) -> DataFrame:
-    """Per-class train and test quotas of a stratified split.
+def quotas_from_counts(counts: DataFrame, label: str = "long_trip", test_share: float = TEST_SHARE) -> DataFrame:
+    """Per-class train and test quotas from one row of class counts ``c0``, ``c1``.
 
     test = ceil(test_share * N); train quotas are floor(train * c / N) with the
     leftover row going to the class with the larger remainder (class 0 on a
     tie); test quota = c - train quota.  Integer arithmetic keeps it exact.
     """
-    counts = df.agg(
-        F.count_if(F.col(label) == 0).alias("c0"), F.count_if(F.col(label) == 1).alias("c1")
-    ).withColumn("n", F.col("c0") + F.col("c1"))
+    counts = counts.withColumn("n", F.col("c0") + F.col("c1"))
     test = F.ceil(F.col("n") * F.lit(float(test_share))).cast("long")
     train = F.col("n") - test
     parts = {}
@@ -132,6 +183,12 @@ def split_quotas(df: DataFrame, label: str = "long_trip", test_share: float = TE
     return counts.select(F.inline(rows))
 
 
+def split_quotas(df: DataFrame, label: str = "long_trip", test_share: float = TEST_SHARE) -> DataFrame:
+    """Per-class quotas of a stratified split of ``df`` (see ``quotas_from_counts``)."""
+    counts = df.agg(F.count_if(F.col(label) == 0).alias("c0"), F.count_if(F.col(label) == 1).alias("c1"))
+    return quotas_from_counts(counts, label, test_share)
+
+
 def stratified_split(
     df: DataFrame,
     label: str = "long_trip",
@@ -139,7 +196,17 @@ def stratified_split(
     test_share: float = TEST_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """All rows with a ``split`` column, ``train`` or ``test``, class ratio kept."""
-    quotas = split_quotas(df, label, test_share).select(label, "quota")
-    chosen = choose_lowest(df, [label], quotas, key, seed, SPLIT_SALT)
+    """All rows with a ``split`` column, ``train`` or ``test``, class ratio kept.
+
+    The class counts behind the quotas come from the same hash histogram that
+    locates the cuts, so the plan needs one aggregate pass before the split.
+    """
+    hashed = _hashed(df, key, seed, SPLIT_SALT)
+    hist = histogram(hashed, [label])
+    counts = hist.agg(
+        F.coalesce(F.sum(F.when(F.col(label) == 0, F.col("_rows"))), F.lit(0)).alias("c0"),
+        F.coalesce(F.sum(F.when(F.col(label) == 1, F.col("_rows"))), F.lit(0)).alias("c1"),
+    )
+    quotas = quotas_from_counts(counts, label, test_share).select(label, "quota")
+    chosen = _choose(hashed, [label], cut_plan(hist, [label], quotas), key)
     return chosen.withColumn("split", F.when(F.col("chosen"), F.lit("test")).otherwise(F.lit("train"))).drop("chosen")

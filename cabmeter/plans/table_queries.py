@@ -168,7 +168,9 @@ def predict_class_and_probability(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def evaluate_exported_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = predict_class_and_probability(spark, data_dir)
+    # Score once into a narrow table; the metrics then read only that table.
+    path = _work(spark, data_dir, "evaluate_exported_model") + "/scored"
+    scored = sinks.materialize(predict_class_and_probability(spark, data_dir), path)
     counts = evaluation.confusion_counts(scored, [], "long_trip", "predicted_class")
     metrics = counts.select(
         F.col("n").cast("long").alias("n"),
@@ -209,7 +211,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.split_summary(stratified_split(spark, data_dir))
+    return profiling.split_summary_from_quotas(sampling.split_quotas(_clean(spark, data_dir)))
 
 
 def audit_with_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,15 +54,13 @@ def modelling_rows(
     """
     counts = cleaning.survivor_counts(raw, settings.bounds).collect()[0]
     raw_rows, clean_rows = int(counts["raw_rows"]), int(counts[f"kept_{len(cleaning.CLEANING_RULES)}"])
-    clean = cleaning.clean_trips(raw, settings.bounds)
+    clean = cleaning.clean_trips(raw, settings.bounds).select(*MODEL_INPUT_COLUMNS, "trip_duration_min")
     n = settings.sample_size
     rows = sampling.exact_sample(clean, n, settings.seed) if 0 < n < clean_rows else clean
-    split = sampling.stratified_split(
-        rows.select(*MODEL_INPUT_COLUMNS, "trip_duration_min"), test_share=settings.test_share, seed=settings.seed
-    )
-    path = f"{work_dir}/modelling_rows"
-    split.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path), raw_rows, clean_rows
+    # The narrow modelling rows are written once; the split reads them, not the raw file.
+    rows = sinks.materialize(rows, f"{work_dir}/model_rows")
+    split = sampling.stratified_split(rows, test_share=settings.test_share, seed=settings.seed)
+    return sinks.materialize(split, f"{work_dir}/modelling_rows"), raw_rows, clean_rows
 
 
 def fit_and_evaluate(modelled: DataFrame, settings: TrainingSettings) -> tuple[modeling.TrainedModel, DataFrame]:
