@@ -220,3 +220,51 @@ def split_summary_from_quotas(quotas: DataFrame, label: str = "long_trip") -> Da
         ]
     )
     return totals.select(F.inline(rows))
+
+
+def zone_long_trip_rate(clean: DataFrame, zone: str = "PULocationID") -> DataFrame:
+    """Trips, long trips, long-trip rate and share of all trips per zone.
+
+    One zone can hold a large share of all trips; the partial aggregation
+    counts each task's rows per zone before the shuffle, so the hot zone
+    costs one small row per task, not its rows.
+    """
+    per_zone = clean.groupBy(zone).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("long_trip").cast("long").alias("long_trips")
+    )
+    total = clean.agg(F.count(F.lit(1)).alias("_all"))
+    return per_zone.crossJoin(F.broadcast(total)).select(
+        F.col(zone).alias("zone"),
+        F.col("trips").cast("long").alias("trips"),
+        "long_trips",
+        (F.col("long_trips") / F.col("trips")).alias("long_trip_rate"),
+        (F.col("trips") / F.col("_all")).alias("share_of_trips"),
+    )
+
+
+def weekday_hour_long_trip_rate(clean: DataFrame) -> DataFrame:
+    """Trips and long-trip rate per (weekday, pickup hour) cell that occurs."""
+    return clean.groupBy("pickup_dayofweek", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg("long_trip").alias("long_trip_rate")
+    ).select(
+        "pickup_dayofweek", "pickup_hour", F.col("trips").cast("long").alias("trips"), "long_trip_rate"
+    )
+
+
+def probability_calibration(scored: DataFrame, bins: int = 10, probability: str = "probability",
+                            label: str = "long_trip") -> DataFrame:
+    """Reliability table: rows, mean predicted probability and observed rate per
+    fixed-width probability bin (bin b covers [b/bins, (b+1)/bins), 1.0 in the last)."""
+    b = F.least(F.floor(F.col(probability) * F.lit(float(bins))), F.lit(bins - 1)).cast("int")
+    return scored.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(probability).alias("mean_probability"),
+        F.avg(F.col(label).cast("double")).alias("observed_rate"),
+    ).select(
+        "bin",
+        (F.col("bin") / F.lit(float(bins))).alias("bin_lo"),
+        ((F.col("bin") + 1) / F.lit(float(bins))).alias("bin_hi"),
+        F.col("rows").cast("long").alias("rows"),
+        "mean_probability",
+        "observed_rate",
+    )

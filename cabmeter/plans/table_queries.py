@@ -510,3 +510,18 @@ def categorical_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select(
         "trip_id", *[tc.integer_text(n, dtypes[n]).alias(n) for n in cleaning.CATEGORICAL_ID_COLUMNS]
     )
+
+
+# Further views of clean trips and of the exported model ------------------------
+
+
+def zone_long_trip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.zone_long_trip_rate(_clean(spark, data_dir))
+
+
+def weekday_hour_long_trip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.weekday_hour_long_trip_rate(_clean(spark, data_dir))
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.probability_calibration(predict_class_and_probability(spark, data_dir))

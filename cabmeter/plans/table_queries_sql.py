@@ -377,3 +377,20 @@ x AS (
 
 PREDICT_CLASS_AND_PROBABILITY_SQL = CLEAN_CTE.rstrip() + ", " + _TERM_SCORE_CTE + """
 SELECT trip_id, long_trip, probability, CAST(probability > 5e-1 AS INTEGER) AS predicted_class FROM scored"""
+
+ZONE_LONG_TRIP_RATE_SQL = CLEAN_CTE + """
+SELECT PULocationID AS zone, CAST(count(*) AS BIGINT) AS trips, CAST(sum(long_trip) AS BIGINT) AS long_trips,
+       CAST(sum(long_trip) AS DOUBLE) / count(*) AS long_trip_rate,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM clean) AS share_of_trips
+FROM clean GROUP BY PULocationID"""
+
+WEEKDAY_HOUR_LONG_TRIP_RATE_SQL = CLEAN_CTE + """
+SELECT pickup_dayofweek, pickup_hour, CAST(count(*) AS BIGINT) AS trips, avg(long_trip) AS long_trip_rate
+FROM clean GROUP BY pickup_dayofweek, pickup_hour"""
+
+PROBABILITY_CALIBRATION_SQL = CLEAN_CTE.rstrip() + ", " + _TERM_SCORE_CTE + """, binned AS (
+  SELECT CAST(least(floor(probability * 10e0), 9) AS INTEGER) AS bin, probability, long_trip FROM scored
+)
+SELECT bin, bin / 10e0 AS bin_lo, (bin + 1) / 10e0 AS bin_hi, CAST(count(*) AS BIGINT) AS rows,
+       avg(probability) AS mean_probability, avg(CAST(long_trip AS DOUBLE)) AS observed_rate
+FROM binned GROUP BY bin"""

@@ -17,7 +17,8 @@ CHECKED = [
     "categorical_ids", "dataset_summary", "target_distribution", "duration_histogram", "split_summary",
     "balanced_class_weights", "majority_baseline", "bucket_rare_categories", "confusion_matrix", "accuracy",
     "precision", "recall", "roc_auc", "model_comparison", "classification_report", "coefficient_summary",
-    "top_coefficients", "predict_class_and_probability",
+    "top_coefficients", "predict_class_and_probability", "zone_long_trip_rate", "weekday_hour_long_trip_rate",
+    "probability_calibration",
 ]
 
 
