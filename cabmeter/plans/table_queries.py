@@ -336,7 +336,7 @@ def trained_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_rows_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, bool, str]:
-    work = _work(spark, data_dir, "long_trip_model")
+    work = _work(spark, data_dir, "scoring_model")
     model_dir = f"{work}/model"
     model, trained = training.load_or_train(spark, _raw(spark, data_dir), model_dir, work)
     return model, trained, model_dir

@@ -331,17 +331,16 @@ TOP_COEFFICIENTS_SQL = f"SELECT * FROM ({COEFFICIENT_SUMMARY_SQL}) WHERE rank <=
 
 # Scoring with the exported terms: numeric terms as arithmetic, categorical
 # terms by level match, else by membership in the pooled level's list.
-_TERM_SCORE_CTE = """num AS (
+def _term_score_cte(x_select: str) -> str:
+    """Scoring CTEs over ``x`` (rid, carried columns and the ten inputs); ends in ``scored``."""
+    return f"""num AS (
   SELECT * FROM model_terms
   WHERE feature IN ('trip_distance', 'passenger_count', 'pickup_hour', 'pickup_dayofweek', 'is_weekend',
                     'airport_trip')
 ), cat AS (
   SELECT * FROM model_terms WHERE feature IN ('VendorID', 'RatecodeID', 'PULocationID', 'DOLocationID')
 ), fills AS (SELECT feature, level AS fill_level FROM cat WHERE is_fill),
-x AS (
-  SELECT row_number() OVER () AS rid, trip_id, long_trip, trip_distance, passenger_count, pickup_hour, pickup_dayofweek, is_weekend,
-         airport_trip, VendorID, RatecodeID, PULocationID, DOLocationID FROM clean
-), nums AS (
+x AS ({x_select}), nums AS (
   SELECT rid, 'trip_distance' AS feature, CAST(trip_distance AS DOUBLE) AS v FROM x
   UNION ALL SELECT rid, 'passenger_count', CAST(passenger_count AS DOUBLE) FROM x
   UNION ALL SELECT rid, 'pickup_hour', CAST(pickup_hour AS DOUBLE) FROM x
@@ -369,12 +368,18 @@ x AS (
   FROM cat_filled c LEFT JOIN cat own ON own.feature = c.feature AND own.level = c.v
   GROUP BY c.rid
 ), scored AS (
-  SELECT x.trip_id, x.long_trip,
+  SELECT x.*,
          1e0 / (1e0 + exp(-((SELECT sum(coefficient) FROM model_terms WHERE feature = 'intercept')
                            + coalesce(n.z, 0e0) + coalesce(c.z, 0e0)))) AS probability
   FROM x LEFT JOIN num_part n USING (rid) LEFT JOIN cat_part c USING (rid)
 )"""
 
+
+_TERM_SCORE_CTE = _term_score_cte(
+    "SELECT row_number() OVER () AS rid, trip_id, long_trip, trip_distance, passenger_count, pickup_hour, "
+    "pickup_dayofweek, is_weekend, airport_trip, VendorID, RatecodeID, PULocationID, DOLocationID FROM clean"
+)
+
 PREDICT_CLASS_AND_PROBABILITY_SQL = CLEAN_CTE.rstrip() + ", " + _TERM_SCORE_CTE + """
 SELECT trip_id, long_trip, probability, CAST(probability > 5e-1 AS INTEGER) AS predicted_class FROM scored"""
 
@@ -394,3 +399,146 @@ PROBABILITY_CALIBRATION_SQL = CLEAN_CTE.rstrip() + ", " + _TERM_SCORE_CTE + """,
 SELECT bin, bin / 10e0 AS bin_lo, (bin + 1) / 10e0 AS bin_hi, CAST(count(*) AS BIGINT) AS rows,
        avg(probability) AS mean_probability, avg(CAST(long_trip AS DOUBLE)) AS observed_rate
 FROM binned GROUP BY bin"""
+
+_CLEAN_ROWS = "(r1 AND r2 AND r3 AND r4 AND r5 AND r6 AND r7 AND r8 AND r9)"
+
+EVALUATE_EXPORTED_MODEL_SQL = CLEAN_CTE.rstrip() + ", " + _TERM_SCORE_CTE + f""", preds AS (
+  SELECT long_trip AS y_true, CAST(probability > 5e-1 AS INTEGER) AS y_pred, probability AS y_score FROM scored
+), counts AS (
+  SELECT count_if(y_true = 1 AND y_pred = 1) AS tp, count_if(y_true = 1 AND y_pred = 0) AS fn,
+         count_if(y_true = 0 AND y_pred = 1) AS fp, count_if(y_true = 0 AND y_pred = 0) AS tn, count(*) AS n
+  FROM preds
+), per_score AS (
+  SELECT y_score, count_if(y_true = 1) AS pos, count_if(y_true = 0) AS neg FROM preds GROUP BY y_score
+), running AS (
+  SELECT *, coalesce(sum(neg) OVER (ORDER BY y_score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+  FROM per_score
+), auc AS (
+  SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+              THEN CAST(sum(pos * (2 * below + neg)) AS DOUBLE) / (2e0 * CAST(sum(pos) AS DOUBLE) * CAST(sum(neg) AS DOUBLE))
+         END AS roc_auc
+  FROM running
+)
+SELECT CAST(n AS BIGINT) AS n, {_r(_ratio('tp + tn', 'n'))} AS accuracy, {_r(_ratio('tp', 'tp + fp'))} AS precision,
+       {_r(_ratio('tp', 'tp + fn'))} AS recall, {_r(_ratio('2 * tp', '2 * tp + fp + fn'))} AS f1,
+       {_r('roc_auc')} AS roc_auc
+FROM counts, auc"""
+
+AUDIT_WITH_SAMPLE_SQL = (
+    "WITH" + TRIP_FLAGS_CTE + f", counts AS (SELECT {_COUNTS} FROM flagged)\n" + "\nUNION ALL\n".join(_AUDIT_ROWS)
+    + "\nUNION ALL\n"
+    + _audit_select("kept_9", "120000", "13_model_sample", "Drew an exact-size random sample of clean trips for modelling.")
+    + " WHERE 120000 < kept_9"
+)
+
+# Accepted pickup text: YYYY-MM-DD, optionally a space or T and HH:MM[:SS[.f{1,6}]].
+_PICKUP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?)?$"
+
+
+def _group(i: int) -> str:
+    return f"regexp_extract(_x, '{_PICKUP_PATTERN}', {i})"
+
+
+REQUESTS_CTE = f"""WITH trimmed AS (
+  SELECT *, regexp_replace(pickup_datetime, '^[ \t]+|[ \t]+$', '', 'g') AS _x FROM trip_requests
+), parsed AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(_x, '{_PICKUP_PATTERN}') THEN try_strptime(
+           {_group(1)} || '-' || {_group(2)} || '-' || {_group(3)} || ' ' ||
+           coalesce(nullif({_group(4)}, ''), '00') || ':' || coalesce(nullif({_group(5)}, ''), '00') || ':' ||
+           coalesce(nullif({_group(6)}, ''), '00') || '.' || rpad({_group(7)}, 6, '0'),
+           '%Y-%m-%d %H:%M:%S.%f') END AS pickup_ts
+  FROM trimmed
+), features AS (
+  SELECT trip_number,
+         CASE WHEN lower(CAST(trip_distance AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE trip_distance END AS trip_distance,
+         CAST(passenger_count AS BIGINT) AS passenger_count,
+         CAST(hour(pickup_ts) AS INTEGER) AS pickup_hour,
+         CAST(isodow(pickup_ts) - 1 AS INTEGER) AS pickup_dayofweek,
+         CAST(isodow(pickup_ts) - 1 IN (5, 6) AS INTEGER) AS is_weekend,
+         CAST(coalesce(pu_location_id IN (1, 132, 138) OR do_location_id IN (1, 132, 138), false) AS INTEGER)
+           AS airport_trip,
+         CAST(vendor_id AS VARCHAR) AS VendorID, CAST(ratecode_id AS VARCHAR) AS RatecodeID,
+         CAST(pu_location_id AS VARCHAR) AS PULocationID, CAST(do_location_id AS VARCHAR) AS DOLocationID
+  FROM parsed
+)"""
+
+PARSE_PICKUP_TEXT_SQL = REQUESTS_CTE + "\nSELECT trip_number, pickup_datetime, pickup_ts FROM parsed"
+
+REQUEST_FEATURES_SQL = REQUESTS_CTE + "\nSELECT * FROM features"
+
+_REQUEST_SCORES = REQUESTS_CTE + ", " + _term_score_cte("SELECT trip_number AS rid, * FROM features") + """, labelled AS (
+  SELECT rid AS trip_number,
+         CASE WHEN probability > 5e-1 THEN 'Long trip: 30 minutes or more' ELSE 'Short trip: under 30 minutes' END
+           AS prediction_label,
+         CAST(probability > 5e-1 AS INTEGER) AS predicted_long_trip_class,
+         floor(probability * 1e4 + 5e-1) / 1e4 AS long_trip_probability,
+         printf('%.2f%%', probability * 100e0) AS long_trip_probability_percent
+  FROM scored
+)"""
+
+SCORE_TRIPS_SQL = _REQUEST_SCORES + "\nSELECT * FROM labelled"
+
+SCORE_TRIP_REQUESTS_SQL = _REQUEST_SCORES + """
+SELECT r.trip_number, r.pickup_datetime, r.trip_distance, r.passenger_count, r.vendor_id, r.ratecode_id,
+       r.pu_location_id, r.do_location_id, l.prediction_label, l.predicted_long_trip_class,
+       l.long_trip_probability, l.long_trip_probability_percent
+FROM trip_requests r JOIN labelled l USING (trip_number)"""
+
+_NUMERIC = ("trip_distance", "passenger_count", "pickup_hour", "pickup_dayofweek", "is_weekend", "airport_trip")
+
+IMPUTE_MEDIAN_SQL = (
+    CLEAN_CTE.rstrip()
+    + ", medians AS (SELECT "
+    + ", ".join(f"median(CAST({n} AS DOUBLE)) AS {n}" for n in _NUMERIC)
+    + " FROM clean), "
+    + REQUESTS_CTE.replace("WITH ", "", 1)
+    + "\nSELECT f.trip_number, "
+    + ", ".join(f"coalesce(CAST(f.{n} AS DOUBLE), m.{n}) AS {n}" for n in _NUMERIC)
+    + " FROM features f, medians m"
+)
+
+_CATEGORICAL = ("VendorID", "RatecodeID", "PULocationID", "DOLocationID")
+
+_MODES_CTE = (
+    "pairs AS ("
+    + " UNION ALL ".join(f"SELECT '{n}' AS feature, {n} AS value FROM clean" for n in _CATEGORICAL)
+    + """), counts AS (SELECT feature, value, count(*) AS n FROM pairs GROUP BY 1, 2),
+modes AS (
+  SELECT feature, value AS mode FROM (
+    SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY n DESC, value COLLATE "C") AS rk
+    FROM counts WHERE value IS NOT NULL
+  ) WHERE rk = 1
+)"""
+)
+
+IMPUTE_MODE_SQL = (
+    CLEAN_CTE.rstrip() + ", " + _MODES_CTE + ", " + REQUESTS_CTE.replace("WITH ", "", 1)
+    + "\nSELECT f.trip_number, "
+    + ", ".join(f"coalesce(f.{n}, (SELECT mode FROM modes WHERE feature = '{n}')) AS {n}" for n in _CATEGORICAL)
+    + " FROM features f"
+)
+
+ONE_HOT_ENCODE_SQL = (
+    CLEAN_CTE.rstrip() + ", " + _MODES_CTE + """, filled AS (
+  SELECT c.feature, coalesce(c.value, m.mode) AS value, c.n FROM counts c JOIN modes m USING (feature)
+), merged AS (SELECT feature, value, sum(n) AS n FROM filled GROUP BY 1, 2),
+vocab AS (
+  SELECT feature, level, CAST(row_number() OVER (PARTITION BY feature ORDER BY level = 'infrequent', level COLLATE "C") - 1 AS INTEGER) AS slot
+  FROM (SELECT DISTINCT feature, CASE WHEN n >= 50 THEN value ELSE 'infrequent' END AS level FROM merged)
+), """
+    + REQUESTS_CTE.replace("WITH ", "", 1)
+    + ", cells AS ("
+    + " UNION ALL ".join(
+        f"SELECT trip_number, '{n}' AS feature, coalesce({n}, (SELECT mode FROM modes WHERE feature = '{n}')) AS v FROM features"
+        for n in _CATEGORICAL
+    )
+    + """)
+SELECT c.trip_number, c.feature,
+       CASE WHEN f.n IS NULL THEN NULL WHEN f.n >= 50 THEN c.v ELSE 'infrequent' END AS level,
+       v.slot
+FROM cells c
+LEFT JOIN merged f ON f.feature = c.feature AND f.value = c.v
+LEFT JOIN vocab v ON v.feature = c.feature
+                 AND v.level = CASE WHEN f.n IS NULL THEN NULL WHEN f.n >= 50 THEN c.v ELSE 'infrequent' END"""
+)

@@ -230,10 +230,17 @@ def load_or_train(
     work_dir: str,
     settings: TrainingSettings = TrainingSettings(sample_size=0),
 ) -> tuple[PipelineModel, bool]:
-    """The saved model at ``model_dir``, trained on ``raw`` and saved first if absent."""
+    """The saved model at ``model_dir``; if absent, fit it on ``raw`` and save it first.
+
+    The fit uses every clean row (or an exact sample when ``settings.sample_size``
+    is positive), with no held-out split, so the saved model serves scoring.
+    """
     if sinks.path_exists(spark, f"{model_dir}/metadata"):
         return PipelineModel.load(model_dir), False
-    result = train(spark, raw, work_dir, settings)
-    result.model.pipeline.write().overwrite().save(model_dir)
+    clean = cleaning.clean_trips(raw, settings.bounds).select(*MODEL_INPUT_COLUMNS)
+    if settings.sample_size > 0:
+        clean = sampling.exact_sample(clean, settings.sample_size, settings.seed)
+    rows = sinks.materialize(clean, f"{work_dir}/training_rows")
+    model = modeling.fit_logistic_regression(rows, min_frequency=settings.min_frequency)
+    model.pipeline.write().overwrite().save(model_dir)
     return PipelineModel.load(model_dir), True
-

@@ -6,8 +6,9 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from cabmeter.operators import modeling, preprocessing
+from cabmeter.operators import cleaning, modeling, preprocessing
 from cabmeter.operators.exported_model import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from cabmeter.plans import training
 
 SCHEMA = (
     "trip_id long, trip_distance double, passenger_count long, pickup_hour int, pickup_dayofweek int, "
@@ -93,3 +94,13 @@ def test_saved_model_scores_identically(spark, scratch):
     assert [r.probability for r in a] == [r.probability for r in b]
     assert all(r.predicted_class == int(r.probability > 0.5) for r in a)
     assert set(CATEGORICAL_FEATURES) <= set(new.columns)
+
+
+def test_load_or_train_fits_all_clean_rows_once(spark, data_root, scratch):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/taxi_trips.parquet")
+    model, trained = training.load_or_train(spark, raw, f"{scratch}/model", f"{scratch}/work")
+    again, trained_again = training.load_or_train(spark, raw, f"{scratch}/model", f"{scratch}/work")
+    assert trained and not trained_again
+    rows = cleaning.clean_trips(raw)
+    direct = modeling.fit_logistic_regression(rows)
+    assert np.allclose(model.stages[-1].coefficients.toArray(), direct.logistic.coefficients.toArray(), atol=1e-4)
