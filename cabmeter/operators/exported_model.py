@@ -9,8 +9,9 @@ Scoring turns the terms into one Spark expression: numeric contributions are
 arithmetic on literals and each categorical contribution is a lookup in a
 literal map.  The expression runs inside whole-stage code generation on
 every executor, with no join and no shuffle, so scoring scales with the
-number of rows to score.  The terms are read once on the driver; their count
-is bounded by the model's vocabulary and is checked before use.
+number of rows to score.  The terms are read once on the driver after their
+count is checked; a model beyond ``MAX_TERMS`` terms is applied with joins on
+(input, level) instead, so no unbounded table is ever inlined or broadcast.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ MODEL_INPUTS = NUMERIC_FEATURES + CATEGORICAL_FEATURES
 INFREQUENT_LEVEL = "infrequent"
 INTERCEPT = "intercept"
 
-# A model with more terms than this is not a vocabulary-sized model; refuse it
-# rather than inline an unbounded literal into every task.
+# Up to this many terms a model is inlined as literals into every task; a
+# larger one is applied with joins instead.
 MAX_TERMS = 200_000
 
 HIGHER_RISK = "Higher long-trip risk"
@@ -56,7 +57,7 @@ def load_terms(terms: DataFrame, max_terms: int = MAX_TERMS) -> LinearTerms:
         "feature", "level", "coefficient", "center", "scale", "fill_number", "is_fill", "members"
     ).limit(max_terms + 1).collect()
     if len(rows) > max_terms:
-        raise ValueError(f"model has more than {max_terms} terms")
+        raise ValueError(f"model has more than {max_terms} terms; score it with score()")
     out = LinearTerms()
     for r in rows:
         coef = float(r["coefficient"])
@@ -128,6 +129,65 @@ def predict(features: DataFrame, terms: LinearTerms, keep: list[str]) -> DataFra
     )
 
 
+def known_terms(terms: DataFrame) -> DataFrame:
+    return terms.where(F.col("feature").isin(INTERCEPT, *MODEL_INPUTS))
+
+
+def score(features: DataFrame, terms: DataFrame, keep: list[str], key: str, max_terms: int = MAX_TERMS) -> DataFrame:
+    """``keep`` columns and ``probability`` of each feature row under the exported terms.
+
+    A model of at most ``max_terms`` terms (counted first, on the small terms
+    table) is inlined as one expression.  A larger one is applied with joins:
+    each row's categorical texts are matched to the level and pooled-member
+    rows of the terms, summed per ``key`` and joined back, so no side of any
+    join is broadcast without Spark's own size check.  Rows sharing a ``key``
+    must be copies of each other.
+    """
+    if known_terms(terms).count() <= max_terms:
+        p = probability(margin(load_terms(terms, max_terms)))
+        return features.select(*keep, p.alias("probability"))
+    return _score_by_join(features, terms, keep, key)
+
+
+def _score_by_join(features: DataFrame, terms: DataFrame, keep: list[str], key: str) -> DataFrame:
+    known = known_terms(terms)
+    # Intercept, numeric terms and fill levels: at most a few rows per input.
+    small = known.where(
+        F.col("feature").isin(INTERCEPT, *NUMERIC_FEATURES)
+        | (F.col("is_fill") & F.col("feature").isin(*CATEGORICAL_FEATURES))
+    )
+    base_terms = load_terms(small, max_terms=len(MODEL_INPUTS) * 4 + 4)
+    fills = dict(base_terms.fill_levels)
+    base_terms.levels, base_terms.members, base_terms.fill_levels = {}, {}, {}
+    base = features.select(*keep, *([] if key in keep else [key]), margin(base_terms).alias("_z_base"))
+    cells = features.select(key, *CATEGORICAL_FEATURES).dropDuplicates([key]).select(
+        key,
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(n).alias("feature"),
+                        (F.coalesce(F.col(n).cast("string"), F.lit(fills[n])) if n in fills else F.col(n).cast("string")).alias("_v"),
+                    )
+                    for n in CATEGORICAL_FEATURES
+                ]
+            )
+        ),
+    )
+    levels = known.where(F.col("level").isNotNull() & F.col("feature").isin(*CATEGORICAL_FEATURES)).select(
+        "feature", F.col("level").alias("_v"), F.col("coefficient").alias("_own")
+    )
+    pooled = known.where(F.col("level") == INFREQUENT_LEVEL).select(
+        "feature", F.explode("members").alias("_v"), F.col("coefficient").alias("_pooled")
+    )
+    matched = cells.join(levels, ["feature", "_v"], "left").join(pooled, ["feature", "_v"], "left")
+    cat_z = matched.groupBy(key).agg(
+        F.sum(F.coalesce(F.col("_own"), F.col("_pooled"), F.lit(0.0))).alias("_z_cat")
+    )
+    z = F.col("_z_base") + F.coalesce(F.col("_z_cat"), F.lit(0.0))
+    return base.join(cat_z, key, "left").select(*keep, probability(z).alias("probability"))
+
+
 def term_names(terms: DataFrame) -> Column:
     return F.when(F.col("level").isNull(), F.col("feature")).otherwise(
         F.concat(F.col("feature"), F.lit("_"), F.col("level"))

@@ -77,9 +77,8 @@ def category_counts(train: DataFrame) -> DataFrame:
     return train.select(F.inline(pairs)).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def fit_inputs(train: DataFrame, min_frequency: int = MIN_FREQUENCY, exact: bool = True) -> FittedInputs:
-    """Compute the statistics of the input preparation from training rows."""
-    out = FittedInputs(min_frequency=min_frequency)
+def fit_numeric(train: DataFrame, out: FittedInputs, exact: bool = True) -> FittedInputs:
+    """Medians, centres and scales of the numeric inputs, from one aggregate."""
     stats = numeric_statistics(train, exact).collect()[0]
     n = int(stats["_rows"])
     out.train_rows = n
@@ -92,6 +91,8 @@ def fit_inputs(train: DataFrame, min_frequency: int = MIN_FREQUENCY, exact: bool
         if na == 0 or n == 0:
             out.centers[name], out.scales[name] = 0.0, 1.0
             continue
+        # Filling k NULLs with the median m pools two groups: the na observed
+        # values and k copies of m.
         k = n - na
         m = float(med)
         mean = (na * mean_a + k * m) / n
@@ -99,6 +100,11 @@ def fit_inputs(train: DataFrame, min_frequency: int = MIN_FREQUENCY, exact: bool
         std = math.sqrt(max(var, 0.0))
         out.centers[name] = mean
         out.scales[name] = std if std > 0 else 1.0
+    return out
+
+
+def fit_categories(train: DataFrame, out: FittedInputs) -> FittedInputs:
+    """Modes and (after filling) counts of every categorical text, from one grouped count."""
     rows = category_counts(train).limit(len(CATEGORICAL_FEATURES) * (MAX_VOCABULARY + 1)).collect()
     raw: dict[str, dict[str | None, int]] = {name: {} for name in CATEGORICAL_FEATURES}
     for r in rows:
@@ -116,6 +122,22 @@ def fit_inputs(train: DataFrame, min_frequency: int = MIN_FREQUENCY, exact: bool
     return out
 
 
+def fit_inputs(
+    train: DataFrame,
+    min_frequency: int = MIN_FREQUENCY,
+    exact: bool = True,
+    numeric: bool = True,
+    categorical: bool = True,
+) -> FittedInputs:
+    """Compute the statistics of the input preparation from training rows."""
+    out = FittedInputs(min_frequency=min_frequency)
+    if numeric:
+        fit_numeric(train, out, exact)
+    if categorical:
+        fit_categories(train, out)
+    return out
+
+
 def _dbl(v: float) -> Column:
     return F.lit(float(v)).cast("double")
 

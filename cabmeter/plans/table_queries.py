@@ -162,9 +162,8 @@ def top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_class_and_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    terms = exported_model.load_terms(_terms(spark, data_dir))
-    clean = _clean(spark, data_dir)
-    return exported_model.predict(clean, terms, ["trip_id", "long_trip"])
+    scored = exported_model.score(_clean(spark, data_dir), _terms(spark, data_dir), ["trip_id", "long_trip"], "trip_id")
+    return scored.withColumn("predicted_class", (F.col("probability") > F.lit(0.5)).cast("int"))
 
 
 def evaluate_exported_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,10 +188,9 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    terms = exported_model.load_terms(_terms(spark, data_dir))
     feats = scoring.request_features(_requests(spark, data_dir))
-    p = exported_model.probability(exported_model.margin(terms))
-    return feats.select("trip_number", *scoring.score_columns(p))
+    scored = exported_model.score(feats, _terms(spark, data_dir), ["trip_number"], "trip_number")
+    return scoring.finish_scores(scored, ["trip_number"])
 
 
 # Sampling and splitting ------------------------------------------------------
@@ -225,12 +223,14 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean(spark, data_dir).select("trip_id", *exported_model.MODEL_INPUTS, "long_trip")
 
 
-def _fitted(spark: SparkSession, data_dir: str) -> preprocessing.FittedInputs:
-    return preprocessing.fit_inputs(model_inputs(spark, data_dir))
+def _fitted(
+    spark: SparkSession, data_dir: str, numeric: bool = True, categorical: bool = True
+) -> preprocessing.FittedInputs:
+    return preprocessing.fit_inputs(model_inputs(spark, data_dir), numeric=numeric, categorical=categorical)
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = _fitted(spark, data_dir)
+    fitted = _fitted(spark, data_dir, categorical=False)
     feats = scoring.request_features(_requests(spark, data_dir))
     return feats.select(
         "trip_number",
@@ -250,7 +250,7 @@ def approx_impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = _fitted(spark, data_dir)
+    fitted = _fitted(spark, data_dir, categorical=False)
     feats = scoring.request_features(_requests(spark, data_dir))
     return feats.select(
         "trip_number",
@@ -259,7 +259,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = _fitted(spark, data_dir)
+    fitted = _fitted(spark, data_dir, numeric=False)
     feats = scoring.request_features(_requests(spark, data_dir))
     return feats.select(
         "trip_number",
@@ -268,7 +268,7 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = _fitted(spark, data_dir)
+    fitted = _fitted(spark, data_dir, numeric=False)
     rows = [
         (name, value, n, value if n >= fitted.min_frequency else exported_model.INFREQUENT_LEVEL)
         for name in exported_model.CATEGORICAL_FEATURES
@@ -278,7 +278,7 @@ def bucket_rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = _fitted(spark, data_dir)
+    fitted = _fitted(spark, data_dir, numeric=False)
     feats = scoring.request_features(_requests(spark, data_dir))
     cells = []
     for n in exported_model.CATEGORICAL_FEATURES:
@@ -424,8 +424,7 @@ def rejected_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_trip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every request with the exported model, write and return the table."""
     path = _work(spark, data_dir, "score_trip_requests") + "/scored_requests"
-    terms = exported_model.load_terms(_terms(spark, data_dir))
-    scored = scoring.score_requests(_requests(spark, data_dir), terms)
+    scored = scoring.score_requests_with_terms(_requests(spark, data_dir), _terms(spark, data_dir))
     sinks.write_table(scored, path)
     return spark.read.parquet(path)
 

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from cabmeter.operators import cleaning, modeling, preprocessing
+from cabmeter.operators import cleaning, exported_model, modeling, preprocessing, scoring
 from cabmeter.operators.exported_model import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from cabmeter.plans import training
 
@@ -104,3 +104,20 @@ def test_load_or_train_fits_all_clean_rows_once(spark, data_root, scratch):
     rows = cleaning.clean_trips(raw)
     direct = modeling.fit_logistic_regression(rows)
     assert np.allclose(model.stages[-1].coefficients.toArray(), direct.logistic.coefficients.toArray(), atol=1e-4)
+
+
+def test_joined_scoring_of_large_models_matches_inlined(spark, data_root):
+    terms = spark.read.parquet(f"{data_root}/odd/model_terms.parquet")
+    requests = spark.read.parquet(f"{data_root}/odd/trip_requests.parquet")
+    feats = scoring.request_features(requests)
+    inlined = exported_model.score(feats, terms, ["trip_number"], "trip_number")
+    joined = exported_model.score(feats, terms, ["trip_number"], "trip_number", max_terms=5)
+    a = dict(inlined.collect())
+    b = dict(joined.collect())
+    assert a.keys() == b.keys()
+    assert max(abs(a[k] - b[k]) for k in a) < 1e-12
+    trips = cleaning.clean_trips(spark.read.parquet(f"{data_root}/odd/taxi_trips.parquet"))
+    x = exported_model.score(trips, terms, ["trip_id"], "trip_id", max_terms=5)
+    y = exported_model.score(trips, terms, ["trip_id"], "trip_id")
+    assert x.count() == y.count() == trips.count()
+    assert sorted(r.probability for r in x.collect()) == pytest.approx(sorted(r.probability for r in y.collect()), abs=1e-12)
