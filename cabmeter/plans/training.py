@@ -153,11 +153,12 @@ def run_summary(spark: SparkSession, result: TrainingResult, settings: TrainingS
             )
         ]
     )
+    order = F.array_position(F.array(*[F.lit(x) for x in evaluation.REPORT_LABELS]), F.col("row_label"))
     report = result.report.where(F.col("model") == modeling.MODEL_NAME).agg(
-        F.collect_list(F.struct("row_label", "precision", "recall", "f1_score", "support")).alias(
-            "classification_report"
-        )
-    )
+        F.sort_array(
+            F.collect_list(F.struct(order.alias("_order"), "row_label", "precision", "recall", "f1_score", "support"))
+        ).alias("_rows")
+    ).select(F.transform("_rows", lambda r: r.dropFields("_order")).alias("classification_report"))
     return dataset.crossJoin(classes).crossJoin(inputs).crossJoin(split).crossJoin(models).crossJoin(report)
 
 
@@ -209,8 +210,9 @@ def write_outputs(
     sinks.write_report_csv(cleaning.audit_with_sample(raw, sample_n, settings.bounds), paths["preprocessing_audit"])
     sinks.write_report_csv(profiling.target_distribution(result.modelled), paths["target_distribution"])
     sinks.write_report_csv(result.comparison, paths["model_metrics"])
+    # Largest effect first: sorted, then gathered into one ordered file.
     sinks.write_report_csv(
-        exported_model.coefficient_summary(terms).drop("rank"), paths["model_coefficients"]
+        exported_model.coefficient_summary(terms).orderBy("rank").drop("rank"), paths["model_coefficients"]
     )
     sinks.write_summary_json(run_summary(spark, result, settings, source), paths["metrics"])
     terms.coalesce(1).write.mode("overwrite").parquet(paths["model_terms"])
