@@ -7,10 +7,11 @@ text): a NULL takes the training mode (ties to the smallest text), texts seen
 fewer than ``min_frequency`` times share one ``infrequent`` level, and an
 unseen text sets no indicator.
 
-All statistics come from two aggregates over the training rows: one pass
-for the six numeric inputs (median, mean, population deviation and counts,
-the deviation after filling being pooled from the non-NULL moments), and one
-grouped count of (input, text) pairs with map-side combining.  Only these
+All statistics come from aggregates over the training rows: one pass for the
+means, population deviations and counts of the six numeric inputs (the
+deviation after filling being pooled from the non-NULL moments), a
+distributed selection for their exact medians, and one grouped count of
+(input, text) pairs with map-side combining.  Only these
 statistics reach the driver; their size is bounded by the vocabulary.
 """
 
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.functions.trip_columns import nan_to_null
+from cabmeter.operators import quantiles
 from cabmeter.operators.exported_model import CATEGORICAL_FEATURES, INFREQUENT_LEVEL, NUMERIC_FEATURES
 
 MIN_FREQUENCY = 50
@@ -55,18 +57,28 @@ class FittedInputs:
 
 
 def numeric_statistics(train: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
-    """One row with median, mean, deviation and counts of each numeric input."""
+    """One row with mean, deviation, counts and median of each numeric input.
+
+    Exact medians come from distributed selection (``quantiles``) and are
+    added as literals; approximate ones from a sketch in the same pass.
+    """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for name in NUMERIC_FEATURES:
         x = nan_to_null(F.col(name).cast("double"))
-        med = F.median(x) if exact else F.percentile_approx(x, 0.5, accuracy).cast("double")
         aggs += [
-            med.alias(f"{name}__median"),
             F.avg(x).alias(f"{name}__mean"),
             F.stddev_pop(x).alias(f"{name}__std"),
             F.count(x).alias(f"{name}__count"),
         ]
-    return train.agg(*aggs)
+        if not exact:
+            aggs.append(F.percentile_approx(x, 0.5, accuracy).cast("double").alias(f"{name}__median"))
+    stats = train.agg(*aggs)
+    if exact:
+        medians = quantiles.exact_medians(train, list(NUMERIC_FEATURES))
+        stats = stats.select(
+            "*", *[F.lit(medians[n]).cast("double").alias(f"{n}__median") for n in NUMERIC_FEATURES]
+        )
+    return stats
 
 
 def category_counts(train: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.functions import trip_columns as tc
-from cabmeter.operators import cleaning
+from cabmeter.operators import cleaning, quantiles
 
 CLASS_LABELS = ((0, "Under 30 minutes"), (1, "30+ minutes"))
 
@@ -32,23 +32,27 @@ def flag_clean(raw: DataFrame, bounds: cleaning.CleaningBounds = cleaning.DEFAUL
 
 def _summary_aggs(exact: bool, accuracy: int) -> list[Column]:
     clean = F.col("is_clean")
-    dur = F.when(clean, F.col("trip_duration_min"))
-    dist = F.when(clean, tc.nan_to_null("trip_distance"))
-    if exact:
-        medians = [
-            F.median(dur).alias("median_trip_duration_min"),
-            F.median(dist).alias("median_trip_distance"),
-        ]
-    else:
-        medians = [
+    aggs = [
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(clean).alias("clean_rows"),
+        F.avg(F.when(clean, F.col("long_trip"))).alias("_rate"),
+    ]
+    if not exact:
+        dur = F.when(clean, F.col("trip_duration_min"))
+        dist = F.when(clean, tc.nan_to_null("trip_distance"))
+        aggs += [
             F.percentile_approx(dur, 0.5, accuracy).cast("double").alias("approx_median_trip_duration_min"),
             F.percentile_approx(dist, 0.5, accuracy).cast("double").alias("approx_median_trip_distance"),
         ]
+    return aggs
+
+
+def _median_columns(rows: DataFrame, dur: str, dist: str) -> list[Column]:
+    """Exact medians of duration and distance of ``rows`` as literal columns."""
+    med = quantiles.exact_medians(rows, ["trip_duration_min", "trip_distance"])
     return [
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(clean).alias("clean_rows"),
-        F.avg(F.when(clean, F.col("long_trip"))).alias("_rate"),
-        *medians,
+        F.lit(med["trip_duration_min"]).cast("double").alias(dur),
+        F.lit(med["trip_distance"]).cast("double").alias(dist),
     ]
 
 
@@ -60,9 +64,13 @@ def dataset_summary(
     """One row of raw, clean and modelled counts, long-trip rate and exact medians.
 
     With ``sample_size`` 0 (or at least the clean count) the modelled rows are
-    all clean rows and the rate and medians describe them.
+    all clean rows and the rate and medians describe them.  The medians are
+    found by distributed selection (see ``quantiles``), not in one task.
     """
-    agg = flag_clean(raw, bounds).agg(*_summary_aggs(True, 0))
+    flagged = flag_clean(raw, bounds)
+    agg = flagged.agg(*_summary_aggs(True, 0))
+    clean = flagged.where("is_clean")
+    agg = agg.select("*", *_median_columns(clean, "median_trip_duration_min", "median_trip_distance"))
     return _finish_summary(agg, sample_size, "median_trip_duration_min", "median_trip_distance", True)
 
 
@@ -71,7 +79,7 @@ def approx_dataset_summary(
     accuracy: int = 10000,
     bounds: cleaning.CleaningBounds = cleaning.DEFAULT_BOUNDS,
 ) -> DataFrame:
-    """As ``dataset_summary``, with approximate medians (rank error 1/accuracy)."""
+    """As ``dataset_summary``, with approximate medians (rank error 1/accuracy) in the same pass."""
     agg = flag_clean(raw, bounds).agg(*_summary_aggs(False, accuracy))
     return _finish_summary(
         agg, 0, "approx_median_trip_duration_min", "approx_median_trip_distance", False
@@ -101,18 +109,23 @@ def sample_summary(sample: DataFrame, raw_rows: Column, clean_rows: Column) -> D
     return sample.agg(
         F.count(F.lit(1)).alias("sample_rows"),
         F.avg("long_trip").alias("_rate"),
-        F.median("trip_duration_min").alias("_dur"),
-        F.median("trip_distance").alias("_dist"),
     ).select(
         raw_rows.cast("long").alias("raw_rows"),
         clean_rows.cast("long").alias("clean_rows"),
         F.col("sample_rows").cast("long"),
         F.coalesce(tc.round_half_up(F.col("_rate"), 4), F.lit(0.0)).alias("long_trip_rate"),
-        tc.round_half_up(F.col("_dur"), 2).alias("median_trip_duration_min"),
-        tc.round_half_up(F.col("_dist"), 2).alias("median_trip_distance"),
+        *_rounded_medians(sample),
     )
 
 
+def _rounded_medians(rows: DataFrame) -> list[Column]:
+    med = quantiles.exact_medians(rows, ["trip_duration_min", "trip_distance"])
+    return [
+        tc.round_half_up(F.lit(med["trip_duration_min"]).cast("double"), 2).alias("median_trip_duration_min"),
+        tc.round_half_up(F.lit(med["trip_distance"]).cast("double"), 2).alias("median_trip_distance"),
+    ]
+
+
 def target_distribution(clean: DataFrame) -> DataFrame:
     """Two rows, short and long, with rows and share; an empty class keeps its row."""
     counts = clean.agg(
