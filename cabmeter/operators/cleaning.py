@@ -111,8 +111,6 @@ CLEANING_RULES: tuple[CleaningRule, ...] = (
     ),
 )
 
-RULE_STEPS = tuple(r.step for r in CLEANING_RULES)
-
 FIRST_STEP = ("01_raw_load", "Loaded the raw trip columns.")
 DURATION_STEP = ("02_derive_duration", "Derived trip_duration_min from pickup and dropoff times.")
 FEATURE_STEP = ("12_feature_engineering", "Created time, weekend, airport, label and categorical fields.")

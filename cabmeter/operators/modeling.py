@@ -145,13 +145,6 @@ def predict(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def baseline(rows: dict[int, int]) -> tuple[int, float]:
-    """Majority training class (0 on a tie) and the training long-trip rate."""
-    n0, n1 = rows.get(0, 0), rows.get(1, 0)
-    total = n0 + n1
-    return (1 if n1 > n0 else 0), (n1 / total if total else 0.0)
-
-
 def baseline_scores(train: DataFrame, target: DataFrame, keep: list[str], label: str = LABEL) -> DataFrame:
     """Score ``target`` rows with the majority class and rate of ``train``."""
     stats = train.agg(

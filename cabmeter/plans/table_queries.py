@@ -37,10 +37,6 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_trips(spark, tables.table_path(data_dir, "taxi_trips"))
 
 
-def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.typed_trips(_raw(spark, data_dir))
-
-
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_trips(_raw(spark, data_dir))
 

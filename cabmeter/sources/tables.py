@@ -78,10 +78,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def require_columns(df: DataFrame, names: tuple[str, ...] | list[str]) -> None:
     """Fail when any named column is absent; names must match case included."""
     present = set(df.schema.fieldNames())
