@@ -48,3 +48,22 @@ def test_merge_replaces_copies_and_is_idempotent(spark, data_root, scratch):
     table = merge.read_keyed_table(spark, path)
     assert table.count() == raw.select("trip_id").distinct().count()
     assert table.groupBy("trip_id").count().where("count > 1").count() == 0
+
+
+def test_running_audit_and_rate_survive_a_restart(spark, data_root, scratch):
+    raw = spark.read.parquet(f"{data_root}/odd/taxi_trips.parquet")
+    landing = f"{scratch}/landing"
+    raw.where(F.col("trip_id") % 2 == 0).coalesce(1).write.parquet(landing)
+    args = (f"{scratch}/audit", f"{scratch}/ck_audit")
+    rate_args = (f"{scratch}/rate", f"{scratch}/ck_rate")
+    streams.stream_cleaning_audit(spark, landing, *args).awaitTermination()
+    streams.stream_hourly_long_trip_rate(spark, landing, *rate_args).awaitTermination()
+    # More rows arrive while the jobs are stopped; both resume from their checkpoints.
+    raw.where(F.col("trip_id") % 2 == 1).coalesce(1).write.mode("append").parquet(landing)
+    streams.stream_cleaning_audit(spark, landing, *args).awaitTermination()
+    streams.stream_hourly_long_trip_rate(spark, landing, *rate_args).awaitTermination()
+    assert_same_rows([tuple(r) for r in spark.read.parquet(args[0]).collect()],
+                     [tuple(r) for r in cleaning.cleaning_audit(raw).collect()])
+    batch_rate = cleaning.clean_trips(raw).groupBy("pickup_hour").agg(F.avg("long_trip").alias("r"))
+    assert_same_rows([tuple(r) for r in spark.read.parquet(rate_args[0]).collect()],
+                     [tuple(r) for r in batch_rate.collect()])
