@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from cabmeter.operators import cleaning
+from cabmeter.operators import cleaning, exported_model, scoring
 from cabmeter.sources import merge
 from cabmeter.streaming import trips as streams
 from helpers import assert_same_rows
@@ -67,3 +67,20 @@ def test_running_audit_and_rate_survive_a_restart(spark, data_root, scratch):
     batch_rate = cleaning.clean_trips(raw).groupBy("pickup_hour").agg(F.avg("long_trip").alias("r"))
     assert_same_rows([tuple(r) for r in spark.read.parquet(rate_args[0]).collect()],
                      [tuple(r) for r in batch_rate.collect()])
+
+
+def test_streaming_scores_match_batch_scores_across_a_restart(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    requests = spark.read.parquet(f"{folder}/trip_requests.parquet")
+    terms_df = spark.read.parquet(f"{folder}/model_terms.parquet")
+    terms = exported_model.load_terms(terms_df)
+    landing = f"{scratch}/requests"
+    requests.where(F.col("trip_number") <= 1000).coalesce(1).write.parquet(landing)
+    out, ck = f"{scratch}/scored", f"{scratch}/ck"
+    streams.stream_score_requests(spark, landing, terms, out, ck).awaitTermination()
+    requests.where(F.col("trip_number") > 1000).coalesce(1).write.mode("append").parquet(landing)
+    streams.stream_score_requests(spark, landing, terms, out, ck).awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.count() == requests.count() == got.select("trip_number").distinct().count()
+    batch = scoring.score_requests_with_terms(requests, terms_df)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in batch.collect()])
