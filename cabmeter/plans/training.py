@@ -39,6 +39,7 @@ class TrainingResult:
     model: modeling.TrainedModel
     raw_rows: int
     clean_rows: int
+    survivors: dict[str, int]
     modelled: DataFrame
     scored: DataFrame
     comparison: DataFrame
@@ -47,20 +48,20 @@ class TrainingResult:
 
 def modelling_rows(
     spark: SparkSession, raw: DataFrame, settings: TrainingSettings, work_dir: str
-) -> tuple[DataFrame, int, int]:
+) -> tuple[DataFrame, dict[str, int]]:
     """Clean rows (sampled when 0 < n < clean rows) with their split, written once.
 
-    Returns the re-read table and the raw and clean row counts.
+    Returns the re-read table and the survivor counts of the cleaning steps.
     """
-    counts = cleaning.survivor_counts(raw, settings.bounds).collect()[0]
-    raw_rows, clean_rows = int(counts["raw_rows"]), int(counts[f"kept_{len(cleaning.CLEANING_RULES)}"])
+    survivors = cleaning.survivor_counts(raw, settings.bounds).collect()[0].asDict()
+    clean_rows = int(survivors[f"kept_{len(cleaning.CLEANING_RULES)}"])
     clean = cleaning.clean_trips(raw, settings.bounds).select(*MODEL_INPUT_COLUMNS, "trip_duration_min")
     n = settings.sample_size
     rows = sampling.exact_sample(clean, n, settings.seed) if 0 < n < clean_rows else clean
     # The narrow modelling rows are written once; the split reads them, not the raw file.
     rows = sinks.materialize(rows, f"{work_dir}/model_rows")
     split = sampling.stratified_split(rows, test_share=settings.test_share, seed=settings.seed)
-    return sinks.materialize(split, f"{work_dir}/modelling_rows"), raw_rows, clean_rows
+    return sinks.materialize(split, f"{work_dir}/modelling_rows"), survivors
 
 
 def fit_and_evaluate(modelled: DataFrame, settings: TrainingSettings) -> tuple[modeling.TrainedModel, DataFrame]:
@@ -95,13 +96,14 @@ def terms_frame(spark: SparkSession, model: modeling.TrainedModel) -> DataFrame:
 
 
 def train(spark: SparkSession, raw: DataFrame, work_dir: str, settings: TrainingSettings = TrainingSettings()) -> TrainingResult:
-    modelled, raw_rows, clean_rows = modelling_rows(spark, raw, settings, work_dir)
+    modelled, survivors = modelling_rows(spark, raw, settings, work_dir)
     model, scored = fit_and_evaluate(modelled, settings)
     scored = sinks.materialize(scored, f"{work_dir}/test_scores")
     return TrainingResult(
         model=model,
-        raw_rows=raw_rows,
-        clean_rows=clean_rows,
+        raw_rows=int(survivors["raw_rows"]),
+        clean_rows=int(survivors[f"kept_{len(cleaning.CLEANING_RULES)}"]),
+        survivors={k: int(v) for k, v in survivors.items()},
         modelled=modelled,
         scored=scored,
         comparison=compare_models(scored),
@@ -207,7 +209,12 @@ def write_outputs(
         "model": model_dir,
     }
     terms = terms_frame(spark, result.model)
-    sinks.write_report_csv(cleaning.audit_with_sample(raw, sample_n, settings.bounds), paths["preprocessing_audit"])
+    # The audit is rebuilt from the counts the job already took; no new pass over the trips.
+    counts = spark.createDataFrame([result.survivors]).select(
+        *[F.col(k).cast("long").alias(k) for k in result.survivors]
+    )
+    audit = cleaning.audit_from_counts(counts, [cleaning.sample_step(sample_n)])
+    sinks.write_report_csv(audit, paths["preprocessing_audit"])
     sinks.write_report_csv(profiling.target_distribution(result.modelled), paths["target_distribution"])
     sinks.write_report_csv(result.comparison, paths["model_metrics"])
     # Largest effect first: sorted, then gathered into one ordered file.
