@@ -56,3 +56,18 @@ def test_tiny_and_empty_inputs(spark):
     empty = _rows(spark, 0)
     assert sampling.stratified_split(empty).count() == 0
     assert sampling.exact_sample(empty, 5).count() == 0
+
+
+def test_every_row_has_the_same_chance(spark):
+    # 300 rows, 60 drawn per seed: each row should be drawn in about a fifth of 40 seeds.
+    df = _rows(spark, 300).cache()
+    hits = {i: 0 for i in range(300)}
+    seeds = 40
+    for seed in range(seeds):
+        for r in sampling.exact_sample(df, 60, seed=seed).select("trip_id").collect():
+            hits[r.trip_id] += 1
+    mean = sum(hits.values()) / 300
+    assert mean == 60 * seeds / 300
+    # Binomial(40, 0.2): mean 8, sd ~2.5; a row far outside [0, 20] would mean a biased draw.
+    assert max(hits.values()) <= 20 and sum(1 for v in hits.values() if v == 0) <= 3
+    df.unpersist()
