@@ -281,3 +281,33 @@ def probability_calibration(scored: DataFrame, bins: int = 10, probability: str
         "mean_probability",
         "observed_rate",
     )
+
+
+RARE_PAIR = "other"
+
+
+def zone_pair_long_trip_rate(clean: DataFrame, min_trips: int = 50) -> DataFrame:
+    """Trips and long-trip rate per (pickup zone, dropoff zone) route.
+
+    Routes with fewer than ``min_trips`` trips are pooled into one ``other``
+    row, so that the table shows where route effects are well supported.
+    Both steps are aggregates: per route with map-side combining (at most one
+    row per zone pair and task), then over the small per-route table.
+    """
+    routes = clean.groupBy("PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("long_trip").alias("long_trips")
+    )
+    rare = F.col("trips") < F.lit(min_trips)
+    labelled = routes.select(
+        F.when(rare, F.lit(RARE_PAIR)).otherwise(F.col("PULocationID")).alias("pickup_zone"),
+        F.when(rare, F.lit(RARE_PAIR)).otherwise(F.col("DOLocationID")).alias("dropoff_zone"),
+        "trips",
+        "long_trips",
+    )
+    pooled = labelled.groupBy("pickup_zone", "dropoff_zone").agg(
+        F.sum("trips").cast("long").alias("trips"), F.sum("long_trips").cast("long").alias("long_trips")
+    )
+    return pooled.select(
+        "pickup_zone", "dropoff_zone", "trips", "long_trips",
+        (F.col("long_trips") / F.col("trips")).alias("long_trip_rate"),
+    )

@@ -520,3 +520,7 @@ def weekday_hour_long_trip_rate(spark: SparkSession, data_dir: str) -> DataFrame
 
 def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.probability_calibration(predict_class_and_probability(spark, data_dir))
+
+
+def zone_pair_long_trip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.zone_pair_long_trip_rate(_clean(spark, data_dir))

@@ -542,3 +542,15 @@ LEFT JOIN merged f ON f.feature = c.feature AND f.value = c.v
 LEFT JOIN vocab v ON v.feature = c.feature
                  AND v.level = CASE WHEN f.n IS NULL THEN NULL WHEN f.n >= 50 THEN c.v ELSE 'infrequent' END"""
 )
+
+ZONE_PAIR_LONG_TRIP_RATE_SQL = CLEAN_CTE + """, routes AS (
+  SELECT PULocationID, DOLocationID, count(*) AS trips, sum(long_trip) AS long_trips
+  FROM clean GROUP BY 1, 2
+), pooled AS (
+  SELECT CASE WHEN trips < 50 THEN 'other' ELSE PULocationID END AS pickup_zone,
+         CASE WHEN trips < 50 THEN 'other' ELSE DOLocationID END AS dropoff_zone,
+         CAST(sum(trips) AS BIGINT) AS trips, CAST(sum(long_trips) AS BIGINT) AS long_trips
+  FROM routes GROUP BY 1, 2
+)
+SELECT pickup_zone, dropoff_zone, trips, long_trips, CAST(long_trips AS DOUBLE) / trips AS long_trip_rate
+FROM pooled"""

@@ -18,7 +18,7 @@ CHECKED = [
     "balanced_class_weights", "majority_baseline", "bucket_rare_categories", "confusion_matrix", "accuracy",
     "precision", "recall", "roc_auc", "model_comparison", "classification_report", "coefficient_summary",
     "top_coefficients", "predict_class_and_probability", "zone_long_trip_rate", "weekday_hour_long_trip_rate",
-    "probability_calibration", "evaluate_exported_model", "audit_with_sample", "parse_pickup_text", "request_features", "score_trips", "score_trip_requests", "impute_median", "impute_mode", "one_hot_encode",
+    "probability_calibration", "zone_pair_long_trip_rate", "evaluate_exported_model", "audit_with_sample", "parse_pickup_text", "request_features", "score_trips", "score_trip_requests", "impute_median", "impute_mode", "one_hot_encode",
 ]
 
 
