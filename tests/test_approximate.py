@@ -27,3 +27,13 @@ def test_approx_fill_values_are_close_in_rank(spark, data_root):
     rows = q.model_inputs(spark, folder)
     for r in q.approx_impute_median(spark, folder).collect():
         assert _within_rank(rows, r.feature, r.fill_value), r.feature
+
+
+def test_approx_auc_is_within_its_stated_error(spark, data_root):
+    for folder in ("sf0.01", "sf0.1", "odd"):
+        exact = {r.model: r.roc_auc for r in q.roc_auc(spark, f"{data_root}/{folder}").collect()}
+        approx = {r.model: r.approx_roc_auc for r in q.approx_roc_auc(spark, f"{data_root}/{folder}").collect()}
+        assert exact.keys() == approx.keys()
+        for model, value in exact.items():
+            # The exact value is rounded to 4 decimals; allow for that rounding too.
+            assert abs(approx[model] - value) <= 0.005 + 0.00005, (folder, model)
