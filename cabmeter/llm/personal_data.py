@@ -70,7 +70,8 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, min_mentions: int, max_d
     An identifier ``c`` carries ``-log2 p(c)`` bits.  A term ``t`` discloses
     ``log2 p(c|t)/p(c)`` of them, estimated from how often both occur in one
     text.  Copied passages say nothing new, so mentions of ``c`` count only once
-    per wording around it.  Returns ``value`` and ``term``.
+    per wording around it, and ``t`` must stand between different words too.
+    Returns ``value`` and ``term``.
     """
     around = F.expr(
         f"substring(text, greatest(1, s.start + 1 - {CONTEXT_CHARS}), least(s.start, {CONTEXT_CHARS}))"
@@ -81,14 +82,21 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, min_mentions: int, max_d
     single = mentions.groupBy("value", "wording").agg(F.min("doc_id").alias("doc_id"))
     often = single.groupBy("value").agg(F.count("*").alias("mentions")).where(F.col("mentions") >= min_mentions)
     often = staged(often, "repeated-identifiers")
-    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term")
+    found_words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
+    words = F.explode(F.array_distinct(found_words)).alias("term")
     holders = mentions.select("value", "doc_id").distinct().join(often, "value")
     first = single.select("value", "doc_id").distinct().withColumn("first", F.lit(True))
+    beside = F.expr("hash(get(w, i - 1), get(w, i + 1))")
     together = (
         holders.join(first, ["value", "doc_id"], "left").join(found.select("doc_id", "text"), "doc_id")
-        .select("value", "first", words).groupBy("value", "term")
-        .agg(F.count("first").alias("known"), F.count("*").alias("held"))
-        .where(F.col("known") >= min_mentions)
+        .withColumn("w", found_words).select("value", "doc_id", "first", "w", F.posexplode("w").alias("i", "term"))
+        .groupBy("value", "term")
+        .agg(
+            F.count_distinct(F.when(F.col("first"), beside)).alias("wordings"),
+            F.count_distinct(F.when(F.col("first"), F.col("doc_id"))).alias("known"),
+            F.count_distinct("doc_id").alias("held"),
+        )
+        .where((F.col("known") >= min_mentions) & (F.col("wordings") >= min_mentions)).drop("wordings")
     )
     together = staged(together, "terms-beside-identifiers")
     overall = (

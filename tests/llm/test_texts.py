@@ -157,8 +157,7 @@ def test_terms_that_give_an_identifier_away_are_removed(spark):
     texts += [f"the weather of day {i} was fine" for i in range(200)] + ["copied lynx text lynx@mail.example end"] * 20
     docs = table(spark, texts)
     clean = {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}
-    assert clean[3] == "[TERM] 3 wrote the note 21 from [EMAIL] on day 3".replace("wrote", "[TERM]").replace(
-        "note", "[TERM]").replace("from", "[TERM]").replace(" on ", " [TERM] ")
+    assert clean[3] == "[TERM] 3 [TERM] the [TERM] 21 [TERM] [EMAIL] on day 3"
     assert clean[20] == texts[20]
     assert clean[210] == "copied lynx text [EMAIL] end"
     assert personal_data.sanitise(docs).columns == docs.columns
