@@ -18,7 +18,7 @@ from cabmeter.functions.trip_columns import col_of
 # Accepted layout; [0-9] keeps full-width and other non-ASCII digits out.
 PICKUP_TEXT_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?)?$"
+    r"(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?)?\z"
 )
 
 
@@ -28,7 +28,7 @@ def _group(text: Column, idx: int) -> Column:
 
 def parse_pickup_text(text: Column | str) -> Column:
     """Parse typed pickup text into TIMESTAMP_NTZ, or NULL when it is not accepted."""
-    trimmed = F.regexp_replace(col_of(text), r"^[ \t]+|[ \t]+$", "")
+    trimmed = F.regexp_replace(col_of(text), r"^[ \t]+|[ \t]+\z", "")
     matches = trimmed.rlike(PICKUP_TEXT_PATTERN)
 
     def part(idx: int) -> Column:

@@ -71,12 +71,12 @@ CLEANING_RULES: tuple[CleaningRule, ...] = (
     ),
     CleaningRule(
         "04_filter_duration",
-        "Removed trips shorter than the minimum or longer than the maximum duration.",
+        "Kept trips that lasted from 1 minute to 3 hours by the meter clock.",
         lambda b: _between("trip_duration_min", b.min_duration_min, b.max_duration_min),
     ),
     CleaningRule(
         "05_filter_distance",
-        "Removed trips with zero, near-zero, negative or extreme distances.",
+        "Kept trips whose metered miles a city ride can reach.",
         lambda b: _between("trip_distance", b.min_distance, b.max_distance),
     ),
     CleaningRule(
@@ -113,7 +113,7 @@ CLEANING_RULES: tuple[CleaningRule, ...] = (
 
 FIRST_STEP = ("01_raw_load", "Loaded the raw trip columns.")
 DURATION_STEP = ("02_derive_duration", "Derived trip_duration_min from pickup and dropoff times.")
-FEATURE_STEP = ("12_feature_engineering", "Created time, weekend, airport, label and categorical fields.")
+FEATURE_STEP = ("12_feature_engineering", "Added the columns that the model reads, and its label.")
 SAMPLE_STEP = "13_model_sample"
 
 CATEGORICAL_ID_COLUMNS = ("VendorID", "RatecodeID", "PULocationID", "DOLocationID")

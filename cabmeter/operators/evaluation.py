@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.functions.trip_columns import round_half_up, safe_ratio
 
-AUC_BUCKETS = 1024
+AUC_BUCKETS = 128
 
 # Quantile points per class and sketch accuracy of the approximate ROC-AUC.
 # The area is the mean, over positive-score quantiles, of the share of
@@ -104,19 +104,16 @@ def roc_auc(
         F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg")
     )
     stats_aggs = [
-        F.min(score).alias("_lo"),
-        F.max(score).alias("_hi"),
+        F.percentile_approx(score, [i / buckets for i in range(1, buckets)], 10 * buckets).alias("_bounds"),
         F.sum("_pos").alias("_p"),
         F.sum("_neg").alias("_n"),
     ]
     stats = per_score.groupBy(*keys).agg(*stats_aggs) if keys else per_score.agg(*stats_aggs)
+    # One row per group, with at most ``buckets`` numbers.
+    stats = F.broadcast(stats)
     joined = per_score.join(stats, keys) if keys else per_score.crossJoin(stats)
-    lo, hi = F.col("_lo"), F.col("_hi")
-    bucket = F.when(
-        hi > lo,
-        F.least(F.floor((F.col(score) - lo) / (hi - lo) * F.lit(float(buckets))), F.lit(buckets - 1)),
-    ).otherwise(F.lit(0))
-    joined = joined.withColumn("_bucket", bucket.cast("int"))
+    below = F.size(F.filter("_bounds", lambda b: b < F.col(score)))
+    joined = joined.withColumn("_bucket", below).drop("_bounds")
     bucket_keys = [*keys, "_bucket"]
     bucket_neg = joined.groupBy(*bucket_keys).agg(F.sum("_neg").alias("_bneg"))
     before_bucket = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -126,7 +123,9 @@ def roc_auc(
         "_below", F.col("_offset") + F.coalesce(F.sum("_neg").over(within), F.lit(0))
     )
     # Twice the pair count is an integer: pos * (2 * negatives below + tied negatives).
-    twice = (F.col("_pos") * (F.lit(2) * F.col("_below") + F.col("_neg"))).cast("decimal(38,0)")
+    # Decimals, as the product of two large counts exceeds 64 bits.
+    whole = lambda c: c.cast("decimal(18,0)")
+    twice = whole(F.col("_pos")) * whole(F.lit(2) * F.col("_below") + F.col("_neg"))
     aggs = [F.sum(twice).alias("_twice"), F.first("_p").alias("_p"), F.first("_n").alias("_n")]
     summed = lower.groupBy(*keys).agg(*aggs) if keys else lower.agg(*aggs)
     pairs = F.col("_p").cast("double") * F.col("_n").cast("double")
@@ -212,3 +211,37 @@ def classification_report(
         row(REPORT_LABELS[4], weighted(p0, p1), weighted(r0, r1), weighted(f0, f1), n),
     )
     return confusion_counts(scored, keys, actual, predicted).select(*keys, F.inline(rows))
+
+
+def subgroup_error_rates(scored: DataFrame, zones: DataFrame) -> DataFrame:
+    """Missed long trips and false alarms per borough, pickup zone, and zone and hour.
+
+    ``scored`` has ``PULocationID``, ``pickup_hour``, ``long_trip`` and
+    ``predicted_class``; ``zones`` has ``zone_id`` and ``borough``.  Trips are
+    counted once per zone and hour; boroughs and zones add these counts up.  A
+    rate without trips to share is NULL, and so is the borough of unknown zones.
+    """
+    long, flagged = F.col("long_trip") == 1, F.col("predicted_class") == 1
+    cells = scored.groupBy("PULocationID", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_if(long).alias("long_trips"),
+        F.count_if(long & ~flagged).alias("missed"), F.count_if(~long & flagged).alias("alarms"),
+    )
+    named = zones.select(F.col("zone_id").cast("string").alias("PULocationID"), "borough")
+    zone, hour = F.col("PULocationID"), F.col("pickup_hour")
+    level = lambda name, z, h: F.struct(
+        F.lit(name).alias("level"), z.cast("string").alias("zone"), h.cast("int").alias("hour")
+    )
+    levels = F.array(
+        level("borough", F.lit(None), F.lit(None)), level("zone", zone, F.lit(None)), level("zone_hour", zone, hour)
+    )
+    summed = (
+        cells.join(named, "PULocationID", "left").withColumn("_at", F.explode(levels))
+        .groupBy("_at.level", "borough", "_at.zone", "_at.hour")
+        .agg(*[F.sum(c).alias(c) for c in ("trips", "long_trips", "missed", "alarms")])
+    )
+    short = F.col("trips") - F.col("long_trips")
+    return summed.select(
+        "level", "borough", F.col("zone").alias("PULocationID"), F.col("hour").alias("pickup_hour"), "trips", "long_trips",
+        F.when(F.col("long_trips") > 0, F.col("missed") / F.col("long_trips")).alias("miss_rate"),
+        F.when(short > 0, F.col("alarms") / short).alias("false_alarm_rate"),
+    )

@@ -201,21 +201,27 @@ def coefficient_summary(terms: DataFrame) -> DataFrame:
     row per vocabulary entry of the model, so ranking it in one window is
     cheap whatever the size of the trip data.
     """
+    order = Window.orderBy(F.desc("absolute_coefficient"), F.asc("feature"))
+    return _effects(terms).select(
+        F.row_number().over(order).cast("int").alias("rank"),
+        "feature", "coefficient", "absolute_coefficient", "direction",
+    )
+
+
+def _effects(terms: DataFrame) -> DataFrame:
     rows = terms.where(F.col("feature") != INTERCEPT).select(
         term_names(terms).alias("feature"),
         F.col("coefficient").cast("double").alias("coefficient"),
     )
-    rows = rows.withColumn("absolute_coefficient", F.abs("coefficient")).withColumn(
+    return rows.withColumn("absolute_coefficient", F.abs("coefficient")).withColumn(
         "direction",
         F.when(F.col("coefficient") >= 0, F.lit(HIGHER_RISK)).otherwise(F.lit(LOWER_RISK)),
     )
-    order = Window.orderBy(F.desc("absolute_coefficient"), F.asc("feature"))
-    return rows.select(
-        F.row_number().over(order).cast("int").alias("rank"),
-        "feature", "coefficient", "absolute_coefficient", "direction",
-    )
 
 
 def top_coefficients(terms: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` terms of largest absolute weight (the coefficient chart)."""
-    return coefficient_summary(terms).where(F.col("rank") <= k)
+    best = terms.where(F.col("feature") != INTERCEPT).orderBy(
+        F.desc(F.abs(F.col("coefficient").cast("double"))), term_names(terms)
+    ).limit(k)
+    return coefficient_summary(best)

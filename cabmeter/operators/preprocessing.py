@@ -89,6 +89,24 @@ def category_counts(train: DataFrame) -> DataFrame:
     return train.select(F.inline(pairs)).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def category_levels(train: DataFrame, min_frequency: int = MIN_FREQUENCY) -> DataFrame:
+    """Every category with its rows, missing ones filled with the mode, and its level.
+
+    Works for any number of categories, as only the four modes are broadcast.
+    """
+    counts = category_counts(train)
+    fills = counts.groupBy("feature").agg(
+        F.min_by("value", F.when(F.col("value").isNotNull(), F.struct(-F.col("rows"), F.col("value")))).alias("_mode"),
+        F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("_missing"),
+    )
+    extra = F.when(F.col("value") == F.col("_mode"), F.coalesce("_missing", F.lit(0))).otherwise(0)
+    filled = counts.where("value is not null").join(F.broadcast(fills), "feature").withColumn(
+        "rows", F.col("rows") + extra
+    )
+    level = F.when(F.col("rows") >= min_frequency, F.col("value")).otherwise(F.lit(INFREQUENT_LEVEL))
+    return filled.select("feature", "value", "rows", level.alias("level"))
+
+
 def fit_numeric(train: DataFrame, out: FittedInputs, exact: bool = True) -> FittedInputs:
     """Medians, centres and scales of the numeric inputs, from one aggregate."""
     stats = numeric_statistics(train, exact).collect()[0]

@@ -69,7 +69,7 @@ def dataset_summary(
     """
     flagged = flag_clean(raw, bounds)
     agg = flagged.agg(*_summary_aggs(True, 0))
-    clean = flagged.where("is_clean")
+    clean = cleaning.clean_trips(raw, bounds)
     agg = agg.select("*", *_median_columns(clean, "median_trip_duration_min", "median_trip_distance"))
     return _finish_summary(agg, sample_size, "median_trip_duration_min", "median_trip_distance", True)
 
@@ -245,8 +245,11 @@ def zone_long_trip_rate(clean: DataFrame, zone: str = "PULocationID") -> DataFra
     per_zone = clean.groupBy(zone).agg(
         F.count(F.lit(1)).alias("trips"), F.sum("long_trip").cast("long").alias("long_trips")
     )
-    total = clean.agg(F.count(F.lit(1)).alias("_all"))
-    return per_zone.crossJoin(F.broadcast(total)).select(
+    # One row per zone is gathered to add the total, so that trips are read once.
+    gathered = per_zone.agg(
+        F.sum("trips").alias("_all"), F.collect_list(F.struct(zone, "trips", "long_trips")).alias("_zones")
+    )
+    return gathered.select("_all", F.inline("_zones")).select(
         F.col(zone).alias("zone"),
         F.col("trips").cast("long").alias("trips"),
         "long_trips",
@@ -311,3 +314,19 @@ def zone_pair_long_trip_rate(clean: DataFrame, min_trips: int = 50) -> DataFrame
         "pickup_zone", "dropoff_zone", "trips", "long_trips",
         (F.col("long_trips") / F.col("trips")).alias("long_trip_rate"),
     )
+
+
+def zone_duration_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Trips, approximate median and 90th-percentile duration per pickup zone.
+
+    Each task keeps one bounded sketch per zone, also for the zone that holds a
+    large share of all trips.  Ranks are off by at most ``1 / accuracy`` of the
+    zone's trips.
+    """
+    both = F.percentile_approx("trip_duration_min", [0.5, 0.9], accuracy)
+    return clean.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips"), both.alias("_q")).select(
+        "PULocationID",
+        "trips",
+        F.col("_q")[0].cast("double").alias("approx_median_duration_min"),
+        F.col("_q")[1].cast("double").alias("approx_p90_duration_min"),
+    )

@@ -119,6 +119,7 @@ def _one_metric(name: str):
 accuracy = _one_metric("accuracy")
 precision = _one_metric("precision")
 recall = _one_metric("recall")
+f1 = _one_metric("f1")
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,6 +176,19 @@ def evaluate_exported_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.crossJoin(auc.select(round_half_up(F.col("roc_auc"), 4).alias("roc_auc")))
 
 
+def subgroup_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the exported model misses long trips or raises false alarms."""
+    keep = ["PULocationID", "pickup_hour", "long_trip"]
+    scored = exported_model.score(_clean(spark, data_dir), _terms(spark, data_dir), keep, "trip_id")
+    flagged = scored.withColumn("predicted_class", (F.col("probability") > F.lit(0.5)).cast("int"))
+    return evaluation.subgroup_error_rates(flagged, spark.read.parquet(tables.table_path(data_dir, "taxi_zones")))
+
+
+def zone_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and long trip durations per pickup zone."""
+    return profiling.zone_duration_quantiles(_clean(spark, data_dir))
+
+
 def parse_pickup_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.parsed_pickups(_requests(spark, data_dir))
 
@@ -264,13 +278,7 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = _fitted(spark, data_dir, numeric=False)
-    rows = [
-        (name, value, n, value if n >= fitted.min_frequency else exported_model.INFREQUENT_LEVEL)
-        for name in exported_model.CATEGORICAL_FEATURES
-        for value, n in sorted(fitted.counts[name].items())
-    ]
-    return spark.createDataFrame(rows, "feature string, value string, rows bigint, level string")
+    return preprocessing.category_levels(model_inputs(spark, data_dir))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,9 +370,10 @@ def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model.pipeline.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
     rows = model_inputs(spark, data_dir)
-    before = modeling.predict(model.pipeline, rows, ["trip_id"]).withColumnRenamed("probability", "p0")
-    after = modeling.predict(reloaded, rows, ["trip_id"]).withColumnRenamed("probability", "p1")
-    both = before.select("trip_id", "p0").join(after.select("trip_id", "p1"), "trip_id")
+    # Each row passes both models in turn, as trip ids may repeat.
+    before = modeling.predict(model.pipeline, rows, rows.columns).withColumnRenamed("probability", "p0")
+    after = modeling.predict(reloaded, before.drop("predicted_class"), ["p0"])
+    both = after.withColumnRenamed("probability", "p1")
     return both.agg(
         F.lit(path).alias("model_path"),
         F.count(F.lit(1)).alias("rows_scored"),

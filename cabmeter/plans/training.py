@@ -244,7 +244,7 @@ def load_or_train(
     The fit uses every clean row (or an exact sample when ``settings.sample_size``
     is positive), with no held-out split, so the saved model serves scoring.
     """
-    if sinks.path_exists(spark, f"{model_dir}/metadata"):
+    if sinks.path_exists(spark, f"{model_dir}/complete/_SUCCESS"):
         return PipelineModel.load(model_dir), False
     clean = cleaning.clean_trips(raw, settings.bounds).select(*MODEL_INPUT_COLUMNS)
     if settings.sample_size > 0:
@@ -252,4 +252,6 @@ def load_or_train(
     rows = sinks.materialize(clean, f"{work_dir}/training_rows")
     model = modeling.fit_logistic_regression(rows, min_frequency=settings.min_frequency)
     model.pipeline.write().overwrite().save(model_dir)
+    # Written last, so that a model whose saving was cut short is trained again.
+    spark.range(1).write.parquet(f"{model_dir}/complete")
     return PipelineModel.load(model_dir), True
