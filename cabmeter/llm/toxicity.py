@@ -252,9 +252,9 @@ def fit_detector(labelled: DataFrame, insults: tuple[str, ...] = INSULTS) -> tup
 
     At most ``FIT_DOCS`` texts are used, whatever the size of the table.
     """
-    sample = staged(
-        labelled.where("toxic in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCS), "labelled"
-    ).repartition(24)
+    usable = labelled.where("toxic in (0, 1)")
+    chosen = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCS)
+    sample = staged(usable.join(chosen, "doc_id", "left_semi"), "labelled").repartition(24)
     counts = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     terms, stems = learn_terms(sample, counts.get(1, 0), counts.get(0, 0))
     words = sorted({*insults, *terms})
