@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabmeter.llm.tables import read_table, staged
+from cabmeter.llm.tables import read_table, row_key, staged
 
 #: Phrases that count wherever their words stand in a row, and their labels.
 PHRASES = {
@@ -81,15 +81,15 @@ def scan_licenses(
 
     Returns one row per occurrence: ``doc_id``, ``label``, ``exact`` (a phrase),
     ``first_word``, ``last_word`` and ``coverage`` (0 to 1), and ``accepted``.  Partly covered
-    notices are included; null and empty texts have none; ``doc_id`` must be
-    unique, as rows that share one are read as one text.
+    notices are included; null and empty texts have none.  Repeated rows count
+    once; different texts need different ``doc_id``, which may be of any type.
     """
     pairs = word_pairs(docs.select("doc_id", words_of(F.col("text")).alias("words")), "doc_id")
     table = F.broadcast(templates(docs.sparkSession, phrases, notices))
     votes = (
         pairs.join(table, "pair")
         .groupBy("doc_id", "template", "label", "exact", "pairs", (F.col("pos") - F.col("at")).alias("diagonal"))
-        .agg(F.count("*").alias("votes"),
+        .agg(F.count_distinct("pos").alias("votes"),
              F.min("pos").alias("first"), F.max("pos").alias("last"))
         .where("not exact or votes = pairs")
     )
@@ -120,8 +120,10 @@ def license_summary(docs: DataFrame) -> DataFrame:
     ``last_word`` (number of phrase places, smallest and largest start, else
     null); ``base_labels`` and ``labels`` (phrases alone, and with notices;
     distinct, sorted, comma-joined, empty if none); and ``score``, the best
-    coverage of any template.
+    coverage of any template.  Every row is read by itself, also where ``doc_id``
+    is null or repeats.
     """
+    docs = docs.select(row_key().alias("doc_id"), "text")
     found = scan_licenses(docs)
     joined = lambda keep: F.array_join(F.array_sort(F.collect_set(F.when(F.expr(keep), F.col("label")))), ",")
     per_doc = found.groupBy("doc_id").agg(
@@ -131,7 +133,8 @@ def license_summary(docs: DataFrame) -> DataFrame:
         joined("exact").alias("base_labels"), joined("accepted").alias("labels"), F.max("coverage").alias("score"),
     )
     sizes = docs.select("doc_id", F.size(words_of(F.col("text"))).cast("bigint").alias("n_words"))
-    return sizes.join(per_doc, "doc_id", "left").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
+    every = sizes.join(per_doc, "doc_id", "left").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
+    return every.withColumn("doc_id", F.col("doc_id.doc_id"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

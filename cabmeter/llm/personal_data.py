@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabmeter.llm.tables import read_table, staged
+from cabmeter.llm.tables import keyed_rows, read_table, row_key, staged
 
 #: Kinds of identifiers in the order in which ties are reported.
 KINDS = ("email", "ip", "card", "phone")
@@ -119,8 +119,8 @@ def find_personal_data(
 
     Returns the texts that hold any: ``doc_id``, ``text``, ``spans`` and ``terms``,
     arrays of start, kind, end (code points, end exclusive) and value.  Texts
-    without identifiers are absent; ``doc_id`` must be unique, as rows that share
-    one are taken as one text.
+    without identifiers are absent.  Repeated rows are returned once; different
+    texts need different ``doc_id``, which may be of any type but not null.
     """
     found = staged(identifiers(docs), "identifiers")
     telling = staged(disclosing_terms(docs, found, min_mentions, max_disclosure), "disclosing-terms")
@@ -129,7 +129,8 @@ def find_personal_data(
     every = F.posexplode(F.regexp_extract_all("text", F.lit(WORD + r"|[^\p{L}\p{N}]+"), F.lit(0)))
     before = Window.partitionBy("doc_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
-        found.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", every)
+        found.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        .select("doc_id", every)
         .withColumn("start", F.coalesce(F.sum(F.length("col")).over(before), F.lit(0)).cast("int"))
         .withColumn("term", F.lower("col")).join(wanted, ["doc_id", "term"])
         .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
@@ -140,7 +141,7 @@ def find_personal_data(
     apart = "filter(terms, t -> not exists(spans, s -> s.start < t.end and t.start < s.end))"
     return found.join(placed, "doc_id", "left").withColumn(
         "terms", F.expr(f"coalesce({apart}, cast(array() as {SPAN}))")
-    )
+    ).dropDuplicates(["doc_id"])
 
 
 def sanitise(docs: DataFrame, **settings: float) -> DataFrame:
@@ -148,9 +149,9 @@ def sanitise(docs: DataFrame, **settings: float) -> DataFrame:
 
     Identifiers become their kind in brackets.  A disclosing number is
     generalised to its first digit, any other disclosing term is removed.  Other
-    texts and columns stay as they are.
+    texts and columns stay as they are.  Rows may repeat, and ``doc_id`` may be null.
     """
-    found = find_personal_data(docs, **settings)
+    found = find_personal_data(docs.select(row_key().alias("doc_id"), "text"), **settings)
     merged = f"""aggregate(array_sort(concat(spans, terms)), cast(array() as {SPAN}), (a, s) ->
         case when size(a) > 0 and s.start < element_at(a, -1).end then array_append(slice(a, 1, size(a) - 1), named_struct(
             'start', element_at(a, -1).start, 'kind', element_at(a, -1).kind,
@@ -161,10 +162,9 @@ def sanitise(docs: DataFrame, **settings: float) -> DataFrame:
     clean = f"""concat(array_join(transform(cuts, (s, i) -> concat(
         substring(text, coalesce(get(cuts, i - 1).end, 0) + 1, s.start - coalesce(get(cuts, i - 1).end, 0)), {label})), ''),
         substring(text, element_at(cuts, -1).end + 1))"""
-    clean_texts = found.withColumn("cuts", F.expr(merged)).select("doc_id", F.expr(clean).alias("text")).alias("new")
-    joined = docs.alias("old").join(clean_texts, F.col("old.doc_id") == F.col("new.doc_id"), "left")
-    return joined.select(*[
-        F.coalesce("new.text", "old.text").alias("text") if c == "text" else F.col(f"old.`{c}`") for c in docs.columns
+    clean_texts = found.withColumn("cuts", F.expr(merged)).select(F.col("doc_id").alias("key"), F.expr(clean).alias("clean"))
+    return keyed_rows(docs).join(clean_texts, "key", "left").select(*[
+        F.coalesce("clean", "row.text").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns
     ])
 
 
@@ -173,8 +173,10 @@ def personal_data_summary(docs: DataFrame) -> DataFrame:
 
     Returns per document: ``n_email``, ``n_ip``, ``n_card``, ``n_phone``,
     ``base_sha256`` (of the identifiers as ``kind:start:end``, comma-joined) and
-    ``spans`` (disclosing terms too).  Null and empty texts have none.
+    ``spans`` (disclosing terms too).  Null and empty texts have none.  Every row is
+    read by itself, also where ``doc_id`` is null or repeats.
     """
+    docs = docs.select(row_key().alias("doc_id"), "text")
     names = F.array(*[F.lit(k) for k in (*KINDS, "term")])
     listed = lambda c: F.array_join(
         F.transform(c, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ","
@@ -188,7 +190,7 @@ def personal_data_summary(docs: DataFrame) -> DataFrame:
     return (
         docs.select("doc_id").join(found, "doc_id", "left")
         .fillna(0, [f"n_{k}" for k in KINDS]).fillna("", ["base", "spans"])
-        .select("doc_id", *[f"n_{k}" for k in KINDS], F.sha2("base", 256).alias("base_sha256"), "spans")
+        .select("doc_id.doc_id", *[f"n_{k}" for k in KINDS], F.sha2("base", 256).alias("base_sha256"), "spans")
     )
 
 

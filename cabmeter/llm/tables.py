@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.session import job_dir
@@ -26,6 +26,20 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def row_key() -> Column:
+    """Key of a row with ``doc_id`` and ``text``, also where the id is null or repeats.
+
+    Only rows that agree in both share it.  Joins and groups treat it as any
+    other value, as it is never null itself.
+    """
+    return F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``key`` of each row and the whole ``row``, whatever its columns are called."""
+    return docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+
+
 def in_blocks(df: DataFrame, keys: list[str], size: str, row_key: str, most: int) -> DataFrame:
     """Deal the rows of every group to cells, in which each pair of its rows meets.
 

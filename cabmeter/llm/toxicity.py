@@ -284,14 +284,14 @@ def fit_detector(labelled: DataFrame, insults: tuple[str, ...] = INSULTS) -> tup
     return machine, fit_logistic(rows.iloc[:, 1:].to_numpy(), rows["toxic"].to_numpy(dtype=float))
 
 
-def score_toxicity(docs: DataFrame, detector: tuple[Automaton, np.ndarray]) -> DataFrame:
-    """``docs`` with ``score``, from 0 to 1, higher for texts that are likelier toxic.
+def toxicity_score(spark: SparkSession, text: str, detector: tuple[Automaton, np.ndarray]) -> Column:
+    """Score of a text column, from 0 to 1, higher for texts that are likelier toxic.
 
     Whole texts are read.  Null and empty texts get the score of a text without
-    hits.  Repeated rows stay.  The detector is sent to every executor once; its
-    size is bounded by the number of terms.
+    hits.  The detector is sent to every executor once; its size is bounded by the
+    number of terms.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(detector)
+    sent = spark.sparkContext.broadcast(detector)
 
     @F.pandas_udf("double")
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -300,7 +300,12 @@ def score_toxicity(docs: DataFrame, detector: tuple[Automaton, np.ndarray]) -> D
             x = features([t if isinstance(t, str) else None for t in texts], machine)
             yield pd.Series(1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30))))
 
-    return docs.withColumn("score", score("text"))
+    return score(text)
+
+
+def score_toxicity(docs: DataFrame, detector: tuple[Automaton, np.ndarray]) -> DataFrame:
+    """``docs`` with ``score``, which replaces a column of that name; repeated rows stay."""
+    return docs.withColumn("score", toxicity_score(docs.sparkSession, "text", detector))
 
 
 def held_out() -> Column:

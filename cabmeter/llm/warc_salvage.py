@@ -69,8 +69,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_R
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with
     the largest ``page_id`` is stored and the others refer to it.  A null ``html``
-    is an empty payload, a null ``url`` leaves the address out.  A task that is
-    run again writes files under new names, and only those in the returned table
+    is an empty payload, a null ``url`` leaves the address out, and a page without
+    an id is stored itself.  A task that is run again writes files under new names, and only those in the returned table
     of ``archive`` and ``records`` count.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -235,9 +235,9 @@ def archived_pages(pages: DataFrame, folder: str) -> DataFrame:
     """Write pages to archives, read them back and tell how each was stored.
 
     Returns per page: ``page_id``, ``payload_bytes``, ``payload_digest``,
-    ``record_type`` and ``refers_to`` (the page that holds a revisit's payload).
+    ``record_type`` and ``refers_to`` (the page that holds a revisit's payload).  A null ``page_id`` stays null.
     """
-    page = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).cast("bigint")
+    page = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).try_cast("bigint")
     return read_archives(write_archives(pages, folder)).where("problem is null").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"),

@@ -1,8 +1,9 @@
 """From raw documents to training batches: filter, deduplicate, sanitise, mix and pack.
 
 Every stage takes the documents that the stage before it kept and returns
-documents with the same columns; the last returns the batches.  ``run`` writes
-each stage's result to shared storage before the next one starts.
+documents with the same columns; the last returns the batches.  Rows may repeat,
+and any column may be null, ``doc_id`` included.  ``run`` writes each stage's
+result to shared storage before the next one starts.
 """
 
 from __future__ import annotations
@@ -11,21 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.llm import length_packing, personal_data, simhash_dedup, source_mixing, toxicity
-from cabmeter.llm.tables import read_table, staged
+from cabmeter.llm.tables import keyed_rows, read_table, row_key, staged
 from cabmeter.llm.token_counts import default_vocabulary
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose toxicity score stays below the threshold."""
-    scored = toxicity.score_toxicity(docs, toxicity.fit_on_labels(spark, docs, folder))
-    return scored.where(F.col("score") < toxicity.TOXIC_SCORE).select(*docs.columns)
+    score = toxicity.toxicity_score(spark, "text", toxicity.fit_on_labels(spark, docs, folder))
+    return docs.where(score < toxicity.TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
-    groups = simhash_dedup.near_duplicate_groups(docs, simhash_dedup.SHINGLE_WORDS, simhash_dedup.MAX_BITS)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    groups = simhash_dedup.near_duplicate_groups(
+        docs.select(row_key().alias("doc_id"), "text"), simhash_dedup.SHINGLE_WORDS, simhash_dedup.MAX_BITS
+    )
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return keyed_rows(docs).join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,10 +39,11 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents, so that the sources meet their target weights."""
-    copies = source_mixing.plan_and_mix(docs).where("copies > 0").select(
-        "doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")
-    )
-    return docs.join(copies, "doc_id").select(*docs.columns)
+    plan = source_mixing.plan_and_mix(docs.select(row_key().alias("doc_id"), "source", "text"))
+    # Rows that repeat are taken equally often.
+    copies = plan.groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").alias("copies")).where("copies > 0")
+    each = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
+    return keyed_rows(docs).join(copies, "key").select("row", each).select("row.*")
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cabmeter.llm import length_packing, source_mixing
@@ -122,3 +123,27 @@ def test_pipeline_keeps_columns_and_drops_copies(spark, data_root):
         docs = kept
     assert docs.where("text rlike '[a-z]@mail[0-9]'").count() == 0
     assert corpus_pipeline.STAGES[4][1](spark, docs, folder).count() == docs.count()
+
+
+def test_stages_keep_documents_without_an_id(spark, data_root):
+    folder = f"{data_root}/odd"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").orderBy("doc_id").limit(100)
+    docs = docs.withColumn("doc_id", F.lit(None).cast("bigint")).withColumn("score", F.lit("x")).withColumn("copies", F.lit("y"))
+    docs = docs.union(docs).cache()
+    texts = docs.select("text").distinct().count()
+    stages = dict(corpus_pipeline.STAGES)
+    assert 0 < stages["near duplicates"](spark, docs, folder).count() <= texts
+    assert stages["personal data"](spark, docs, folder).count() == docs.count()
+    for name in ("toxicity", "near duplicates", "source mix"):
+        kept = stages[name](spark, docs, folder)
+        assert kept.columns == docs.columns and kept.exceptAll(docs.union(docs).union(docs)).isEmpty()
+        assert kept.count() > texts / 2
+
+
+def test_pages_without_an_id_are_stored_themselves(spark, scratch):
+    html = "x" * 2000
+    pages = spark.createDataFrame([(None, "u", html), (1, "u", html), (2, None, html), (None, None, None)], "page_id int, url string, html string")
+    found = warc.archived_pages(pages, f"{scratch}/warc").select("page_id", "record_type", "refers_to").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [
+        (None, "response", None), (None, "response", None), (1, "revisit", 2), (2, "response", None),
+    ]))

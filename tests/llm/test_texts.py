@@ -215,3 +215,35 @@ def test_toxicity_on_held_out_texts(spark, data_root):
     assert wins / len(toxic) / len(clean) > 0.9
     flagged = [r for r in rows if r.predicted]
     assert sum(r.toxic for r in flagged) / len(flagged) > 0.95
+
+
+@pytest.fixture(scope="module")
+def repeated(spark, documents):
+    """Documents of which some repeat, some lost their id and some share one id."""
+    few = documents.orderBy("doc_id").limit(300)
+    shared = few.withColumn("doc_id", F.lit(7).cast("bigint"))
+    return few.union(few).union(few.withColumn("doc_id", F.lit(None).cast("bigint"))).union(shared).cache()
+
+
+@pytest.mark.parametrize("summary", [license_scan.license_summary, personal_data.personal_data_summary])
+def test_every_row_is_read_by_itself(repeated, summary):
+    alone = repeated.select("text").distinct().withColumn("doc_id", F.xxhash64("text"))
+    fixed = {"labels", "base_labels", "n_words", "n_base", "first_word", "last_word", "n_email", "n_ip", "n_card", "n_phone", "base_sha256"}
+    columns = sorted(fixed & set(summary(alone).columns))
+    expected = repeated.select("doc_id", F.xxhash64("text").alias("t")).join(
+        summary(alone).withColumnRenamed("doc_id", "t"), "t"
+    ).select("doc_id", *columns)
+    found = summary(repeated).select("doc_id", *columns)
+    assert found.count() == repeated.count()
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_sanitising_keeps_rows_and_clashing_columns(spark):
+    schema = "doc_id int, text string, key string"
+    told = lambda text: spark.createDataFrame(
+        [(None, text, "k"), (1, text, "k"), (1, text, "k"), (1, "calm", None), (2, None, "k")], schema
+    )
+    # The address is made up for the test.
+    found = personal_data.sanitise(told("write to someone@example.org now"))
+    expected = told("write to [EMAIL] now")
+    assert found.count() == 5 and found.exceptAll(expected).isEmpty()
