@@ -185,9 +185,24 @@ def clean_trips(raw: DataFrame, bounds: CleaningBounds = DEFAULT_BOUNDS) -> Data
     ``raw`` holds the trip columns; NaN amounts may still be present, as the
     rules reject them.  The result has the clean trip columns only.
     """
+    return _clean(raw, [r.predicate(bounds) for r in CLEANING_RULES])
+
+
+def clean_monthly_files(raw: DataFrame, month: str, bounds: CleaningBounds = DEFAULT_BOUNDS) -> DataFrame:
+    """Clean rows of many monthly files, each under the month of its own file.
+
+    Column ``month`` of ``raw`` names the file of each row as ``YYYY-MM``; a pickup
+    outside it, or a name of another form, fails the row.  All other rules are
+    those of ``clean_trips``.  The result starts with ``month``.
+    """
+    in_file = F.substring(F.col("tpep_pickup_datetime").cast("string"), 1, 7) == F.col(month)
+    return _clean(raw, [in_file, *(r.predicate(bounds) for r in CLEANING_RULES[1:])], F.col(month).alias("month"))
+
+
+def _clean(raw: DataFrame, rules: list[Column], *extra: Column) -> DataFrame:
     df = with_duration(raw)
-    for r in CLEANING_RULES:
-        df = df.where(r.predicate(bounds))
+    for passes in rules:
+        df = df.where(passes)
     # Cast after filtering, so that the rules on raw columns reach the scan.
     typed = df.select(
         *[
@@ -196,8 +211,9 @@ def clean_trips(raw: DataFrame, bounds: CleaningBounds = DEFAULT_BOUNDS) -> Data
             if name in CLEAN_TRIP_COLUMNS or name in CATEGORICAL_ID_COLUMNS
         ],
         "trip_duration_min",
+        *extra,
     )
-    return engineer_features(typed).select(*CLEAN_TRIP_COLUMNS)
+    return engineer_features(typed).select(*(["month"] if extra else []), *CLEAN_TRIP_COLUMNS)
 
 
 def first_failed_step(bounds: CleaningBounds = DEFAULT_BOUNDS) -> Column:

@@ -19,6 +19,8 @@ from cabmeter.functions import trip_columns as tc
 from cabmeter.functions.trip_columns import duration_minutes, round_half_up
 from cabmeter.operators import (
     cleaning,
+    conditions,
+    drift,
     evaluation,
     exported_model,
     modeling,
@@ -29,7 +31,7 @@ from cabmeter.operators import (
 )
 from cabmeter.plans import training
 from cabmeter.session import job_dir
-from cabmeter.sources import merge, sinks, tables
+from cabmeter.sources import merge, months, sinks, tables
 from cabmeter.streaming import trips as streams
 
 
@@ -533,3 +535,30 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_pair_long_trip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.zone_pair_long_trip_rate(_clean(spark, data_dir))
+
+
+# Several months and outside conditions ------------------------------------
+
+
+def load_clean_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the January file and the later deliveries into one table by month."""
+    path = _work(spark, data_dir, "clean-months")
+    months.load_months(_raw(spark, data_dir).withColumn("file_month", F.lit("2024-01")), "file_month", path)
+    months.load_months(tables.read_trips(spark, tables.table_path(data_dir, "later_trips")), "file_month", path)
+    return months.read_months(spark, path)
+
+
+def monitor_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every model input and the label have moved since January."""
+    numeric = ["trip_distance", "passenger_count", "pickup_hour", "pickup_dayofweek", "is_weekend", "airport_trip"]
+    return drift.monthly_shift(
+        load_clean_months(spark, data_dir), "2024-01", [*numeric, "long_trip"], list(cleaning.CATEGORICAL_ID_COLUMNS)
+    )
+
+
+def enrich_trips_with_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean trips with borough, weather and open street events."""
+    other = [spark.read.parquet(tables.table_path(data_dir, t)) for t in ("taxi_zones", "weather_readings", "street_events")]
+    return sinks.materialize(
+        conditions.add_conditions(_clean(spark, data_dir), *other), _work(spark, data_dir, "enriched-trips")
+    )
