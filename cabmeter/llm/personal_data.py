@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabmeter.llm.simhash_dedup import near_duplicate_groups
 from cabmeter.llm.tables import keyed_rows, read_table, row_key, staged
 
 #: Kinds of identifiers in the order in which ties are reported.
@@ -19,12 +20,12 @@ PATTERNS = {
 #: A text without this character holds none of the kind.
 NEEDS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
-#: Independent mentions that an entity and a term need together, and the share of
-#: an entity's information that a term may disclose.
-MIN_MENTIONS = 5
+#: Share of an entity's information that a term may disclose, and by how many
+#: standard errors the estimate must be sure of it.
 MAX_DISCLOSURE = 0.95
+STANDARD_ERRORS = 1.0
 #: Characters on each side of an identifier that tell copies from new mentions.
-CONTEXT_CHARS = 30
+PASSAGE_CHARS = 500
 WORD = r"[\p{L}\p{N}]+"
 SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
 
@@ -64,48 +65,51 @@ def identifiers(docs: DataFrame) -> DataFrame:
     )
 
 
-def disclosing_terms(docs: DataFrame, found: DataFrame, min_mentions: int, max_disclosure: float) -> DataFrame:
+def independent_mentions(found: DataFrame) -> DataFrame:
+    """Texts that mention an identifier which others mention too, and what they copy.
+
+    Copied texts and passages say nothing new, so mentions whose long passages are
+    near duplicates share their ``origin``.  A fixed signature below different
+    letters is no copy.  Returns ``value``, ``doc_id`` and ``origin``.
+    """
+    passage = F.expr(f"""substring(text, greatest(1, s.start + 1 - {PASSAGE_CHARS}),
+        s.end - s.start + least(s.start, {PASSAGE_CHARS}) + {PASSAGE_CHARS})""")
+    mentions = found.select("doc_id", F.explode("spans").alias("s"), "text").select(
+        F.col("s.value").alias("value"), "doc_id", F.col("s.start").alias("start"), passage.alias("passage")
+    ).groupBy("value", "doc_id").agg(F.min_by("passage", "start").alias("passage"))
+    mentions = staged(mentions.withColumn("id", F.xxhash64("passage")), "mentions")
+    repeated = mentions.groupBy("value").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("value")
+    mentions = staged(mentions.join(repeated, "value"), "repeated-mentions")
+    passages = mentions.select(F.col("id").alias("doc_id"), F.col("passage").alias("text")).dropDuplicates(["doc_id"])
+    origins = near_duplicate_groups(passages).select(F.col("doc_id").alias("id"), F.col("component_id").alias("origin"))
+    return mentions.join(origins, "id").select("value", "doc_id", "origin")
+
+
+def disclosing_terms(docs: DataFrame, found: DataFrame, max_disclosure: float, standard_errors: float) -> DataFrame:
     """Terms that reveal an identifier to readers who know the corpus.
 
     An identifier ``c`` carries ``-log2 p(c)`` bits.  A term ``t`` discloses
     ``log2 p(c|t)/p(c)`` of them, estimated from how often both occur in one
-    text.  Copied passages say nothing new, so mentions of ``c`` count only once
-    per wording around it, and ``t`` must stand between different words too.
-    Returns ``value`` and ``term``.
+    text, where copies count once.  For ``p(c|t)`` the lower end of its Wilson
+    interval is taken, so that few texts are enough only if they leave little
+    doubt; a single one never is.  Returns ``value`` and ``term``.
     """
-    around = F.expr(
-        f"substring(text, greatest(1, s.start + 1 - {CONTEXT_CHARS}), least(s.start, {CONTEXT_CHARS}))"
-    ), F.expr(f"substring(text, s.end + 1, {CONTEXT_CHARS})")
-    mentions = found.select("doc_id", F.explode("spans").alias("s"), "text").select(
-        "doc_id", F.col("s.value").alias("value"), F.xxhash64(*around).alias("wording")
-    )
-    single = mentions.groupBy("value", "wording").agg(F.min("doc_id").alias("doc_id"))
-    often = single.groupBy("value").agg(F.count("*").alias("mentions")).where(F.col("mentions") >= min_mentions)
+    mentions = staged(independent_mentions(found), "independent-mentions")
+    often = mentions.groupBy("value").agg(F.count_distinct("origin").alias("mentions")).where("mentions > 1")
     often = staged(often, "repeated-identifiers")
-    found_words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
-    words = F.explode(F.array_distinct(found_words)).alias("term")
-    holders = mentions.select("value", "doc_id").distinct().join(often, "value")
-    first = single.select("value", "doc_id").distinct().withColumn("first", F.lit(True))
-    beside = F.expr("hash(get(w, i - 1), get(w, i + 1))")
+    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term")
     together = (
-        holders.join(first, ["value", "doc_id"], "left").join(found.select("doc_id", "text"), "doc_id")
-        .withColumn("w", found_words).select("value", "doc_id", "first", "w", F.posexplode("w").alias("i", "term"))
-        .groupBy("value", "term")
-        .agg(
-            F.count_distinct(F.when(F.col("first"), beside)).alias("wordings"),
-            F.count_distinct(F.when(F.col("first"), F.col("doc_id"))).alias("known"),
-            F.count_distinct("doc_id").alias("held"),
-        )
-        .where((F.col("known") >= min_mentions) & (F.col("wordings") >= min_mentions)).drop("wordings")
+        mentions.join(often.select("value"), "value").join(found.select("doc_id", "text"), "doc_id")
+        .select("value", "origin", words).groupBy("value", "term")
+        .agg(F.count_distinct("origin").alias("known"), F.count("*").alias("held")).where("known > 1")
     )
     together = staged(together, "terms-beside-identifiers")
-    overall = (
-        docs.select(words).join(together.select("term").distinct(), "term").groupBy("term")
-        .agg(F.count("*").alias("texts"))
-    )
+    overall = docs.select(words).groupBy("term").agg(F.count("*").alias("texts"))
     total = docs.agg(F.count("*").alias("total"))
-    given = F.col("known") / (F.col("known") + F.greatest(F.col("texts") - F.col("held"), F.lit(0)))
-    share = 1 - F.log2(given) / F.log2(F.col("mentions") / F.col("total"))
+    n, z2 = F.col("known") + F.greatest(F.col("texts") - F.col("held"), F.lit(0)), standard_errors**2
+    p = F.col("known") / n
+    sure = (p + z2 / (2 * n) - standard_errors * F.sqrt(p * (1 - p) / n + z2 / (4 * n * n))) / (1 + z2 / n)
+    share = 1 - F.log2(sure) / F.log2(F.col("mentions") / F.col("total"))
     return (
         together.join(overall, "term").join(often, "value").crossJoin(F.broadcast(total))
         .where((F.col("mentions") < F.col("total")) & (share >= max_disclosure)).select("value", "term")
@@ -113,7 +117,7 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, min_mentions: int, max_d
 
 
 def find_personal_data(
-    docs: DataFrame, min_mentions: int = MIN_MENTIONS, max_disclosure: float = MAX_DISCLOSURE
+    docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE, standard_errors: float = STANDARD_ERRORS
 ) -> DataFrame:
     """Spans of identifiers, and of terms that disclose an identifier of their text.
 
@@ -123,7 +127,7 @@ def find_personal_data(
     texts need different ``doc_id``, which may be of any type but not null.
     """
     found = staged(identifiers(docs), "identifiers")
-    telling = staged(disclosing_terms(docs, found, min_mentions, max_disclosure), "disclosing-terms")
+    telling = staged(disclosing_terms(docs, found, max_disclosure, standard_errors), "disclosing-terms")
     held = found.select("doc_id", F.explode("spans").alias("s")).select("doc_id", F.col("s.value").alias("value"))
     wanted = held.join(telling, "value").select("doc_id", "term").distinct()
     every = F.posexplode(F.regexp_extract_all("text", F.lit(WORD + r"|[^\p{L}\p{N}]+"), F.lit(0)))

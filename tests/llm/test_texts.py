@@ -157,12 +157,23 @@ def test_terms_that_give_an_identifier_away_are_removed(spark):
     texts += [f"the weather of day {i} was fine" for i in range(200)] + ["copied lynx text lynx@mail.example end"] * 20
     docs = table(spark, texts)
     clean = {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}
-    assert clean[3] == "[TERM] 3 [TERM] the [TERM] 21 [TERM] [EMAIL] on day 3"
+    assert clean[3] == "[TERM] 3 [TERM] the [TERM] 21 [TERM] [EMAIL] [TERM] day 3"
     assert clean[20] == texts[20]
     assert clean[210] == "copied lynx text [EMAIL] end"
     assert personal_data.sanitise(docs).columns == docs.columns
 
 
+def test_name_in_a_fixed_signature_is_removed(spark):
+    # Invented letters: each has its own words above the same signature.
+    letter = lambda i: " ".join(f"w{(i * 37 + j * j) % 101}" for j in range(60))
+    texts = [f"{letter(i)}\nregards Jane Redfox jane@mail.example" for i in range(6)]
+    texts += [f"{letter(i)} regards" for i in range(6, 300)]
+    texts += [f"{letter(400)} {i} Tom Greylynx tom@mail.example {letter(401)}" for i in range(6)]
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(table(spark, texts)).collect()}
+    assert [clean[i].split("\n")[1] for i in range(6)] == ["regards [TERM] [TERM] [EMAIL]"] * 6
+    assert all("Tom Greylynx [EMAIL]" in clean[i] for i in range(300, 306))
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
