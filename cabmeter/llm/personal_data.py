@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.llm.simhash_dedup import near_duplicate_groups
@@ -65,6 +65,12 @@ def identifiers(docs: DataFrame) -> DataFrame:
     )
 
 
+def distinct_terms() -> Column:
+    """One row for each different word of ``text``, in lower case."""
+    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    return F.explode(F.array_distinct(F.transform(words, F.lower))).alias("term")
+
+
 def independent_mentions(found: DataFrame) -> DataFrame:
     """Texts that mention an identifier which others mention too, and what they copy.
 
@@ -92,19 +98,18 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, max_disclosure: float, s
     ``log2 p(c|t)/p(c)`` of them, estimated from how often both occur in one
     text, where copies count once.  For ``p(c|t)`` the lower end of its Wilson
     interval is taken, so that few texts are enough only if they leave little
-    doubt; a single one never is.  Returns ``value`` and ``term``.
+    doubt; a single one never is.  Returns each ``term`` once.
     """
     mentions = staged(independent_mentions(found), "independent-mentions")
     often = mentions.groupBy("value").agg(F.count_distinct("origin").alias("mentions")).where("mentions > 1")
     often = staged(often, "repeated-identifiers")
-    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term")
     together = (
         mentions.join(often.select("value"), "value").join(found.select("doc_id", "text"), "doc_id")
-        .select("value", "origin", words).groupBy("value", "term")
+        .select("value", "origin", distinct_terms()).groupBy("value", "term")
         .agg(F.count_distinct("origin").alias("known"), F.count("*").alias("held")).where("known > 1")
     )
     together = staged(together, "terms-beside-identifiers")
-    overall = docs.select(words).groupBy("term").agg(F.count("*").alias("texts"))
+    overall = docs.select(distinct_terms()).groupBy("term").agg(F.count("*").alias("texts"))
     total = docs.agg(F.count("*").alias("total"))
     n, z2 = F.col("known") + F.greatest(F.col("texts") - F.col("held"), F.lit(0)), standard_errors**2
     p = F.col("known") / n
@@ -112,40 +117,42 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, max_disclosure: float, s
     share = 1 - F.log2(sure) / F.log2(F.col("mentions") / F.col("total"))
     return (
         together.join(overall, "term").join(often, "value").crossJoin(F.broadcast(total))
-        .where((F.col("mentions") < F.col("total")) & (share >= max_disclosure)).select("value", "term")
+        .where((F.col("mentions") < F.col("total")) & (share >= max_disclosure)).select("term").distinct()
     )
 
 
 def find_personal_data(
     docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE, standard_errors: float = STANDARD_ERRORS
 ) -> DataFrame:
-    """Spans of identifiers, and of terms that disclose an identifier of their text.
+    """Spans of identifiers, and of terms that disclose one.
 
-    Returns the texts that hold any: ``doc_id``, ``text``, ``spans`` and ``terms``,
-    arrays of start, kind, end (code points, end exclusive) and value.  Texts
-    without identifiers are absent.  Repeated rows are returned once; different
+    Terms are marked in every text, as they also give a person away where the
+    identifier is missing.  Returns the texts that hold any: ``doc_id``, ``text``,
+    ``spans`` and ``terms``, arrays of start, kind, end (code points, end exclusive)
+    and value.  Other texts are absent.  Repeated rows are returned once; different
     texts need different ``doc_id``, which may be of any type but not null.
     """
     found = staged(identifiers(docs), "identifiers")
     telling = staged(disclosing_terms(docs, found, max_disclosure, standard_errors), "disclosing-terms")
-    held = found.select("doc_id", F.explode("spans").alias("s")).select("doc_id", F.col("s.value").alias("value"))
-    wanted = held.join(telling, "value").select("doc_id", "term").distinct()
-    every = F.posexplode(F.regexp_extract_all("text", F.lit(WORD + r"|[^\p{L}\p{N}]+"), F.lit(0)))
-    before = Window.partitionBy("doc_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    wanted = docs.select("doc_id", distinct_terms()).join(telling, "term").groupBy("doc_id").agg(
+        F.collect_set("term").alias("wanted")
+    )
+    place = f"""aggregate(parts, struct(0 as at, cast(array() as {SPAN}) as found), (a, w) -> struct(
+        a.at + length(w) as at,
+        case when array_contains(wanted, lower(w)) then array_append(a.found, named_struct(
+            'start', a.at, 'kind', {len(KINDS)}, 'end', a.at + length(w), 'value', w)) else a.found end as found)).found"""
     placed = (
-        found.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        .select("doc_id", every)
-        .withColumn("start", F.coalesce(F.sum(F.length("col")).over(before), F.lit(0)).cast("int"))
-        .withColumn("term", F.lower("col")).join(wanted, ["doc_id", "term"])
-        .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
-            "start", F.lit(len(KINDS)).alias("kind"), (F.col("start") + F.length("col")).alias("end"),
-            F.col("col").alias("value"),
-        ))).alias("terms"))
+        docs.select("doc_id", F.col("text").alias("told")).join(wanted, "doc_id").dropDuplicates(["doc_id"])
+        .withColumn("parts", F.regexp_extract_all("told", F.lit(WORD + r"|[^\p{L}\p{N}]+"), F.lit(0)))
+        .select("doc_id", "told", F.expr(place).alias("terms"))
+    )
+    none = f"cast(array() as {SPAN})"
+    every = found.dropDuplicates(["doc_id"]).join(placed, "doc_id", "full").select(
+        "doc_id", F.coalesce("text", "told").alias("text"),
+        F.expr(f"coalesce(spans, {none})").alias("spans"), F.expr(f"coalesce(terms, {none})").alias("terms"),
     )
     apart = "filter(terms, t -> not exists(spans, s -> s.start < t.end and t.start < s.end))"
-    return found.join(placed, "doc_id", "left").withColumn(
-        "terms", F.expr(f"coalesce({apart}, cast(array() as {SPAN}))")
-    ).dropDuplicates(["doc_id"])
+    return every.withColumn("terms", F.expr(apart))
 
 
 def sanitise(docs: DataFrame, **settings: float) -> DataFrame:

@@ -174,6 +174,15 @@ def test_name_in_a_fixed_signature_is_removed(spark):
     assert all("Tom Greylynx [EMAIL]" in clean[i] for i in range(300, 306))
 
 
+def test_telling_name_is_removed_without_its_identifier(spark):
+    # Invented people and letters.
+    texts = [f"{i} a{i} b{i} c{i} Redfox fox@mail.example" for i in range(12)] + ["\u00e9 met Redfox today"]
+    texts += [f"met someone today {i}" for i in range(2000)]
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(table(spark, texts)).where("doc_id < 14").collect()}
+    assert clean[3] == "3 a3 b3 c3 [TERM] [EMAIL]"
+    assert clean[12] == "\u00e9 met [TERM] today" and clean[13] == texts[13]
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
