@@ -77,7 +77,8 @@ def scan_licenses(
     same pair.  A match votes for the diagonal ``text position - template
     position``.  A phrase stands where all its pairs vote for one diagonal.  For a
     notice, neighbouring diagonals are merged, and the span is accepted if enough
-    of the template is covered within about its length.
+    of the template is covered within about its length.  Single pairs count only
+    beside others.
 
     Returns one row per occurrence: ``doc_id``, ``label``, ``exact`` (a phrase),
     ``first_word``, ``last_word`` and ``coverage`` (0 to 1), and ``accepted``.  Partly covered
@@ -93,18 +94,25 @@ def scan_licenses(
              F.min("pos").alias("first"), F.max("pos").alias("last"))
         .where("not exact or votes = pairs")
     )
-    votes = staged(votes.where("exact or votes > 1"), "license-votes")
+    votes = staged(votes, "license-votes")
     phrase = votes.where("exact").select(
         "doc_id", "label", "exact", F.col("first").alias("first_word"), (F.col("last") + 1).alias("last_word"),
         F.lit(1.0).alias("coverage"),
     )
     along = Window.partitionBy("doc_id", "template").orderBy("diagonal", "first")
     fresh = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > DIAGONAL_GAP, F.lit(True)).cast("int")
+    joined = lambda keep: F.struct(
+        F.sum(F.when(keep, F.col("votes"))).alias("votes"), F.min(F.when(keep, F.col("first"))).alias("first"),
+        F.max(F.when(keep, F.col("last"))).alias("last"),
+    )
     spans = (
         votes.where("not exact").withColumn("fresh", fresh).withColumn("span", F.sum("fresh").over(along))
         .groupBy("doc_id", "template", "label", "exact", "pairs", "span")
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"))
-        .where("last - first < pairs * 1.5")
+        .agg(joined(F.lit(True)).alias("all"), joined(F.col("votes") > 1).alias("strong"))
+        # Stray pairs beside a notice must not make it too long.
+        .withColumn("best", F.when(F.expr("all.last - all.first < pairs * 1.5"), F.col("all")).otherwise(F.col("strong")))
+        .select("doc_id", "label", "exact", "pairs", "best.*")
+        .where("votes > 1 and last - first < pairs * 1.5")
     )
     notice = spans.select(
         "doc_id", "label", "exact", F.col("first").alias("first_word"), (F.col("last") + 1).alias("last_word"),

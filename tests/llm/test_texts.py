@@ -113,6 +113,16 @@ def test_changed_licence_notice_is_recognised(spark):
     assert 0.8 <= found[0].score < 1 and found[2].score == 0
 
 
+def test_notice_with_one_added_word_is_recognised(spark):
+    docs = table(spark, [
+        "licensed under the CC BY-NC 4.0", "licensed under the CC BY-SA 4.0", "licensed under",
+        "licensed under licensed under licensed under CC BY-NC 4.0",
+    ])
+    found = {r.doc_id: r for r in license_scan.license_summary(docs).collect()}
+    assert [found[i].labels for i in range(4)] == ["cc-by,cc-by-nc-4.0", "cc-by,cc-by-sa-4.0", "", "cc-by,cc-by-nc-4.0"]
+    assert found[2].score == 0
+
+
 def luhn(digits):
     total = sum(d if i % 2 == 0 else (2 * d - 9 if d > 4 else 2 * d) for i, d in enumerate(map(int, reversed(digits))))
     return total % 10 == 0
