@@ -262,15 +262,21 @@ def fit_detector(labelled: DataFrame, insults: tuple[str, ...] = INSULTS) -> tup
 
     def look_alikes(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            for text in part["text"].dropna():
+            for text, toxic in part[["text", "toxic"]].dropna().itertuples(index=False):
                 codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
                 at, _, said, _ = match_words(codes, rough)
-                found = {re.match(r"[^\W_]+", text[i:])[0].lower() for i in at[said == FUZZY] if text[i].isalnum()}
+                at = at[(said == FUZZY) & ~quoted(codes, at)]
+                found = {re.match(r"[^\W_]+", text[i:])[0].lower() for i in at if text[i].isalnum()}
                 if found:
-                    yield pd.DataFrame({"word": sorted(found)})
+                    yield pd.DataFrame({"word": sorted(found), "toxic": toxic})
 
-    # Within one edit of the terms there are only so many words.
-    ordinary = [r.word for r in sample.where("toxic = 0").mapInPandas(look_alikes, "word string").distinct().collect()]
+    # Within one edit of the terms there are only so many words.  A single clean text
+    # may be labelled wrongly, and a real misspelling is much commoner in toxic ones.
+    uses = sample.select("text", "toxic").mapInPandas(look_alikes, "word string, toxic int").groupBy("word").agg(
+        F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")
+    )
+    as_frequent = 2 * F.col("clean") * counts.get(1, 0) >= F.col("toxic") * counts.get(0, 0)
+    ordinary = [r.word for r in uses.where((F.col("clean") > 1) & as_frequent).collect()]
     machine = build_automaton(words, stems, ordinary)
 
     def seen(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -236,6 +236,19 @@ def test_quotation_and_misspelling_change_the_score(spark):
     assert scores[0] > scores[1] > scores[2] > scores[3] == scores[4] == scores[5]
 
 
+def test_misspelling_in_few_clean_texts_still_counts(spark):
+    import numpy as np
+
+    # Invented texts and labels, some of them wrong.
+    rows = [(f"you idi0t number {i}" if i < 3 else f"bad {i}", 1) for i in range(20)]
+    rows += [(f"fine day {i}", 0) for i in range(90)] + [("what an idi0t", 0)]
+    rows += [(f'they wrote "idi0t" on wall {i}', 0) for i in range(5)] + [(f"the crown of king {i}", 0) for i in range(4)]
+    labelled = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id bigint, text string, toxic int")
+    machine, _ = toxicity.fit_detector(labelled)
+    codes = np.frombuffer("idi0t crown".encode("utf-32-le"), dtype=np.uint32)
+    assert toxicity.match_words(codes, machine)[2].tolist() == [toxicity.FUZZY, toxicity.ORDINARY]
+
+
 def test_toxicity_on_held_out_texts(spark, data_root):
     found = toxicity.document_toxicity(spark, f"{data_root}/sf0.1")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").where("toxic is not null")
