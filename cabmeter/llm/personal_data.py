@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.llm.simhash_dedup import near_duplicate_groups
+from cabmeter.llm.components import connected_components
 from cabmeter.llm.tables import keyed_rows, read_table, row_key, staged
 
 #: Kinds of identifiers in the order in which ties are reported.
@@ -26,6 +26,10 @@ MAX_DISCLOSURE = 0.95
 STANDARD_ERRORS = 1.0
 #: Characters on each side of an identifier that tell copies from new mentions.
 PASSAGE_CHARS = 500
+#: Passages that agree on all least hashes of a band are copies: nearly always if
+#: they share 80 % of their word triples, hardly ever below 30 %.
+BANDS = 10
+BAND_HASHES = 5
 WORD = r"[\p{L}\p{N}]+"
 SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
 
@@ -71,6 +75,22 @@ def distinct_terms() -> Column:
     return F.explode(F.array_distinct(F.transform(words, F.lower))).alias("term")
 
 
+def copied_passages(passages: DataFrame) -> DataFrame:
+    """``id`` and ``component`` of every ``passage`` that is nearly the same as another."""
+    triples = "transform(sequence(0, greatest(size(words) - 3, 0)), i -> xxhash64(slice(words, i + 1, 3)))"
+    least = f"""xxhash64(transform(sequence(0, {BAND_HASHES - 1}), r ->
+        array_min(transform(triples, t -> xxhash64(t, band * {BAND_HASHES} + r)))))"""
+    bands = (
+        passages.select("id", F.regexp_extract_all(F.lower("passage"), F.lit(WORD), F.lit(0)).alias("words"))
+        .select("id", F.expr(triples).alias("triples"))
+        .select("id", "triples", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
+        .select("id", "band", F.expr(least).alias("key"))
+    )
+    bands = staged(bands, "passage-bands")
+    shared = bands.groupBy("band", "key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return connected_components(bands.join(shared, ["band", "key"]).select(F.col("id").alias("a"), F.col("first").alias("b")))
+
+
 def independent_mentions(found: DataFrame) -> DataFrame:
     """Texts that mention an identifier which others mention too, and what they copy.
 
@@ -86,9 +106,8 @@ def independent_mentions(found: DataFrame) -> DataFrame:
     mentions = staged(mentions.withColumn("id", F.xxhash64("passage")), "mentions")
     repeated = mentions.groupBy("value").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("value")
     mentions = staged(mentions.join(repeated, "value"), "repeated-mentions")
-    passages = mentions.select(F.col("id").alias("doc_id"), F.col("passage").alias("text")).dropDuplicates(["doc_id"])
-    origins = near_duplicate_groups(passages).select(F.col("doc_id").alias("id"), F.col("component_id").alias("origin"))
-    return mentions.join(origins, "id").select("value", "doc_id", "origin")
+    origins = copied_passages(mentions.select("id", "passage").dropDuplicates(["id"]))
+    return mentions.join(origins, "id", "left").select("value", "doc_id", F.coalesce("component", "id").alias("origin"))
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame, max_disclosure: float, standard_errors: float) -> DataFrame:
