@@ -9,6 +9,7 @@ count of a shorter phrase is the flow through it: all that starts with it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -28,9 +29,9 @@ TOP_PHRASES = 2000
 SCORE_SCALE = 2_000_000
 #: Word pairs are counted in so many cells (as a power of two) to tell rare ones
 #: in advance.  Pairs that share a cell only cost work, never a count.
-PAIR_CELL_BITS = 26
-BLOCK_BITS = 16
-SLICE_BYTES = 1 << 24
+PAIR_CELL_BITS = 25
+BLOCK_CELLS = 1 << 16
+SLICE_BYTES = 1 << 22
 RANKING_PARTS = 64
 
 #: Lower case for A-Z, a line feed for every character that ends a piece, a space for a tab.
@@ -73,28 +74,39 @@ def read_words(batch: pa.RecordBatch) -> Iterator[tuple[Words, pa.Array]]:
         yield Words(pieces[start:end], langs[start:end], lang.dictionary), lang.dictionary
 
 
-def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pair_counts(batches: Iterator[pa.RecordBatch], enough: int) -> Iterator[pa.RecordBatch]:
+    """Pairs per cell in the texts of one task, up to ``enough``: places in a block of cells, and their counts."""
+    counts = np.zeros(1 << PAIR_CELL_BITS, np.min_scalar_type(2 * enough))
     for batch in batches:
         for words, _ in read_words(batch):
             cell, n = np.unique(words.cell[words.follows], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"cell": cell, "n": n})
+            counts[cell] = np.minimum(counts[cell] + n, enough)
+    for block, part in enumerate(counts.reshape(-1, BLOCK_CELLS)):
+        place = np.flatnonzero(part).astype(np.uint16)
+        if len(place):
+            yield pa.RecordBatch.from_pydict({"block": [block], "place": [place.tobytes()], "n": [part[place].tobytes()]})
 
 
-def frequent_pairs(docs: DataFrame, min_count: int) -> np.ndarray:
-    """One bit per cell: whether its word pairs are frequent enough together.  Its size is fixed."""
-    cells = docs.mapInArrow(pair_counts, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
-    block = F.shiftright("cell", BLOCK_BITS).alias("block")
+def frequent_cells(batches: Iterator[pa.RecordBatch], enough: int) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of each block, and keep one bit a cell."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    kind = np.min_scalar_type(2 * enough)
+    for block, parts in groupby(rows, key=lambda r: r["block"]):
+        counts = np.zeros(BLOCK_CELLS, kind)
+        for part in parts:
+            place = np.frombuffer(part["place"], np.uint16)
+            counts[place] = np.minimum(counts[place] + np.frombuffer(part["n"], kind), enough)
+        yield pa.RecordBatch.from_pydict({"block": [block], "bits": [np.packbits(counts >= enough).tobytes()]})
 
-    def packed(rows: pa.Table) -> pa.Table:
-        bits = np.zeros(1 << BLOCK_BITS, dtype=bool)
-        bits[rows["cell"].to_numpy() % len(bits)] = True
-        return pa.table({"block": rows["block"][:1], "bits": pa.array([np.packbits(bits).tobytes()])})
 
-    out = np.zeros((1 << PAIR_CELL_BITS - BLOCK_BITS, (1 << BLOCK_BITS) // 8), np.uint8)
-    found = cells.where(F.col("n") >= min_count).select("cell", block).groupBy("block").applyInArrow(
-        packed, "block bigint, bits binary"
+def frequent_pairs(docs: DataFrame, min_count: int) -> np.ndarray:
+    """One bit per cell: whether its word pairs are frequent enough together.  Its size is fixed."""
+    counts = docs.mapInArrow(lambda b: pair_counts(b, min_count), "block bigint, place binary, n binary")
+    found = counts.repartition("block").sortWithinPartitions("block").mapInArrow(
+        lambda b: frequent_cells(b, min_count), "block bigint, bits binary"
     )
-    for row in found.toLocalIterator():
+    out = np.zeros((1 << PAIR_CELL_BITS) // 8, np.uint8).reshape(-1, BLOCK_CELLS // 8)
+    for row in found.collect():
         out[row["block"]] = np.frombuffer(row["bits"], np.uint8)
     return out.ravel()
 
