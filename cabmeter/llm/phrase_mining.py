@@ -27,9 +27,9 @@ MIN_COUNT = 30
 COVERED_PERCENT = 80
 TOP_PHRASES = 2000
 SCORE_SCALE = 2_000_000
-#: Word pairs are counted in so many cells (as a power of two) to tell rare ones
-#: in advance.  Pairs that share a cell only cost work, never a count.
-PAIR_CELL_BITS = 25
+#: Stretches of two and three words are counted in so many cells (as a power of two)
+#: to tell rare ones in advance.  Those that share a cell only cost work, never a count.
+CELL_BITS = 26
 BLOCK_CELLS = 1 << 16
 SLICE_BYTES = 1 << 22
 RANKING_PARTS = 64
@@ -41,7 +41,11 @@ PLAIN = bytes.maketrans(
 
 
 class Words:
-    """All words of some texts: number of the word, the pair with the next one, and whether that is in its piece."""
+    """All words of some texts, by number.
+
+    ``pair`` and ``triple`` have the cells of what starts at each word and stays
+    within its piece, and -1 where no piece has so many words left.
+    """
 
     def __init__(self, pieces: pa.Array, langs: np.ndarray, lang_names: pa.Array) -> None:
         split = pc.split_pattern(pieces, " ")
@@ -51,13 +55,17 @@ class Words:
         piece = piece.filter(filled).to_numpy()
         self.vocabulary, self.word = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
         self.lang = langs[piece]
-        self.follows = np.append(piece[1:] == piece[:-1], False)[: len(piece)]
         text_hash = lambda a: pd.util.hash_array(a.to_numpy(zero_copy_only=False), categorize=False)
-        hashes = text_hash(self.vocabulary)[self.word] if len(piece) else np.empty(0, np.uint64)
-        odd = lambda n: np.uint64(n)
-        mixed = (hashes * odd(0x9E3779B97F4A7C15)) ^ text_hash(lang_names)[self.lang]
-        mixed = (mixed + np.append(hashes[1:], odd(0))[: len(piece)]) * odd(0xD6E8FEB86659FD93)
-        self.cell = (mixed >> odd(64 - PAIR_CELL_BITS)).astype(np.int64)
+        word_hash = text_hash(self.vocabulary)[self.word] if len(piece) else np.empty(0, np.uint64)
+        mixed = text_hash(lang_names)[self.lang]
+        self.pair, self.triple = (np.full(len(piece), -1) for _ in range(2))
+        for ahead, cells in enumerate((None, self.pair, self.triple)):
+            size = max(0, len(piece) - ahead)
+            mixed = (mixed[:size] ^ word_hash[ahead:]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(29)
+            if cells is not None:
+                inside = piece[:size] == piece[ahead:]
+                cells[:size][inside] = (mixed[inside] >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
 def read_words(batch: pa.RecordBatch) -> Iterator[tuple[Words, pa.Array]]:
@@ -74,13 +82,14 @@ def read_words(batch: pa.RecordBatch) -> Iterator[tuple[Words, pa.Array]]:
         yield Words(pieces[start:end], langs[start:end], lang.dictionary), lang.dictionary
 
 
-def pair_counts(batches: Iterator[pa.RecordBatch], enough: int) -> Iterator[pa.RecordBatch]:
-    """Pairs per cell in the texts of one task, up to ``enough``: places in a block of cells, and their counts."""
-    counts = np.zeros(1 << PAIR_CELL_BITS, np.min_scalar_type(2 * enough))
+def cell_counts(batches: Iterator[pa.RecordBatch], enough: int) -> Iterator[pa.RecordBatch]:
+    """Stretches per cell in the texts of one task, up to ``enough``: places in a block of cells, and their counts."""
+    counts = np.zeros(1 << CELL_BITS, np.min_scalar_type(2 * enough))
     for batch in batches:
         for words, _ in read_words(batch):
-            cell, n = np.unique(words.cell[words.follows], return_counts=True)
-            counts[cell] = np.minimum(counts[cell] + n, enough)
+            for cells in (words.pair, words.triple):
+                cell, n = np.unique(cells[cells >= 0], return_counts=True)
+                counts[cell] = np.minimum(counts[cell] + n, enough)
     for block, part in enumerate(counts.reshape(-1, BLOCK_CELLS)):
         place = np.flatnonzero(part).astype(np.uint16)
         if len(place):
@@ -99,26 +108,28 @@ def frequent_cells(batches: Iterator[pa.RecordBatch], enough: int) -> Iterator[p
         yield pa.RecordBatch.from_pydict({"block": [block], "bits": [np.packbits(counts >= enough).tobytes()]})
 
 
-def frequent_pairs(docs: DataFrame, min_count: int) -> np.ndarray:
-    """One bit per cell: whether its word pairs are frequent enough together.  Its size is fixed."""
-    counts = docs.mapInArrow(lambda b: pair_counts(b, min_count), "block bigint, place binary, n binary")
+def frequent_stretches(docs: DataFrame, min_count: int) -> np.ndarray:
+    """One bit per cell: whether all that fall into it are frequent enough together.  Its size is fixed."""
+    counts = docs.mapInArrow(lambda b: cell_counts(b, min_count), "block bigint, place binary, n binary")
     found = counts.repartition("block").sortWithinPartitions("block").mapInArrow(
         lambda b: frequent_cells(b, min_count), "block bigint, bits binary"
     )
-    out = np.zeros((1 << PAIR_CELL_BITS) // 8, np.uint8).reshape(-1, BLOCK_CELLS // 8)
+    out = np.zeros((1 << CELL_BITS) // 8, np.uint8).reshape(-1, BLOCK_CELLS // 8)
     for row in found.collect():
         out[row["block"]] = np.frombuffer(row["bits"], np.uint8)
     return out.ravel()
 
 
 def longest_grams(words: Words, langs: pa.Array, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Different phrases that start at some word and go on for four words, or up to a piece end or a rare pair."""
-    on = words.follows & (bits[words.cell >> 3] >> (7 - (words.cell & 7)).astype(np.uint8) & 1).astype(bool)
-    at = np.arange(len(on))
+    """Different phrases that start at some word and go on for four words, or up to a piece end or a rare stretch."""
+    pair, triple = ((c >= 0) & (bits[c >> 3] >> (7 - (c & 7)).astype(np.uint8) & 1).astype(bool) for c in (words.pair, words.triple))
+    at = np.arange(len(pair))
     size = max(1, len(words.vocabulary))
     key = words.lang * size + words.word
     for length in range(1, EDGE_WORDS + 1):
-        more = on[at + length - 1] if length < EDGE_WORDS else np.zeros(len(at), dtype=bool)
+        more = pair[at + length - 1] if length < EDGE_WORDS else np.zeros(len(at), dtype=bool)
+        if length > 1:
+            more = more & triple[at + length - 2]
         _, first, n = np.unique(key[~more], return_index=True, return_counts=True)
         start = at[~more][first]
         parts = [words.vocabulary.take(pa.array(words.word[start + i])) for i in range(length)]
@@ -134,12 +145,12 @@ def longest_grams(words: Words, langs: pa.Array, bits: np.ndarray) -> Iterator[p
 def count_edges(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """How often each edge, and each shorter stretch at an end, occurs: ``lang``, ``phrase``, ``n``.
 
-    A pair of words that is too rare ends a stretch as the end of a piece does, as
-    no phrase with ``min_count`` places holds it.  So every word of the corpus
+    Two or three words that are too rare together end a stretch as a piece end does,
+    as no phrase with ``min_count`` places holds them.  So every word of the corpus
     starts exactly one counted stretch.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    bits = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, min_count))
+    bits = docs.sparkSession.sparkContext.broadcast(frequent_stretches(docs, min_count))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,21 +201,24 @@ def compact_paths(edges: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
             at = tuple(path[1 - EDGE_WORDS :])
         return pd.DataFrame({"lang": rows["lang"][:1], "phrase": " ".join(path), "n": rows["n"][:1]})
 
-    on_path = edges.join(paths, ["lang", "phrase"])
-    joined = on_path.groupBy("path").applyInPandas(walk, "lang string, phrase string, n bigint")
-    return edges.join(paths, ["lang", "phrase"], "left_anti").unionByName(joined)
+    placed = edges.where(frequent).join(paths, ["lang", "phrase"], "left")
+    joined = placed.where("path is not null").groupBy("path").applyInPandas(walk, "lang string, phrase string, n bigint")
+    return edges.where(~frequent).unionByName(placed.where("path is null").drop("path")).unionByName(joined)
 
 
 def phrase_counts(paths: DataFrame) -> DataFrame:
     """Places of every phrase of up to four words: all that goes through it, and what ends with it."""
-    words = words_of("phrase")
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - EDGE_WORDS + 1))
-    each = paths.select("lang", "n", words.alias("words"), F.explode(starts).alias("start"))
-    lengths = F.sequence(F.lit(1), F.least(F.lit(EDGE_WORDS), F.size("words")))
-    return (
-        each.select("lang", "n", "words", "start", F.explode(lengths).alias("length"))
-        .groupBy("lang", stretch(F.col("words"), F.col("start"), F.col("length")).alias("phrase")).agg(F.sum("n").alias("n"))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - EDGE_WORDS + 1))
+    each = paths.withColumn("words", words_of("phrase")).select("lang", "n", "words", F.explode(starts).alias("start")).select(
+        "lang", "n", F.slice("words", F.col("start"), F.lit(EDGE_WORDS)).alias("words")
+    )
+    lengths = F.sequence(F.lit(1), F.least(F.lit(EDGE_WORDS - 1), F.size("words")))
+    shorter = (
+        each.select("lang", "n", "words", F.explode(lengths).alias("length"))
+        .groupBy("lang", stretch(F.col("words"), F.lit(1), F.col("length")).alias("phrase")).agg(F.sum("n").alias("n"))
     )
+    # An edge is counted already, and stands on one path only.
+    return shorter.unionByName(each.where(F.size("words") == EDGE_WORDS).select("lang", F.array_join("words", " ").alias("phrase"), "n"))
 
 
 def collocations(
