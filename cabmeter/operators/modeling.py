@@ -9,12 +9,11 @@ The model is a stock Spark ML ``PipelineModel``:
 3. ``OneHotEncoder`` that drops that extra index, so an unseen text sets no
    indicator;
 4. ``VectorAssembler``: six scaled numbers, then the four indicator blocks;
-5. ``LogisticRegression`` with each row weighted by n / (2 * n_class).
+5. ``LogisticRegressionModel`` with the weights that minimise
+   0.5 * |w|^2 + sum(weight * log-loss), each row weighted by n / (2 * n_class).
 
-The objective 0.5 * |w|^2 + sum(weight * log-loss) is Spark's
-(1 / sum(weight)) * sum(weight * log-loss) + (regParam / 2) * |w|^2 scaled by
-sum(weight), so regParam = 1 / sum(weight) = 1 / n, with standardization off
-so that the penalty applies to the weights of the prepared inputs as given.
+The weights come from Newton's method (see ``newton``), which needs about ten
+passes over the rows.
 """
 
 from __future__ import annotations
@@ -22,14 +21,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassifier
+from pyspark.ml.common import _py2java
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabmeter.operators import preprocessing
+from cabmeter.operators import newton, preprocessing
 from cabmeter.operators.exported_model import CATEGORICAL_FEATURES, INFREQUENT_LEVEL, NUMERIC_FEATURES
+from cabmeter.session import ensure_checkpoint_dir
 
 LABEL = "long_trip"
 WEIGHT = "class_weight"
@@ -37,6 +39,9 @@ FEATURES = "features"
 
 MODEL_NAME = "Balanced logistic regression"
 BASELINE_NAME = "Most frequent baseline"
+TREE_NAME = "Tree-based model"
+TREES = 20
+TREE_DEPTH = 8
 
 
 @dataclass
@@ -84,7 +89,7 @@ def weight_column(rows: dict[int, int], label: str = LABEL) -> Column:
     return expr if expr is not None else F.lit(1.0)
 
 
-def preparation_stages(fitted: preprocessing.FittedInputs) -> list:
+def _indexing_stages(fitted: preprocessing.FittedInputs) -> list:
     prep = SQLTransformer(statement=preprocessing.preparation_sql(fitted))
     # One indexer per input: a multi-column indexer pads short vocabularies.
     indexers = [
@@ -93,47 +98,87 @@ def preparation_stages(fitted: preprocessing.FittedInputs) -> list:
         )
         for n in CATEGORICAL_FEATURES
     ]
+    return [prep, *indexers]
+
+
+def _assembler(categories: str) -> VectorAssembler:
+    return VectorAssembler(
+        inputCols=[f"{n}__scaled" for n in NUMERIC_FEATURES] + [f"{n}__{categories}" for n in CATEGORICAL_FEATURES],
+        outputCol=FEATURES,
+    )
+
+
+def preparation_stages(fitted: preprocessing.FittedInputs) -> list:
     encoder = OneHotEncoder(
         inputCols=[f"{n}__index" for n in CATEGORICAL_FEATURES],
         outputCols=[f"{n}__onehot" for n in CATEGORICAL_FEATURES],
         dropLast=True,
     )
-    assembler = VectorAssembler(
-        inputCols=[f"{n}__scaled" for n in NUMERIC_FEATURES] + [f"{n}__onehot" for n in CATEGORICAL_FEATURES],
-        outputCol=FEATURES,
+    return [*_indexing_stages(fitted), encoder, _assembler("onehot")]
+
+
+def encoded_rows(
+    train: DataFrame, fitted: preprocessing.FittedInputs, levels: DataFrame, rows: dict[int, int]
+) -> DataFrame:
+    """Label, weight, scaled numbers and category slots of each row, as ``newton`` reads them."""
+    columns = [F.col(LABEL).alias("label"), weight_column(rows).alias("weight")]
+    columns += [preprocessing.scaled_numeric(fitted, n).alias(f"x{i}") for i, n in enumerate(NUMERIC_FEATURES)]
+    first = len(NUMERIC_FEATURES)
+    for name in CATEGORICAL_FEATURES:
+        columns.append(F.coalesce(F.col(f"slot_{name}") + first, F.lit(-1)).alias(f"slot_{name}"))
+        first += len(fitted.vocabulary(name))
+    return preprocessing.with_slots(train, levels, fitted.modes).select(*columns)
+
+
+def logistic_model(train: DataFrame, weights: list[float], intercept: float) -> LogisticRegressionModel:
+    """A Spark ML model with the given weights."""
+    spark = train.sparkSession
+    java = spark._jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
+        "long_trip_model", _py2java(spark.sparkContext, DenseVector(weights)), float(intercept)
     )
-    return [prep, *indexers, encoder, assembler]
+    return LogisticRegressionModel(java).setFeaturesCol(FEATURES)
 
 
 def fit_logistic_regression(
     train: DataFrame,
     fitted: preprocessing.FittedInputs | None = None,
-    max_iter: int = 1000,
-    tol: float = 1e-13,
     min_frequency: int = preprocessing.MIN_FREQUENCY,
 ) -> TrainedModel:
-    """Fit preparation and the weighted, L2-penalized logistic regression."""
+    """Fit preparation and the weighted, L2-penalized logistic regression.
+
+    ``train`` is read several times; store it first if it takes work to compute.
+    """
     if fitted is None:
         fitted = preprocessing.fit_inputs(train, min_frequency)
     rows = class_rows(train)
-    n = sum(rows.values())
-    if n == 0:
+    if not rows:
         raise ValueError("no training rows")
-    weighted = train.withColumn(WEIGHT, weight_column(rows))
-    lr = LogisticRegression(
-        featuresCol=FEATURES,
-        labelCol=LABEL,
-        weightCol=WEIGHT,
-        regParam=1.0 / n,
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-        family="binomial",
+    ensure_checkpoint_dir(train.sparkSession)
+    levels = preprocessing.level_table(train, fitted.min_frequency)
+    # The rows are read once a step, so they are spread over all cores and stored.
+    spark = train.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    encoded = encoded_rows(train, fitted, levels, rows).repartition(tasks).checkpoint()
+    numbers = len(NUMERIC_FEATURES)
+    weights, intercept = newton.minimise(encoded, numbers, len(preprocessing.feature_names(fitted)) - numbers)
+    prepared = Pipeline(stages=preparation_stages(fitted)).fit(train)
+    return TrainedModel(PipelineModel([*prepared.stages, logistic_model(train, weights, intercept)]), fitted, rows)
+
+
+def fit_trees(
+    train: DataFrame, fitted: preprocessing.FittedInputs, rows: dict[int, int], seed: int = 42
+) -> PipelineModel:
+    """A random forest over the same prepared inputs, with categories as they are.
+
+    Missing values are filled, and a category that training did not see is one of its own.
+    """
+    most = max(len(fitted.vocabulary(n)) for n in CATEGORICAL_FEATURES)
+    forest = RandomForestClassifier(
+        featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT, numTrees=TREES, maxDepth=TREE_DEPTH, seed=seed,
+        maxBins=max(32, most + 1),
     )
-    pipeline = Pipeline(stages=[*preparation_stages(fitted), lr]).fit(weighted)
-    return TrainedModel(pipeline, fitted, rows)
+    stages = [*_indexing_stages(fitted), _assembler("index"), forest]
+    return Pipeline(stages=stages).fit(train.withColumn(WEIGHT, weight_column(rows)))
 
 
 def predict(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:

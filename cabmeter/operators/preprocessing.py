@@ -11,8 +11,9 @@ All statistics come from aggregates over the training rows: one pass for the
 means, population deviations and counts of the six numeric inputs (the
 deviation after filling being pooled from the non-NULL moments), a
 distributed selection for their exact medians, and one grouped count of
-(input, text) pairs with map-side combining.  Only these
-statistics reach the driver; their size is bounded by the vocabulary.
+(input, text) pairs with map-side combining.  Categories are encoded by joining
+rows to a table of levels, so there may be any number of them.  A fitted
+pipeline carries its vocabulary, as Spark ML's own indexers do.
 """
 
 from __future__ import annotations
@@ -26,12 +27,10 @@ from pyspark.sql import functions as F
 from cabmeter.functions.trip_columns import nan_to_null
 from cabmeter.operators import quantiles
 from cabmeter.operators.exported_model import CATEGORICAL_FEATURES, INFREQUENT_LEVEL, NUMERIC_FEATURES
+from cabmeter.session import ensure_checkpoint_dir
 
 MIN_FREQUENCY = 50
 
-# Refuse to build a vocabulary beyond this many distinct texts per input.
-MAX_VOCABULARY = 100_000
-
 
 @dataclass
 class FittedInputs:
@@ -107,6 +106,39 @@ def category_levels(train: DataFrame, min_frequency: int = MIN_FREQUENCY) -> Dat
     return filled.select("feature", "value", "rows", level.alias("level"))
 
 
+def category_modes(train: DataFrame) -> dict[str, str]:
+    """The most frequent text of each categorical input, ties to the smallest."""
+    order = F.when(F.col("value").isNotNull(), F.struct(-F.col("rows"), F.col("value")))
+    modes = category_counts(train).groupBy("feature").agg(F.min_by("value", order).alias("mode"))
+    return {r["feature"]: r["mode"] for r in modes.collect()}
+
+
+def level_table(train: DataFrame, min_frequency: int = MIN_FREQUENCY) -> DataFrame:
+    """``feature``, ``value``, ``level`` and ``slot`` of every category seen in training.
+
+    Slots count from 0 within an input, levels in code-point order and the pooled
+    level last.  Levels are sorted and numbered where they are, not in one task.
+    """
+    seen = category_levels(train, min_frequency).select("feature", "value", "level", (F.col("rows") < min_frequency).alias("pooled"))
+    ensure_checkpoint_dir(train.sparkSession)
+    seen = seen.checkpoint()
+    levels = seen.select("feature", "pooled", "level").distinct().orderBy("feature", "pooled", "level")
+    columns = "feature string, pooled boolean, level string, place bigint"
+    placed = train.sparkSession.createDataFrame(levels.rdd.zipWithIndex().map(lambda x: (*x[0], x[1])), columns)
+    first = placed.groupBy("feature").agg(F.min("place").alias("first"))
+    slots = placed.join(first, "feature").withColumn("slot", (F.col("place") - F.col("first")).cast("int"))
+    return seen.join(slots, ["feature", "pooled", "level"]).select("feature", "value", "level", "slot").checkpoint()
+
+
+def with_slots(rows: DataFrame, levels: DataFrame, modes: dict[str, str]) -> DataFrame:
+    """Add ``slot_<input>`` per categorical input: its place in the level table, NULL when unseen."""
+    for name in CATEGORICAL_FEATURES:
+        text = F.coalesce(F.col(name).cast("string"), F.lit(modes.get(name)))
+        slots = levels.where(F.col("feature") == name).select(F.col("value").alias("_value"), F.col("slot").alias(f"slot_{name}"))
+        rows = rows.join(slots, text == F.col("_value"), "left").drop("_value")
+    return rows
+
+
 def fit_numeric(train: DataFrame, out: FittedInputs, exact: bool = True) -> FittedInputs:
     """Medians, centres and scales of the numeric inputs, from one aggregate."""
     stats = numeric_statistics(train, exact).collect()[0]
@@ -135,14 +167,12 @@ def fit_numeric(train: DataFrame, out: FittedInputs, exact: bool = True) -> Fitt
 
 def fit_categories(train: DataFrame, out: FittedInputs) -> FittedInputs:
     """Modes and (after filling) counts of every categorical text, from one grouped count."""
-    rows = category_counts(train).limit(len(CATEGORICAL_FEATURES) * (MAX_VOCABULARY + 1)).collect()
+    rows = category_counts(train).collect()
     raw: dict[str, dict[str | None, int]] = {name: {} for name in CATEGORICAL_FEATURES}
     for r in rows:
         raw[r["feature"]][r["value"]] = int(r["rows"])
     for name in CATEGORICAL_FEATURES:
         seen = {v: c for v, c in raw[name].items() if v is not None}
-        if len(seen) > MAX_VOCABULARY:
-            raise ValueError(f"{name} has more than {MAX_VOCABULARY} distinct values")
         mode = min(seen, key=lambda v: (-seen[v], v)) if seen else None
         out.modes[name] = mode
         nulls = raw[name].get(None, 0)
@@ -188,22 +218,26 @@ def filled_category(fitted: FittedInputs, name: str) -> Column:
     return F.coalesce(text, F.lit(mode)) if mode is not None else text
 
 
-def category_level(fitted: FittedInputs, name: str) -> Column:
-    """The level a text encodes to: itself, the pooled level, or itself when unseen."""
-    text = filled_category(fitted, name)
-    rare = fitted.rare(name)
-    if not rare:
-        return text
-    return F.when(text.isin(*rare), F.lit(INFREQUENT_LEVEL)).otherwise(text)
+def encode_categories(rows: DataFrame, key: str, levels: DataFrame, modes: dict[str, str]) -> DataFrame:
+    """``key``, ``feature``, ``level`` and ``slot`` for each categorical input of a row; NULL when unseen."""
+    cells = F.array(*[
+        F.struct(F.lit(n).alias("feature"), F.coalesce(F.col(n).cast("string"), F.lit(modes.get(n))).alias("value"))
+        for n in CATEGORICAL_FEATURES
+    ])
+    return rows.select(key, F.inline(cells)).join(levels, ["feature", "value"], "left").select(key, "feature", "level", "slot")
 
 
-def category_slot(fitted: FittedInputs, name: str) -> tuple[Column, Column]:
-    """(level, slot) of a text in the vocabulary; both NULL when unseen."""
-    vocab = fitted.vocabulary(name)
-    level = category_level(fitted, name)
-    slot = F.array_position(F.array(*[F.lit(v) for v in vocab]), level).cast("int") - 1 if vocab else F.lit(-1)
-    known = slot >= 0
-    return F.when(known, level), F.when(known, slot)
+def encode_vectors(rows: DataFrame, fitted: FittedInputs, levels: DataFrame) -> DataFrame:
+    """Add ``features``: the scaled numbers, then one block per categorical input with a 1 in its slot."""
+    sizes = {r["feature"]: r["size"] for r in levels.groupBy("feature").agg((F.max("slot") + 1).alias("size")).collect()}
+    blocks = [F.array(*[scaled_numeric(fitted, n) for n in NUMERIC_FEATURES])]
+    for name in CATEGORICAL_FEATURES:
+        slot, size = F.col(f"slot_{name}"), sizes.get(name, 0)
+        zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+        blocks.append(F.when(slot.isNull(), zeros(size)).otherwise(
+            F.concat(zeros(slot), F.array(F.lit(1.0)), zeros(size - 1 - slot))
+        ))
+    return with_slots(rows, levels, fitted.modes).select(*rows.columns, F.concat(*blocks).alias("features"))
 
 
 def _sql_literal(value) -> str:

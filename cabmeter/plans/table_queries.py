@@ -10,19 +10,19 @@ shared work folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.functions import trip_columns as tc
 from cabmeter.functions.trip_columns import duration_minutes, round_half_up
 from cabmeter.operators import (
+    calibration,
     cleaning,
     conditions,
     drift,
     evaluation,
     exported_model,
+    fleet,
     modeling,
     preprocessing,
     profiling,
@@ -271,7 +271,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = _fitted(spark, data_dir, numeric=False)
+    fitted = preprocessing.FittedInputs(modes=preprocessing.category_modes(model_inputs(spark, data_dir)))
     feats = scoring.request_features(_requests(spark, data_dir))
     return feats.select(
         "trip_number",
@@ -284,23 +284,19 @@ def bucket_rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = _fitted(spark, data_dir, numeric=False)
-    feats = scoring.request_features(_requests(spark, data_dir))
-    cells = []
-    for n in exported_model.CATEGORICAL_FEATURES:
-        level, slot = preprocessing.category_slot(fitted, n)
-        cells.append(F.struct(F.lit(n).alias("feature"), level.alias("level"), slot.alias("slot")))
-    return feats.select("trip_number", F.inline(F.array(*cells)))
+    train = model_inputs(spark, data_dir)
+    return preprocessing.encode_categories(
+        scoring.request_features(_requests(spark, data_dir)), "trip_number",
+        preprocessing.level_table(train), preprocessing.category_modes(train),
+    )
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = _fitted(spark, data_dir)
+    train = model_inputs(spark, data_dir)
+    fitted = preprocessing.fit_inputs(train, categorical=False)
+    fitted.modes = preprocessing.category_modes(train)
     feats = scoring.request_features(_requests(spark, data_dir))
-    for stage in modeling.preparation_stages(fitted):
-        if isinstance(stage, OneHotEncoder):
-            stage = stage.fit(feats)
-        feats = stage.transform(feats)
-    return feats.select("trip_number", vector_to_array(modeling.FEATURES).alias("features"))
+    return preprocessing.encode_vectors(feats, fitted, preprocessing.level_table(train)).select("trip_number", "features")
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,7 +308,8 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = modeling.fit_logistic_regression(model_inputs(spark, data_dir))
+    train = sinks.materialize(model_inputs(spark, data_dir), _work(spark, data_dir, "fit_logistic_regression") + "/rows")
+    model = modeling.fit_logistic_regression(train)
     rows = [*model.coefficients(), (exported_model.INTERCEPT, model.intercept)]
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
@@ -367,11 +364,11 @@ def score_requests_with_trained_model(spark: SparkSession, data_dir: str) -> Dat
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on all clean trips, save, reload and check that both score alike."""
     work = _work(spark, data_dir, "save_model")
-    model = modeling.fit_logistic_regression(model_inputs(spark, data_dir))
+    rows = sinks.materialize(model_inputs(spark, data_dir), f"{work}/rows")
+    model = modeling.fit_logistic_regression(rows)
     path = f"{work}/model"
     model.pipeline.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
-    rows = model_inputs(spark, data_dir)
     # Each row passes both models in turn, as trip ids may repeat.
     before = modeling.predict(model.pipeline, rows, rows.columns).withColumnRenamed("probability", "p0")
     after = modeling.predict(reloaded, before.drop("predicted_class"), ["p0"])
@@ -562,3 +559,49 @@ def enrich_trips_with_conditions(spark: SparkSession, data_dir: str) -> DataFram
     return sinks.materialize(
         conditions.add_conditions(_clean(spark, data_dir), *other), _work(spark, data_dir, "enriched-trips")
     )
+
+
+# Planning: calibrated risks, and where the vehicles are -----------------------
+
+
+def calibrated_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's score, and the long-trip rate that past trips with such a score had."""
+    return calibration.calibrate(
+        predict_class_and_probability(spark, data_dir), score_trips(spark, data_dir).select("trip_number", "long_trip_probability")
+    )
+
+
+def expected_long_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long trips to expect per pickup zone and planned hour."""
+    requests = _requests(spark, data_dir)
+    dtype = requests.schema["pu_location_id"].dataType
+    planned = requests.select(
+        "trip_number", tc.integer_text("pu_location_id", dtype).alias("PULocationID"),
+        scoring.parse_pickup_text("pickup_datetime").alias("pickup_at"),
+    )
+    return calibration.expected_long_trips(planned.join(calibrated_request_scores(spark, data_dir), "trip_number"))
+
+
+def vehicles_on_long_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and where long trips tie up vehicles."""
+    return fleet.vehicles_under_way(_clean(spark, data_dir).where("long_trip = 1"))
+
+
+def vehicle_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where vehicles pile up or run short."""
+    return fleet.vehicle_balance(_clean(spark, data_dir))
+
+
+# Other ways to test the model -------------------------------------------------
+
+
+def tree_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tree ensemble next to the regression and the baseline, on the test rows of all clean trips."""
+    work = _work(spark, data_dir, "tree_model_comparison")
+    result = training.train(spark, _raw(spark, data_dir), work, training.TrainingSettings(sample_size=0))
+    return training.compare_with_trees(result, work)
+
+
+def backtest_later_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's quality in every later month, trained on the months before."""
+    return training.backtest(load_clean_months(spark, data_dir), "2024-01", _work(spark, data_dir, "backtest"))

@@ -19,7 +19,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.operators import cleaning, evaluation, exported_model, modeling, profiling, sampling
+from cabmeter.operators import cleaning, evaluation, exported_model, modeling, preprocessing, profiling, sampling
 from cabmeter.sources import sinks
 
 MODEL_INPUT_COLUMNS = ("trip_id", *exported_model.MODEL_INPUTS, "long_trip")
@@ -64,18 +64,20 @@ def modelling_rows(
     return sinks.materialize(split, f"{work_dir}/modelling_rows"), survivors
 
 
+def _scores(scored: DataFrame, name: str) -> DataFrame:
+    return scored.select(
+        F.lit(name).alias("model"), F.col("long_trip").alias("y_true"), F.col("predicted_class").alias("y_pred"),
+        F.col("probability").alias("y_score"),
+    )
+
+
 def fit_and_evaluate(modelled: DataFrame, settings: TrainingSettings) -> tuple[modeling.TrainedModel, DataFrame]:
     """Fit both models on the train split and score the test split with each."""
     train = modelled.where(F.col("split") == "train")
     test = modelled.where(F.col("split") == "test")
     model = modeling.fit_logistic_regression(train, min_frequency=settings.min_frequency)
     keep = ["trip_id", "long_trip"]
-    lr = modeling.predict(model.pipeline, test, keep).select(
-        F.lit(modeling.MODEL_NAME).alias("model"),
-        F.col("long_trip").alias("y_true"),
-        F.col("predicted_class").alias("y_pred"),
-        F.col("probability").alias("y_score"),
-    )
+    lr = _scores(modeling.predict(model.pipeline, test, keep), modeling.MODEL_NAME)
     base = modeling.baseline_scores(train, test, keep).select(
         F.lit(modeling.BASELINE_NAME).alias("model"),
         F.col("long_trip").alias("y_true"),
@@ -232,6 +234,46 @@ def data_key(path: str) -> str:
     return hashlib.sha1(path.encode("utf-8")).hexdigest()[:12]
 
 
+def compare_with_trees(result: TrainingResult, work_dir: str) -> DataFrame:
+    """Metrics of a tree ensemble, fitted on the same training rows, next to both models of a run."""
+    part = lambda name: result.modelled.where(F.col("split") == name)
+    trees = modeling.fit_trees(part("train"), result.model.fitted, result.model.class_rows)
+    scored = _scores(modeling.predict(trees, part("test"), ["long_trip"]), modeling.TREE_NAME)
+    scored = sinks.materialize(scored, f"{work_dir}/tree_scores")
+    return result.comparison.unionByName(evaluation.model_comparison(scored, ["model"]))
+
+
+def backtest(
+    months: DataFrame, first: str, work_dir: str, min_frequency: int = preprocessing.MIN_FREQUENCY
+) -> DataFrame:
+    """Test the model on every month after ``first``, trained on all months before it.
+
+    ``months`` holds clean trips with their ``month``.  Fill values, scales and
+    categories come from the earlier months as well.  Metrics are NULL for a month
+    without earlier trips.
+    """
+    spark = months.sparkSession
+    rows = sinks.materialize(months.select("month", *MODEL_INPUT_COLUMNS), f"{work_dir}/model_rows")
+    counts = rows.groupBy("month").agg(F.count("*").alias("rows"), F.count_if(F.col("long_trip") == 1).alias("long"))
+    # The driver sees one row per calendar month.
+    report, scores, earlier = [], [], 0
+    for row in counts.orderBy("month").collect():
+        month = row["month"]
+        if month > first:
+            report.append((month, earlier, row["rows"], row["long"]))
+            if earlier:
+                model = modeling.fit_logistic_regression(rows.where(F.col("month") < month), min_frequency=min_frequency)
+                tested = modeling.predict(model.pipeline, rows.where(F.col("month") == month), ["month", "long_trip"])
+                scores.append(sinks.materialize(tested, f"{work_dir}/scores/{month}"))
+        earlier += row["rows"]
+    columns = "month string, train_rows bigint, test_rows bigint, test_long_trips bigint"
+    scored = spark.createDataFrame([], "month string, long_trip int, probability double, predicted_class int")
+    for part in scores:
+        scored = scored.unionByName(part)
+    metrics = evaluation.model_comparison(scored, ["month"], "long_trip", "predicted_class", "probability")
+    return spark.createDataFrame(report, columns).join(metrics, "month", "left")
+
+
 def load_or_train(
     spark: SparkSession,
     raw: DataFrame,

@@ -48,12 +48,36 @@ def test_rare_and_unseen_levels(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     fitted = preprocessing.fit_inputs(df)
     assert fitted.vocabulary("VendorID") == ["a", "infrequent"]
-    probe = spark.createDataFrame([(v,) for v in ("a", "b", "z")], "VendorID string")
-    level, slot = preprocessing.category_slot(fitted, "VendorID")
-    got = {r.VendorID: (r.level, r.slot) for r in probe.select("VendorID", level.alias("level"), slot.alias("slot")).collect()}
+    probe = spark.createDataFrame([(v, "1", "1", "1") for v in ("a", "b", "z")], ", ".join(f"{c} string" for c in CATEGORICAL_FEATURES))
+    levels = preprocessing.level_table(df)
+    got = preprocessing.encode_categories(probe.withColumn("key", F.col("VendorID")), "key", levels, fitted.modes)
+    got = {r.key: (r.level, r.slot) for r in got.where("feature = 'VendorID'").collect()}
     assert got == {"a": ("a", 0), "b": ("infrequent", 1), "z": (None, None)}
 
 
+@pytest.mark.parametrize("min_frequency", [1, 50])
+def test_more_than_100000_vendors(spark, min_frequency):
+    n = 100_500
+    train = spark.range(n).selectExpr(
+        "id trip_id", *[f"1.0D {c}" for c in NUMERIC_FEATURES], "cast(id as string) VendorID", "'1' RatecodeID",
+        "if(id = 5, null, '7') PULocationID", "cast(id % 2 as string) DOLocationID", "0 long_trip",
+    )
+    assert preprocessing.category_modes(train) == {"VendorID": "0", "RatecodeID": "1", "PULocationID": "7", "DOLocationID": "0"}
+    levels = preprocessing.level_table(train, min_frequency)
+    known = {r.value: (r.level, r.slot) for r in levels.where("feature = 'VendorID'").collect()}
+    order = sorted(known)
+    pooled = min_frequency > 1
+    assert known == {v: ("infrequent", 0) if pooled else (v, i) for i, v in enumerate(order)}
+    fitted = preprocessing.fit_inputs(train, min_frequency, categorical=False)
+    fitted.modes = preprocessing.category_modes(train)
+    some = train.where("trip_id in (5, 99999)").unionByName(train.limit(1).withColumn("trip_id", F.lit(-1)).withColumn("VendorID", F.lit("new")))
+    size = 1 if pooled else n
+    for row in preprocessing.encode_vectors(some, fitted, levels).select("trip_id", "features").collect():
+        block = row.features[6 : 6 + size]
+        assert len(row.features) == 6 + size + 1 + 1 + 2 and row.features[6 + size : 8 + size] == [1.0, 1.0]
+        assert sum(block) == (row.trip_id >= 0) and (row.trip_id < 0 or block[known[str(row.trip_id)][1]] == 1.0)
+
+
 def test_balanced_weights(spark):
     df = spark.createDataFrame([(0,), (0,), (0,), (1,)], "long_trip int")
     got = {r.long_trip: r.weight for r in modeling.balanced_class_weights(df).collect()}
