@@ -5,13 +5,10 @@ The terms table has one row per weight: the intercept, one per numeric input
 categorical input (with the fill level flagged and, on the pooled
 ``infrequent`` level, the list of rare categories it covers).
 
-Scoring turns the terms into one Spark expression: numeric contributions are
-arithmetic on literals and each categorical contribution is a lookup in a
-literal map.  The expression runs inside whole-stage code generation on
-every executor, with no join and no shuffle, so scoring scales with the
-number of rows to score.  The terms are read once on the driver after their
-count is checked; a model beyond ``MAX_TERMS`` terms is applied with joins on
-(input, level) instead, so no unbounded table is ever inlined or broadcast.
+Scoring adds the numeric contributions as arithmetic on constants, and looks the
+weight of each category up in a table of weights by a left join.  Spark sends
+small tables to every task and splits busy categories of larger joins, so a
+model may have any number of terms, in batch jobs as in streams.
 """
 
 from __future__ import annotations
@@ -22,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabmeter.functions.trip_columns import nan_to_null
+from cabmeter.session import ensure_checkpoint_dir
 
 NUMERIC_FEATURES = (
     "trip_distance", "passenger_count", "pickup_hour", "pickup_dayofweek", "is_weekend", "airport_trip",
@@ -31,35 +29,36 @@ MODEL_INPUTS = NUMERIC_FEATURES + CATEGORICAL_FEATURES
 INFREQUENT_LEVEL = "infrequent"
 INTERCEPT = "intercept"
 
-# Up to this many terms a model is inlined as literals into every task; a
-# larger one is applied with joins instead.
-MAX_TERMS = 200_000
-
 HIGHER_RISK = "Higher long-trip risk"
 LOWER_RISK = "Lower long-trip risk"
 
 
 @dataclass
-class LinearTerms:
-    """Driver-side copy of a linear model's terms."""
+class ExportedModel:
+    """A model that is ready to score: a few constants, and the weight of every category."""
 
     intercept: float = 0.0
+    #: Weight, centre, scale and fill value of each numeric input.
     numeric: dict[str, tuple[float, float, float, float | None]] = field(default_factory=dict)
-    levels: dict[str, dict[str, float]] = field(default_factory=dict)
-    members: dict[str, dict[str, float]] = field(default_factory=dict)
     fill_levels: dict[str, str] = field(default_factory=dict)
+    #: ``feature``, ``value`` and ``weight``, one row per category.
+    categories: DataFrame | None = None
+
 
+def read_model(terms: DataFrame) -> ExportedModel:
+    """Read a terms table once; unknown feature names are ignored.
 
-def load_terms(terms: DataFrame, max_terms: int = MAX_TERMS) -> LinearTerms:
-    """Read a terms table into a ``LinearTerms``; unknown feature names are ignored."""
-    known = terms.where(F.col("feature").isin(INTERCEPT, *MODEL_INPUTS))
-    rows = known.select(
+    A category has the weight of its own level, else that of the pooled level
+    that lists it.
+    """
+    ensure_checkpoint_dir(terms.sparkSession)
+    known = terms.where(F.col("feature").isin(INTERCEPT, *MODEL_INPUTS)).select(
         "feature", "level", "coefficient", "center", "scale", "fill_number", "is_fill", "members"
-    ).limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(f"model has more than {max_terms} terms; score it with score()")
-    out = LinearTerms()
-    for r in rows:
+    ).checkpoint()
+    out = ExportedModel()
+    categorical = F.col("feature").isin(*CATEGORICAL_FEATURES)
+    # The intercept, the numeric terms and one fill level an input.
+    for r in known.where(~categorical | F.col("is_fill")).drop("members").collect():
         coef = float(r["coefficient"])
         if r["feature"] == INTERCEPT:
             out.intercept += coef
@@ -69,123 +68,47 @@ def load_terms(terms: DataFrame, max_terms: int = MAX_TERMS) -> LinearTerms:
             fill = float(r["fill_number"]) if r["fill_number"] is not None else None
             out.numeric[r["feature"]] = (coef, center, scale, fill)
         elif r["level"] is not None:
-            out.levels.setdefault(r["feature"], {})[r["level"]] = coef
-            if r["is_fill"]:
-                out.fill_levels[r["feature"]] = r["level"]
-            if r["level"] == INFREQUENT_LEVEL and r["members"]:
-                for m in r["members"]:
-                    out.members.setdefault(r["feature"], {})[m] = coef
-    return out
-
-
-def _literal_map(entries: dict[str, float]) -> Column:
-    if not entries:
-        return F.create_map().cast("map<string,double>")
-    keys = sorted(entries)
-    return F.map_from_arrays(
-        F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(float(entries[k])) for k in keys])
+            out.fill_levels[r["feature"]] = r["level"]
+    weights = known.where(categorical & F.col("level").isNotNull())
+    own = weights.select("feature", F.col("level").alias("value"), F.col("coefficient").alias("own"))
+    pooled = weights.where(F.col("level") == INFREQUENT_LEVEL).select(
+        "feature", F.explode("members").alias("value"), F.col("coefficient").alias("pooled")
     )
+    out.categories = own.unionByName(pooled, allowMissingColumns=True).groupBy("feature", "value").agg(
+        F.coalesce(F.max("own"), F.max("pooled")).alias("weight")
+    ).checkpoint()
+    return out
 
 
-def margin(terms: LinearTerms) -> Column:
-    """Linear score z of a row that holds the ten model inputs.
+def score(features: DataFrame, model: ExportedModel, keep: list[str]) -> DataFrame:
+    """``keep`` columns and ``probability`` of each row that holds the ten model inputs.
 
-    A NULL (or NaN) numeric input takes its fill value and a scale of 0
-    counts as 1.  A NULL category takes the fill level; a category matches
-    its own level, else the pooled level that lists it, else adds nothing.
+    A NULL (or NaN) numeric input takes its fill value and a scale of 0 counts as
+    1.  A NULL category takes the fill level; an unknown one adds nothing.
     """
-    z = F.lit(float(terms.intercept))
+    z = F.lit(float(model.intercept))
     for name in NUMERIC_FEATURES:
-        if name not in terms.numeric:
+        if name not in model.numeric:
             continue
-        coef, center, scale, fill = terms.numeric[name]
+        coef, center, scale, fill = model.numeric[name]
         x = nan_to_null(F.col(name).cast("double"))
         if fill is not None:
             x = F.coalesce(x, F.lit(fill))
         s = scale if scale != 0 else 1.0
         z = z + F.coalesce(F.lit(coef) * (x - F.lit(center)) / F.lit(s), F.lit(0.0))
+    texts = [
+        F.coalesce(F.col(n).cast("string"), F.lit(model.fill_levels.get(n))).alias(f"_{n}") for n in CATEGORICAL_FEATURES
+    ]
+    rows = features.select(*keep, z.alias("_z"), *texts)
     for name in CATEGORICAL_FEATURES:
-        levels = terms.levels.get(name, {})
-        if not levels:
-            continue
-        text = F.col(name).cast("string")
-        if name in terms.fill_levels:
-            text = F.coalesce(text, F.lit(terms.fill_levels[name]))
-        own = F.try_element_at(_literal_map(levels), text)
-        pooled = F.try_element_at(_literal_map(terms.members.get(name, {})), text)
-        z = z + F.coalesce(own, pooled, F.lit(0.0))
-    return z
-
-
-def probability(z: Column) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-
-
-def predict(features: DataFrame, terms: LinearTerms, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus ``probability`` and ``predicted_class`` (1 when p > 0.5)."""
-    p = probability(margin(terms))
-    return features.select(*keep, p.alias("probability")).withColumn(
-        "predicted_class", (F.col("probability") > F.lit(0.5)).cast("int")
-    )
-
-
-def known_terms(terms: DataFrame) -> DataFrame:
-    return terms.where(F.col("feature").isin(INTERCEPT, *MODEL_INPUTS))
-
-
-def score(features: DataFrame, terms: DataFrame, keep: list[str], key: str, max_terms: int = MAX_TERMS) -> DataFrame:
-    """``keep`` columns and ``probability`` of each feature row under the exported terms.
-
-    A model of at most ``max_terms`` terms (counted first, on the small terms
-    table) is inlined as one expression.  A larger one is applied with joins:
-    each row's categorical texts are matched to the level and pooled-member
-    rows of the terms, summed per ``key`` and joined back, so no side of any
-    join is broadcast without Spark's own size check.  Rows sharing a ``key``
-    must be copies of each other.
-    """
-    if known_terms(terms).count() <= max_terms:
-        p = probability(margin(load_terms(terms, max_terms)))
-        return features.select(*keep, p.alias("probability"))
-    return _score_by_join(features, terms, keep, key)
-
-
-def _score_by_join(features: DataFrame, terms: DataFrame, keep: list[str], key: str) -> DataFrame:
-    known = known_terms(terms)
-    # Intercept, numeric terms and fill levels: at most a few rows per input.
-    small = known.where(
-        F.col("feature").isin(INTERCEPT, *NUMERIC_FEATURES)
-        | (F.col("is_fill") & F.col("feature").isin(*CATEGORICAL_FEATURES))
-    )
-    base_terms = load_terms(small, max_terms=len(MODEL_INPUTS) * 4 + 4)
-    fills = dict(base_terms.fill_levels)
-    base_terms.levels, base_terms.members, base_terms.fill_levels = {}, {}, {}
-    base = features.select(*keep, *([] if key in keep else [key]), margin(base_terms).alias("_z_base"))
-    cells = features.select(key, *CATEGORICAL_FEATURES).dropDuplicates([key]).select(
-        key,
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(n).alias("feature"),
-                        (F.coalesce(F.col(n).cast("string"), F.lit(fills[n])) if n in fills else F.col(n).cast("string")).alias("_v"),
-                    )
-                    for n in CATEGORICAL_FEATURES
-                ]
-            )
-        ),
-    )
-    levels = known.where(F.col("level").isNotNull() & F.col("feature").isin(*CATEGORICAL_FEATURES)).select(
-        "feature", F.col("level").alias("_v"), F.col("coefficient").alias("_own")
-    )
-    pooled = known.where(F.col("level") == INFREQUENT_LEVEL).select(
-        "feature", F.explode("members").alias("_v"), F.col("coefficient").alias("_pooled")
-    )
-    matched = cells.join(levels, ["feature", "_v"], "left").join(pooled, ["feature", "_v"], "left")
-    cat_z = matched.groupBy(key).agg(
-        F.sum(F.coalesce(F.col("_own"), F.col("_pooled"), F.lit(0.0))).alias("_z_cat")
-    )
-    z = F.col("_z_base") + F.coalesce(F.col("_z_cat"), F.lit(0.0))
-    return base.join(cat_z, key, "left").select(*keep, probability(z).alias("probability"))
+        weights = model.categories.where(F.col("feature") == name).select(
+            F.col("value").alias(f"_{name}"), F.col("weight").alias(f"_{name}_weight")
+        )
+        rows = rows.join(weights, f"_{name}", "left")
+    z = F.col("_z")
+    for name in CATEGORICAL_FEATURES:
+        z = z + F.coalesce(F.col(f"_{name}_weight"), F.lit(0.0))
+    return rows.select(*keep, (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("probability"))
 
 
 def term_names(terms: DataFrame) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.functions import trip_columns as tc
 from cabmeter.functions.timeparse import parse_pickup_text
-from cabmeter.operators.exported_model import LinearTerms, margin, probability, score
+from cabmeter.operators.exported_model import ExportedModel, score
 
 LONG_LABEL = "Long trip: 30 minutes or more"
 SHORT_LABEL = "Short trip: under 30 minutes"
@@ -76,22 +76,11 @@ def finish_scores(df: DataFrame, keep: list[str], probability_col: str = "probab
     return df.select(*keep, *score_columns(F.col(probability_col)))
 
 
-def score_requests(requests: DataFrame, terms: LinearTerms) -> DataFrame:
+def score_requests(requests: DataFrame, model: ExportedModel) -> DataFrame:
     """Request fields unchanged plus the score columns of an exported model."""
     carried = [F.col(c).alias(f"_request_{c}") for c in REQUEST_FIELDS]
     feats = requests.select(*carried, *feature_columns(requests))
-    p = probability(margin(terms))
-    return feats.select(
-        *[F.col(f"_request_{c}").alias(c) for c in REQUEST_FIELDS], *score_columns(p)
-    )
-
-
-def score_requests_with_terms(requests: DataFrame, terms: DataFrame) -> DataFrame:
-    """As ``score_requests``, reading the terms table once (inlined, or joined when very large)."""
-    carried = [F.col(c).alias(f"_request_{c}") for c in REQUEST_FIELDS]
-    feats = requests.select(*carried, *feature_columns(requests))
-    keep = [f"_request_{c}" for c in REQUEST_FIELDS]
-    scored = score(feats, terms, keep, "_request_trip_number")
+    scored = score(feats, model, [f"_request_{c}" for c in REQUEST_FIELDS])
     return scored.select(
         *[F.col(f"_request_{c}").alias(c) for c in REQUEST_FIELDS], *score_columns(F.col("probability"))
     )

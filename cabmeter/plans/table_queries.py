@@ -148,6 +148,10 @@ def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_model_terms(spark, tables.table_path(data_dir, "model_terms"))
 
 
+def _model(spark: SparkSession, data_dir: str) -> exported_model.ExportedModel:
+    return exported_model.read_model(_terms(spark, data_dir))
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_requests(spark, tables.table_path(data_dir, "trip_requests"))
 
@@ -161,7 +165,7 @@ def top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_class_and_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = exported_model.score(_clean(spark, data_dir), _terms(spark, data_dir), ["trip_id", "long_trip"], "trip_id")
+    scored = exported_model.score(_clean(spark, data_dir), _model(spark, data_dir), ["trip_id", "long_trip"])
     return scored.withColumn("predicted_class", (F.col("probability") > F.lit(0.5)).cast("int"))
 
 
@@ -181,7 +185,7 @@ def evaluate_exported_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def subgroup_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the exported model misses long trips or raises false alarms."""
     keep = ["PULocationID", "pickup_hour", "long_trip"]
-    scored = exported_model.score(_clean(spark, data_dir), _terms(spark, data_dir), keep, "trip_id")
+    scored = exported_model.score(_clean(spark, data_dir), _model(spark, data_dir), keep)
     flagged = scored.withColumn("predicted_class", (F.col("probability") > F.lit(0.5)).cast("int"))
     return evaluation.subgroup_error_rates(flagged, spark.read.parquet(tables.table_path(data_dir, "taxi_zones")))
 
@@ -201,7 +205,7 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = scoring.request_features(_requests(spark, data_dir))
-    scored = exported_model.score(feats, _terms(spark, data_dir), ["trip_number"], "trip_number")
+    scored = exported_model.score(feats, _model(spark, data_dir), ["trip_number"])
     return scoring.finish_scores(scored, ["trip_number"])
 
 
@@ -428,7 +432,7 @@ def rejected_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_trip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every request with the exported model, write and return the table."""
     path = _work(spark, data_dir, "score_trip_requests") + "/scored_requests"
-    scored = scoring.score_requests_with_terms(_requests(spark, data_dir), _terms(spark, data_dir))
+    scored = scoring.score_requests(_requests(spark, data_dir), _model(spark, data_dir))
     sinks.write_table(scored, path)
     return spark.read.parquet(path)
 
@@ -476,9 +480,8 @@ def stream_hourly_long_trip_rate(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     work = _work(spark, data_dir, "stream_score_requests")
-    terms = exported_model.load_terms(_terms(spark, data_dir))
     streams.stream_score_requests(
-        spark, _stream_source(data_dir, "trip_requests"), terms, f"{work}/scored_requests", f"{work}/checkpoint"
+        spark, _stream_source(data_dir, "trip_requests"), _model(spark, data_dir), f"{work}/scored_requests", f"{work}/checkpoint"
     ).awaitTermination()
     return spark.read.parquet(f"{work}/scored_requests")
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabmeter.operators import cleaning
-from cabmeter.operators.exported_model import LinearTerms
+from cabmeter.operators.exported_model import ExportedModel
 from cabmeter.operators.scoring import score_requests
 from cabmeter.sources.tables import RAW_TRIP_SCHEMA, REQUEST_SCHEMA
 
@@ -93,11 +93,11 @@ def stream_hourly_long_trip_rate(
 
 
 def stream_score_requests(
-    spark: SparkSession, source: str, terms: LinearTerms, output: str, checkpoint: str,
+    spark: SparkSession, source: str, model: ExportedModel, output: str, checkpoint: str,
     files_per_batch: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Append scored rows of arriving requests, scored with a fixed exported model."""
-    scored = score_requests(request_stream(spark, source, files_per_batch), terms)
+    scored = score_requests(request_stream(spark, source, files_per_batch), model)
     writer = scored.writeStream.format("parquet").option("checkpointLocation", checkpoint).option(
         "path", output
     ).outputMode("append")

@@ -1,5 +1,7 @@
 """Streaming restarts and the keyed merge, over copies of the small trip table."""
 
+import math
+
 from pyspark.sql import functions as F
 
 from cabmeter.operators import cleaning, exported_model, scoring
@@ -73,7 +75,7 @@ def test_streaming_scores_match_batch_scores_across_a_restart(spark, data_root,
     folder = f"{data_root}/odd"
     requests = spark.read.parquet(f"{folder}/trip_requests.parquet")
     terms_df = spark.read.parquet(f"{folder}/model_terms.parquet")
-    terms = exported_model.load_terms(terms_df)
+    terms = exported_model.read_model(terms_df)
     landing = f"{scratch}/requests"
     requests.where(F.col("trip_number") <= 1000).coalesce(1).write.parquet(landing)
     out, ck = f"{scratch}/scored", f"{scratch}/ck"
@@ -82,5 +84,34 @@ def test_streaming_scores_match_batch_scores_across_a_restart(spark, data_root,
     streams.stream_score_requests(spark, landing, terms, out, ck).awaitTermination()
     got = spark.read.parquet(out)
     assert got.count() == requests.count() == got.select("trip_number").distinct().count()
-    batch = scoring.score_requests_with_terms(requests, terms_df)
+    batch = scoring.score_requests(requests, terms)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in batch.collect()])
+
+
+def test_models_of_any_size_score_alike_in_batch_and_stream(spark, scratch):
+    levels = 200_500
+    terms = spark.range(levels).selectExpr(
+        "id term_id", "'VendorID' feature", "cast(id as string) level", "id / 100000 - 1 coefficient", "cast(null as double) center",
+        "cast(null as double) scale", "cast(null as double) fill_number", "id = 3 is_fill", "cast(null as array<string>) members",
+    ).unionByName(spark.createDataFrame(
+        [(-1, "intercept", None, 0.5, None, None, None, False, None), (-2, "trip_distance", None, 2.0, 1.0, 0.0, 3.0, False, None),
+         (-3, "VendorID", "infrequent", 0.25, None, None, None, False, ["7", "-5"])],
+        "term_id bigint, feature string, level string, coefficient double, center double, scale double, fill_number double, "
+        "is_fill boolean, members array<string>",
+    ))
+    # Half of all requests share one vendor.
+    requests = spark.range(5000).selectExpr(
+        "id trip_number", "'2024-01-15' pickup_datetime", "if(id % 7 = 0, null, 1.5D) trip_distance", "1 passenger_count",
+        "cast(case when id % 2 = 0 then 200499 when id = 1 then null when id = 3 then -5 when id = 5 then -9 else id end as int) vendor_id",
+        "1 ratecode_id", "1 pu_location_id", "1 do_location_id",
+    )
+    requests.write.parquet(f"{scratch}/landing")
+    model = exported_model.read_model(terms)
+    streams.stream_score_requests(spark, f"{scratch}/landing/*", model, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    scored = {r.trip_number: r.long_trip_probability for r in scoring.score_requests(requests, model).collect()}
+    assert scored == {r.trip_number: r.long_trip_probability for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert len(scored) == 5000
+    for i, got in scored.items():
+        vendor = {1: 3 / 100000 - 1, 3: 0.25, 5: 0.0}.get(i, (200499 if i % 2 == 0 else i) / 100000 - 1)
+        z = 0.5 + 2.0 * ((3.0 if i % 7 == 0 else 1.5) - 1.0) + vendor
+        assert abs(got - 1 / (1 + math.exp(-z))) <= 5.1e-5, i
