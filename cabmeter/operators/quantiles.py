@@ -1,23 +1,16 @@
-"""Exact medians without gathering every distinct value in one task.
+"""Exact medians by distributed selection.
 
-Spark's ``median`` keeps a map of every distinct value and merges all maps in
-one task, so its memory grows with the number of distinct values; trip
-durations with fractional seconds have distinct values in proportion to the
-rows.  Columns whose estimated distinct count is small keep using it; for the
-others the median is found by selection instead:
-
-1. one aggregate counts the values and brackets the middle ranks with a
-   quantile sketch (``percentile_approx``, rank error 1/accuracy);
-2. a second aggregate counts the values below the bracket and builds the
-   histogram of the values inside it - about 6/accuracy of the rows, whatever
-   their number - with map-side combining;
-3. the middle values are read from that small histogram.
+1. One aggregate counts the values of every column and brackets the middle
+   ranks with a quantile sketch (``percentile_approx``, rank error 1/accuracy).
+2. A second one counts the values below the bracket and builds the histogram of
+   the values inside it - about 6/accuracy of the rows, whatever their number -
+   with map-side combining.
+3. The middle values are read from that small histogram.
 
 The requested columns are checkpointed once (narrow, on shared storage), and
-every pass handles all of them at once.  If a bracket misses the
-middle ranks (possible only for tiny inputs), that column is retried with the
-full range; if a band holds more than ``MAX_BAND`` distinct values, it is
-narrowed again with a finer sketch of the band alone.
+every pass handles all of them at once.  If a bracket misses the middle ranks
+(possible only for tiny inputs), that column is retried with the full range; a
+band of very many distinct values is narrowed again with a sketch of the band.
 """
 
 from __future__ import annotations
@@ -29,12 +22,8 @@ from cabmeter.functions.trip_columns import nan_to_null
 from cabmeter.session import ensure_checkpoint_dir
 
 SKETCH_ACCURACY = 10_000
-# Up to about this many distinct values, one task can hold a value-count map.
-MAX_DISTINCT_IN_ONE_TASK = 1_000_000
 # Most distinct values of a band read back in one go.
 MAX_BAND = 2_000_000
-# Bracketing rounds before falling back to Spark's own exact median.
-MAX_ROUNDS = 6
 
 
 def _middle_ranks(n: int) -> tuple[int, int]:
@@ -49,24 +38,9 @@ def _interpolate(lower: float, upper: float) -> float:
 def exact_medians(df: DataFrame, columns: list[str], accuracy: int = SKETCH_ACCURACY) -> dict[str, float | None]:
     """Exact median (mean of the two middle values for an even count) of each column.
 
-    NULL and NaN are ignored; a column with no value gives None.  Columns with
-    few distinct values (estimated in one cheap pass) use Spark's ``median``,
-    whose memory is bounded by that count; the others use selection.
+    NULL and NaN are ignored; a column with no value gives None.
     """
     values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
-    estimate = values.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in columns]).collect()[0]
-    few = [c for c in columns if estimate[c] <= MAX_DISTINCT_IN_ONE_TASK]
-    many = [c for c in columns if c not in few]
-    out: dict[str, float | None] = {}
-    if few:
-        row = values.agg(*[F.median(c).alias(c) for c in few]).collect()[0]
-        out.update({c: None if row[c] is None else float(row[c]) for c in few})
-    if many:
-        out.update(_select_medians(values.select(*many), many, accuracy))
-    return out
-
-
-def _select_medians(values: DataFrame, columns: list[str], accuracy: int) -> dict[str, float | None]:
     # The later passes read these narrow columns from the shared checkpoint
     # folder instead of recomputing them from the source.
     ensure_checkpoint_dir(values.sparkSession)
@@ -81,16 +55,10 @@ def _select_medians(values: DataFrame, columns: list[str], accuracy: int) -> dic
     brackets = {c: (first[f"{c}__q"][0], first[f"{c}__q"][1]) for c in columns if counts[c] > 0}
     out: dict[str, float | None] = {c: None for c in columns if counts[c] == 0}
     pending = dict(brackets)
-    for _ in range(MAX_ROUNDS):
-        if not pending:
-            break
+    while pending:
         found = _select_in_bands(values, pending, counts, accuracy)
         pending = {c: r for c, r in found.items() if isinstance(r, tuple)}
         out.update({c: r for c, r in found.items() if not isinstance(r, tuple)})
-    if pending:
-        # Unreachable in practice; keep the answer exact regardless.
-        last = values.agg(*[F.median(c).alias(c) for c in pending]).collect()[0]
-        out.update({c: last[c] for c in pending})
     return out
 
 

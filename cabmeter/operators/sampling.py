@@ -1,11 +1,11 @@
 """Exact-size, repeatable sampling and stratified splitting.
 
-Every row gets a 64-bit hash of (seed, salt, key).  Within each group (the
-whole table, or one class) the rows with the lowest hashes are chosen until
-the group's quota is met.  The choice depends only on the seed and the key
-values, never on partitioning or file order, and every row has the same
-chance.  Rows that share a key are whole-row copies; they share a hash, so
-whichever copies fall at the cut, the chosen multiset is the same.
+Every row gets a 64-bit hash of (seed, salt, key, copy number).  Within each
+group (the whole table, or one class) the rows with the lowest hashes are chosen
+until the group's quota is met.  The choice depends only on the seed and the key
+values, never on partitioning or file order, and every row has the same chance.
+Rows that share a key are whole-row copies.  They are counted first and drawn
+one by one, each with a hash of its own.
 
 Finding the cut needs no global sort: the top 16 bits of the hash split each
 group into 65,536 buckets.  A histogram of rows per (group, bucket) - at most
@@ -28,15 +28,24 @@ DEFAULT_SAMPLE_SIZE = 120_000
 SCATTER_SIZE = 20_000
 TEST_SHARE = 0.2
 BUCKET_BITS = 16
+#: Copies of one row that are told apart at a time.
+COPY_STEP = 10_000
 
 
-def row_hash(seed: int, salt: str, key: str) -> Column:
-    return F.xxhash64(F.lit(int(seed)), F.lit(salt), F.col(key))
+def _draws(counted: DataFrame, key: str, seed: int, salt: str) -> DataFrame:
+    """One row per copy, with its own hash ``_h`` and hash bucket, from one row per key with ``_copies``."""
+    last = F.col("_copies") - 1
+    steps = F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(COPY_STEP).cast("long")))
+    each = counted.withColumn("_from", steps).withColumn(
+        "_copy", F.explode(F.sequence("_from", F.least(F.col("_from") + COPY_STEP - 1, last)))
+    )
+    h = F.xxhash64(F.lit(int(seed)), F.lit(salt), F.col(key), F.col("_copy"))
+    bucket = F.shiftrightunsigned(F.col("_h"), 64 - BUCKET_BITS)
+    return each.withColumn("_h", h).withColumn("_bucket", bucket).drop("_copies", "_from", "_copy")
 
 
-def _hashed(df: DataFrame, key: str, seed: int, salt: str) -> DataFrame:
-    h = row_hash(seed, salt, key)
-    return df.withColumn("_h", h).withColumn("_bucket", F.shiftrightunsigned(F.col("_h"), 64 - BUCKET_BITS))
+def _counted(df: DataFrame, columns: list[str]) -> DataFrame:
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def histogram(hashed: DataFrame, groups: list[str]) -> DataFrame:
@@ -88,18 +97,6 @@ def _plan_columns(plan: DataFrame, groups: list[str]) -> tuple[Column, Column]:
     return cut, need
 
 
-def choose_lowest(df: DataFrame, groups: list[str], quotas: DataFrame, key: str, seed: int, salt: str) -> DataFrame:
-    """All rows with ``chosen``: true on the ``quota`` lowest-hash rows of each group.
-
-    ``quotas`` has one row per group with a ``quota`` column; a group absent
-    from it gets quota 0.  Quotas are clamped to the group's size.  Rows
-    outside the cut bucket are decided by a comparison with no shuffle; only
-    the cut bucket's rows are ranked.
-    """
-    hashed = _hashed(df, key, seed, salt)
-    return _choose(hashed, groups, cut_plan(histogram(hashed, groups), groups, quotas), key)
-
-
 def _choose(hashed: DataFrame, groups: list[str], plan: DataFrame, key: str) -> DataFrame:
     cut, need = _plan_columns(plan, groups)
     bucket = F.col("_bucket")
@@ -114,21 +111,24 @@ def _choose(hashed: DataFrame, groups: list[str], plan: DataFrame, key: str) ->
     return outside.unionByName(inside).drop("_h", "_bucket")
 
 
-def lowest_rows(df: DataFrame, groups: list[str], quotas: DataFrame, key: str, seed: int, salt: str) -> DataFrame:
-    """Only the chosen rows of ``choose_lowest``, read in one filtered pass.
+def lowest_rows(df: DataFrame, quotas: DataFrame, key: str, seed: int, salt: str) -> DataFrame:
+    """The rows with the lowest hashes, as many as the one ``quota`` says.
 
-    Rows at or below the cut bucket are ranked within their own bucket, so the
-    shuffle carries about the chosen rows only and spreads evenly over buckets.
+    Only keys are counted and drawn.  The rows of the drawn keys are then read
+    once; of copies, one row is taken as often as it was drawn.
     """
-    hashed = _hashed(df, key, seed, salt)
-    cut, need = _plan_columns(cut_plan(histogram(hashed, groups), groups, quotas), groups)
-    rank = Window.partitionBy(*groups, "_bucket").orderBy("_h", key)
-    return (
-        hashed.where(F.col("_bucket") <= cut)
+    draws = _draws(_counted(df, [key]), key, seed, salt)
+    cut, need = _plan_columns(cut_plan(histogram(draws, []), [], quotas), [])
+    rank = Window.partitionBy("_bucket").orderBy("_h", key)
+    taken = (
+        draws.where(F.col("_bucket") <= cut)
         .withColumn("_rn", F.row_number().over(rank))
         .where((F.col("_bucket") < cut) | (F.col("_rn") <= need))
-        .drop("_h", "_bucket", "_rn")
+        .groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_taken"))
     )
+    found = df.select(F.struct("*").alias("_row")).join(taken, F.col(f"_row.{key}").eqNullSafe(F.col("_key")))
+    once = found.groupBy("_key").agg(F.any_value("_row").alias("_row"), F.any_value("_taken").alias("_copies"))
+    return _draws(once, "_key", seed, salt).select("_row.*")
 
 
 def exact_sample(
@@ -143,7 +143,7 @@ def exact_sample(
         return df
     spark = df.sparkSession
     quotas = spark.range(1).select(F.lit(int(n)).cast("long").alias("quota"))
-    return lowest_rows(df, [], quotas, key, seed, salt)
+    return lowest_rows(df, quotas, key, seed, salt)
 
 
 def scatter_sample(clean: DataFrame, n: int = SCATTER_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -199,14 +199,16 @@ def stratified_split(
     """All rows with a ``split`` column, ``train`` or ``test``, class ratio kept.
 
     The class counts behind the quotas come from the same hash histogram that
-    locates the cuts, so the plan needs one aggregate pass before the split.
+    locates the cuts.  Rows are gathered by key once, so that copies are counted
+    and split one by one.
     """
-    hashed = _hashed(df, key, seed, SPLIT_SALT)
-    hist = histogram(hashed, [label])
+    hist = histogram(_draws(_counted(df, [label, key]), key, seed, SPLIT_SALT), [label])
     counts = hist.agg(
         F.coalesce(F.sum(F.when(F.col(label) == 0, F.col("_rows"))), F.lit(0)).alias("c0"),
         F.coalesce(F.sum(F.when(F.col(label) == 1, F.col("_rows"))), F.lit(0)).alias("c1"),
     )
     quotas = quotas_from_counts(counts, label, test_share).select(label, "quota")
+    once = df.groupBy(key).agg(F.any_value(F.struct("*")).alias("_row"), F.count(F.lit(1)).alias("_copies"))
+    hashed = _draws(once, key, seed, SPLIT_SALT).select("_row.*", "_h", "_bucket")
     chosen = _choose(hashed, [label], cut_plan(hist, [label], quotas), key)
     return chosen.withColumn("split", F.when(F.col("chosen"), F.lit("test")).otherwise(F.lit("train"))).drop("chosen")

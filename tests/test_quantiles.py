@@ -8,15 +8,8 @@ import pytest
 from cabmeter.operators import quantiles
 
 
-@pytest.fixture(params=[True, False], ids=["selection", "value-map"])
-def route(request, monkeypatch):
-    if request.param:
-        monkeypatch.setattr(quantiles, "MAX_DISTINCT_IN_ONE_TASK", 0)
-    return request.param
-
-
 @pytest.mark.parametrize("n", [1, 2, 3, 4, 5, 10, 101, 5000])
-def test_matches_python_median(spark, n, route):
+def test_matches_python_median(spark, n):
     rnd = random.Random(n)
     xs = [round(rnd.gauss(10, 4), rnd.choice([0, 2, 6])) for _ in range(n)]
     ys = [rnd.choice([1.0, 2.0, 2.0, 3.0]) for _ in range(n)]
@@ -26,14 +19,13 @@ def test_matches_python_median(spark, n, route):
     assert got["y"] == pytest.approx(statistics.median(ys), abs=1e-12)
 
 
-def test_nulls_nans_and_empty(spark, route):
+def test_nulls_nans_and_empty(spark):
     df = spark.createDataFrame([(1.0, None), (None, None), (float("nan"), None), (4.0, None)], "x double, y double")
     assert quantiles.exact_medians(df, ["x", "y"]) == {"x": 2.5, "y": None}
 
 
 def test_narrowing_when_band_is_large(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "MAX_BAND", 5)
-    monkeypatch.setattr(quantiles, "MAX_DISTINCT_IN_ONE_TASK", 0)
     rnd = random.Random(3)
     xs = [rnd.random() for _ in range(3000)]
     df = spark.createDataFrame([(x,) for x in xs], "x double")

@@ -71,3 +71,17 @@ def test_every_row_has_the_same_chance(spark):
     # Binomial(40, 0.2): mean 8, sd ~2.5; a row far outside [0, 20] would mean a biased draw.
     assert max(hits.values()) <= 20 and sum(1 for v in hits.values() if v == 0) <= 3
     df.unpersist()
+
+
+def test_copies_are_drawn_one_by_one(spark):
+    # One row has 25,000 copies; a fifth of all rows should take about a fifth of them.
+    df = _rows(spark, 1000).unionByName(spark.range(25_000).selectExpr("7L trip_id", "0 long_trip")).unionByName(
+        spark.range(600).selectExpr("id % 300 trip_id", "cast(id % 300 % 9 = 0 as int) long_trip"))
+    sample = {r.trip_id: r.n for r in sampling.exact_sample(df, 5320).groupBy("trip_id").agg(F.count("*").alias("n")).collect()}
+    assert sum(sample.values()) == 5320 and 4700 < sample[7] < 5300
+    split = sampling.stratified_split(df)
+    assert split.count() == 26_600 and 4700 < split.where("split = 'test' and trip_id = 7").count() < 5300
+    # Rows with three copies each: if copies went together, none would be split.
+    parts = split.where("trip_id < 300 and trip_id <> 7").groupBy("trip_id").agg(F.count_if(F.col("split") == "test").alias("n"))
+    counts = [r.n for r in parts.collect()]
+    assert len(counts) == 299 and all(counts.count(n) > 0 for n in (0, 1, 2)) and 100 < sum(n in (1, 2) for n in counts) < 185
