@@ -330,9 +330,25 @@ def train_long_trip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     work = _work(spark, data_dir, "train_long_trip_model")
     raw = _raw(spark, data_dir)
     settings = training.TrainingSettings()
+    trained_on = lambda state: sinks.write_table(spark.createDataFrame([(state,)], "files string"), f"{work}/trained_on")
+    # The outputs count as those of the current files only once all of them are written.
+    state = sinks.file_state(spark, tables.table_path(data_dir, "taxi_trips"))
+    trained_on("")
     result = training.train(spark, raw, work, settings)
     training.write_outputs(spark, raw, result, settings, f"{work}/reports", f"{work}/model", data_dir)
-    return training.outcome_row(result)
+    outcome = sinks.materialize(training.outcome_row(result), f"{work}/outcome")
+    trained_on(state)
+    return outcome
+
+
+def _trained_reports(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the training job's reports; the job runs first if the trip files have changed since."""
+    work = _work(spark, data_dir, "train_long_trip_model")
+    state = sinks.file_state(spark, tables.table_path(data_dir, "taxi_trips"))
+    saved = sinks.path_exists(spark, f"{work}/trained_on/_SUCCESS") and spark.read.parquet(f"{work}/trained_on").first()
+    if not saved or saved["files"] != state:
+        train_long_trip_model(spark, data_dir)
+    return f"{work}/reports"
 
 
 def trained_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,27 +401,20 @@ def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train with the default sample, write the report tables and list them with their rows."""
-    work = _work(spark, data_dir, "write_report_tables")
-    raw = _raw(spark, data_dir)
-    settings = training.TrainingSettings()
-    result = training.train(spark, raw, work, settings)
-    paths = training.write_outputs(spark, raw, result, settings, f"{work}/reports", f"{work}/model", data_dir)
-    listed = []
+    """Publish the report tables of the training job and list them with their rows."""
+    reports, out, listed = _trained_reports(spark, data_dir), _work(spark, data_dir, "write_report_tables"), []
     for name in ("preprocessing_audit", "target_distribution", "model_metrics", "model_coefficients"):
-        n = spark.read.option("header", True).csv(paths[name]).count()
-        listed.append((name, paths[name], n))
+        table = spark.read.option("header", True).option("escape", '"').csv(f"{reports}/{name}")
+        sinks.write_report_csv(table, f"{out}/{name}")
+        listed.append((name, f"{out}/{name}", table.count()))
     return spark.createDataFrame(listed, "report string, path string, rows bigint")
 
 
 def write_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train with the default sample, write the run summary and read it back."""
-    work = _work(spark, data_dir, "write_run_summary")
-    raw = _raw(spark, data_dir)
-    settings = training.TrainingSettings()
-    result = training.train(spark, raw, work, settings)
-    paths = training.write_outputs(spark, raw, result, settings, f"{work}/reports", f"{work}/model", data_dir)
-    return spark.read.json(paths["metrics"])
+    """Publish the summary document of the training job and read it back."""
+    path = _work(spark, data_dir, "write_run_summary") + "/summary"
+    sinks.write_summary_json(spark.read.json(f"{_trained_reports(spark, data_dir)}/metrics"), path)
+    return spark.read.json(path)
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:

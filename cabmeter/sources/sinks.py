@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -50,3 +51,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return False
         raise
+
+
+def file_state(spark: SparkSession, path: str) -> str:
+    """A short text that changes whenever a file below ``path`` is added, changed or removed."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    # Only names, sizes and times are read.
+    state = files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("hash")).first()
+    return f"{state['n']}:{state['hash']}"

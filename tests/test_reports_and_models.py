@@ -99,3 +99,19 @@ def test_unfinished_merge_leaves_the_table(spark, scratch):
     assert sorted(map(tuple, merge.read_keyed_table(spark, f"{scratch}/t").collect())) == [(1, "a"), (2, "b")]
     merge.upsert(spark, f"{scratch}/t", rows.where("trip_id = 1").withColumn("v", F.lit("d")), "trip_id")
     assert sorted(map(tuple, merge.read_keyed_table(spark, f"{scratch}/t").collect())) == [(1, "d"), (2, "b")]
+
+
+def test_reports_reuse_the_last_training(spark, data_root, scratch, monkeypatch):
+    trips = spark.read.parquet(f"{data_root}/sf0.001/taxi_trips.parquet")
+    trips.write.parquet(f"{scratch}/taxi_trips.parquet")
+    runs, train = [], jobs.training.train
+    monkeypatch.setattr(jobs.training, "train", lambda *a: runs.append(1) or train(*a))
+    outcome = jobs.train_long_trip_model(spark, scratch).first()
+    reports = {r.report: r for r in jobs.write_report_tables(spark, scratch).collect()}
+    summary = jobs.write_run_summary(spark, scratch).first()
+    assert len(runs) == 1 and summary.train_test_split.train_rows == outcome.train_rows
+    assert reports["model_metrics"]["rows"] == 2 and reports["preprocessing_audit"]["rows"] == 12
+    # New records make the saved outputs out of date.
+    trips.limit(5).write.mode("append").parquet(f"{scratch}/taxi_trips.parquet")
+    again = jobs.write_run_summary(spark, scratch).first()
+    assert len(runs) == 2 and again.dataset.raw_rows == outcome.raw_rows + 5
