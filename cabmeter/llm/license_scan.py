@@ -77,7 +77,7 @@ def scan_licenses(
     same pair.  A match votes for the diagonal ``text position - template
     position``.  A phrase stands where all its pairs vote for one diagonal.  For a
     notice, neighbouring diagonals are merged, and the span is accepted if enough
-    of the template is covered within about its length.  Single pairs count only
+    different places of the template are covered within about its length.  Single pairs count only
     beside others.
 
     Returns one row per occurrence: ``doc_id``, ``label``, ``exact`` (a phrase),
@@ -90,7 +90,7 @@ def scan_licenses(
     votes = (
         pairs.join(table, "pair")
         .groupBy("doc_id", "template", "label", "exact", "pairs", (F.col("pos") - F.col("at")).alias("diagonal"))
-        .agg(F.count_distinct("pos").alias("votes"),
+        .agg(F.count_distinct("pos").alias("votes"), F.collect_set("at").alias("covered"),
              F.min("pos").alias("first"), F.max("pos").alias("last"))
         .where("not exact or votes = pairs")
     )
@@ -102,12 +102,13 @@ def scan_licenses(
     along = Window.partitionBy("doc_id", "template").orderBy("diagonal", "first")
     fresh = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > DIAGONAL_GAP, F.lit(True)).cast("int")
     joined = lambda keep: F.struct(
-        F.sum(F.when(keep, F.col("votes"))).alias("votes"), F.min(F.when(keep, F.col("first"))).alias("first"),
+        F.size(F.collect_set(F.when(keep, F.col("at")))).alias("votes"), F.min(F.when(keep, F.col("first"))).alias("first"),
         F.max(F.when(keep, F.col("last"))).alias("last"),
     )
     spans = (
         votes.where("not exact").withColumn("fresh", fresh).withColumn("span", F.sum("fresh").over(along))
-        .groupBy("doc_id", "template", "label", "exact", "pairs", "span")
+        # A pair of the template counts once, however often the text repeats it.
+        .withColumn("at", F.explode("covered")).groupBy("doc_id", "template", "label", "exact", "pairs", "span")
         .agg(joined(F.lit(True)).alias("all"), joined(F.col("votes") > 1).alias("strong"))
         # Stray pairs beside a notice must not make it too long.
         .withColumn("best", F.when(F.expr("all.last - all.first < pairs * 1.5"), F.col("all")).otherwise(F.col("strong")))

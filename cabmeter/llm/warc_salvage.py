@@ -113,14 +113,14 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_R
 
 def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
     """The record at ``at`` and where it ends; its lengths and digests must be right."""
-    end = data.find(b"\r\n\r\n", at, at + HEADER_BYTES)
+    end = data.find(b"\r\n\r\n", at)
     if not data.startswith(b"WARC/1.", at) or end < 0:
         raise Damaged("no record header")
     fields = dict(
         (k.strip().lower(), v.strip())
         for k, _, v in (line.partition(":") for line in data[at:end].decode("utf-8", "replace").split("\r\n")[1:])
     )
-    if not fields.get("content-length", "").isdecimal():
+    if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
         raise Damaged("no content length")
     start, stop = end + 4, end + 4 + int(fields["content-length"])
     if data[stop : stop + 4] != b"\r\n\r\n":
@@ -142,29 +142,56 @@ def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
     }, stop + 4
 
 
+def records_within(data: bytes) -> list[dict]:
+    """All records of an unpacked member; stretches that fail a check have a ``problem`` only."""
+    found, place = [], 0
+    while 0 <= place < len(data):
+        try:
+            record, place = parse_record(data, place)
+            found.append(record)
+        except Damaged as e:
+            found.append({"problem": str(e)})
+            place = data.find(b"WARC/1.", place + 1)
+    return found
+
+
 def records_at(source, at: int) -> tuple[list[dict], int]:
     """The records that start at a byte of an archive, and the byte behind them."""
     head = source.read_at(HEADER_BYTES, at)
     if head.startswith(b"\x1f\x8b\x08"):
-        unpack, parts, pos = zlib.decompressobj(31), [], at
-        while not unpack.eof:
+        unpack, parts, pos, problem = zlib.decompressobj(31), [], at, None
+        while not unpack.eof and not problem:
             chunk = source.read_at(CHUNK, pos)
-            if not chunk:
-                raise Damaged("cut short")
             try:
                 parts.append(unpack.decompress(chunk))
-            except zlib.error as e:
-                raise Damaged("broken compression") from e
+                problem = None if chunk else "cut short"
+            except zlib.error:
+                problem = "broken compression"
             pos += len(chunk)
-        data, found, place = b"".join(parts), [], 0
-        while place < len(data):
-            record, place = parse_record(data, place)
-            found.append(record)
+        found = records_within(b"".join(parts))
+        if problem:
+            # The last record touches the damage, and no checksum of the member vouches for it.
+            found = found[:-1]
+        if all("problem" in record for record in found):
+            raise Damaged(problem or (found[0]["problem"] if found else "no record header"))
+        if problem:
+            # The search goes on behind the start of this member.
+            return [*found, {"problem": problem}], next_start(source, at + 1, source.size())
         return found, pos - len(unpack.unused_data)
-    end = head.find(b"\r\n\r\n")
-    size = re.search(rb"(?im)^content-length:\s*(\d+)\s*$", head[: max(end, 0)])
-    if not head.startswith(b"WARC/1.") or not size:
+    if not head.startswith(b"WARC/1."):
         raise Damaged("no record header")
+    while (end := head.find(b"\r\n\r\n")) < 0:
+        more = source.read_at(len(head), at + len(head))
+        if not more:
+            raise Damaged("no record header")
+        head += more
+    size = re.search(rb"(?im)^content-length:\s*(\d+)\s*$", head[:end])
+    if not size:
+        raise Damaged("no content length")
+    # Longer numbers than the archive's own size has cannot be right, and need not be read.
+    left = source.size() - at
+    if len(size[1]) > 18 or int(size[1]) > left:
+        raise Damaged("wrong length")
     record, stop = parse_record(source.read_at(end + 8 + int(size[1]), at))
     return [record], at + stop
 

@@ -25,7 +25,7 @@ def read(data):
 def test_pages_survive_a_round_trip(spark, scratch):
     same, small = "<html>é" + "y" * 1500, "z" * 500
     rows = [(1, "http://a/ b\r\nX: 1", same), (2, None, same), (3, "u", small), (4, "u", small), (5, "u", None), (6, "u", "")]
-    rows += [(7, "u", "WARC/1.1\r\n\r\n" * 3), (8, "u", "w" * 3_000_000)]
+    rows += [(7, "u", "WARC/1.1\r\n\r\n" * 3), (8, "u", "w" * 3_000_000), (9, "http://a.example/" + "q" * 70_000, "long")]
     found = {r.page_id: r for r in warc.archived_pages(
         spark.createDataFrame(rows, "page_id bigint, url string, html string"), f"{scratch}/warc").collect()}
     assert len(found) == len(rows)
@@ -65,6 +65,27 @@ def test_one_member_with_many_records():
     assert len(read(out.getvalue())) == 3
 
 
+@pytest.mark.parametrize("length", [b"9" * 30, b"99999999999999999", b"5000", b"-1", b""])
+@pytest.mark.parametrize("packed", [True, False])
+def test_absurd_lengths_are_damage(length, packed):
+    members = [gzip.decompress(warc.record_bytes(page(i), "2024-01-01T00:00:00Z")) for i in range(3)]
+    # A wrong length, made up for the test.
+    start = members[1].index(b"Content-Length: ") + 16
+    members[1] = members[1][:start] + length + members[1][members[1].index(b"\r\n", start) :]
+    found = read(b"".join(map(gzip.compress, members)) if packed else b"".join(members))
+    assert [r["record_id"] for r in found if "record_id" in r] == ["<urn:page:0>", "<urn:page:2>"]
+    assert sum("problem" in r for r in found) == 1
+
+
+def test_one_bad_record_in_a_member_of_many():
+    members = [gzip.decompress(warc.record_bytes(page(i), "2024-01-01T00:00:00Z")) for i in range(4)]
+    members[1] = members[1].replace(b"<p>x</p>", b"<p>y</p>")  # no longer fits its digest
+    packed = gzip.compress(b"".join(members))
+    found = read(packed + gzip.compress(members[0]))
+    assert [r.get("record_id", r.get("problem")) for r in found] == [
+        "<urn:page:0>", "wrong digest", "<urn:page:2>", "<urn:page:3>", "<urn:page:0>"]
+
+
 def test_targets_are_capped_and_reshared(spark):
     rows = [("a", 10, 5.0), ("b", 100, 2.0), ("c", 1000, 1.0), (None, 0, 5.0)]
     found = {r.source: r.target for r in source_mixing.capped_targets(

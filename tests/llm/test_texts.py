@@ -123,6 +123,12 @@ def test_notice_with_one_added_word_is_recognised(spark):
     assert found[2].score == 0
 
 
+def test_repeated_numbers_are_no_licence(spark):
+    docs = table(spark, ["rated 4.0 4.0 4.0 4.0 4.0 by users", "2.0 " * 6, "version 2 " * 9, "4.0 " * 5000])
+    for row in license_scan.license_summary(docs).collect():
+        assert row.labels == "" and row.score < 0.6
+
+
 def luhn(digits):
     total = sum(d if i % 2 == 0 else (2 * d - 9 if d > 4 else 2 * d) for i, d in enumerate(map(int, reversed(digits))))
     return total % 10 == 0
