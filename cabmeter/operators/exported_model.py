@@ -80,35 +80,63 @@ def read_model(terms: DataFrame) -> ExportedModel:
     return out
 
 
-def score(features: DataFrame, model: ExportedModel, keep: list[str]) -> DataFrame:
-    """``keep`` columns and ``probability`` of each row that holds the ten model inputs.
+def _with_effects(features: DataFrame, model: ExportedModel, keep: list[str]) -> DataFrame:
+    """``keep`` columns and, as ``_<input>``, what every model input adds to the score's log-odds.
 
     A NULL (or NaN) numeric input takes its fill value and a scale of 0 counts as
     1.  A NULL category takes the fill level; an unknown one adds nothing.
     """
-    z = F.lit(float(model.intercept))
+    effects = []
     for name in NUMERIC_FEATURES:
-        if name not in model.numeric:
-            continue
-        coef, center, scale, fill = model.numeric[name]
+        coef, center, scale, fill = model.numeric.get(name, (0.0, 0.0, 1.0, None))
         x = nan_to_null(F.col(name).cast("double"))
         if fill is not None:
             x = F.coalesce(x, F.lit(fill))
         s = scale if scale != 0 else 1.0
-        z = z + F.coalesce(F.lit(coef) * (x - F.lit(center)) / F.lit(s), F.lit(0.0))
+        effects.append(F.coalesce(F.lit(coef) * (x - F.lit(center)) / F.lit(s), F.lit(0.0)).alias(f"_{name}"))
     texts = [
-        F.coalesce(F.col(n).cast("string"), F.lit(model.fill_levels.get(n))).alias(f"_{n}") for n in CATEGORICAL_FEATURES
+        F.coalesce(F.col(n).cast("string"), F.lit(model.fill_levels.get(n))).alias(f"_{n}_text") for n in CATEGORICAL_FEATURES
     ]
-    rows = features.select(*keep, z.alias("_z"), *texts)
+    rows = features.select(*keep, *effects, *texts)
     for name in CATEGORICAL_FEATURES:
         weights = model.categories.where(F.col("feature") == name).select(
-            F.col("value").alias(f"_{name}"), F.col("weight").alias(f"_{name}_weight")
+            F.col("value").alias(f"_{name}_text"), F.col("weight").alias(f"_{name}")
         )
-        rows = rows.join(weights, f"_{name}", "left")
-    z = F.col("_z")
-    for name in CATEGORICAL_FEATURES:
-        z = z + F.coalesce(F.col(f"_{name}_weight"), F.lit(0.0))
-    return rows.select(*keep, (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("probability"))
+        rows = rows.join(weights, f"_{name}_text", "left")
+    looked_up = [F.coalesce(f"_{n}", F.lit(0.0)).alias(f"_{n}") for n in CATEGORICAL_FEATURES]
+    return rows.select(*keep, *[f"_{n}" for n in NUMERIC_FEATURES], *looked_up)
+
+
+def score(features: DataFrame, model: ExportedModel, keep: list[str]) -> DataFrame:
+    """``keep`` columns and ``probability`` of each row that holds the ten model inputs."""
+    z = F.lit(float(model.intercept))
+    for name in MODEL_INPUTS:
+        z = z + F.col(f"_{name}")
+    return _with_effects(features, model, keep).select(*keep, (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("probability"))
+
+
+def explain(features: DataFrame, model: ExportedModel, key: str) -> DataFrame:
+    """How much each model input raises or lowers the score of each row, largest effect first.
+
+    One row per ``key`` and input.  The contributions of a row and the intercept
+    add up to its log-odds.  ``filled`` marks inputs without a value of their own.
+    Inputs are put in order within their row, so nothing is shuffled for it.
+    """
+    missing = lambda n: nan_to_null(F.col(n).cast("double")).isNull() if n in NUMERIC_FEATURES else F.col(n).isNull()
+    marked = features.select("*", F.array(*[missing(n) for n in MODEL_INPUTS]).alias("_missing"))
+    effect = lambda i, n: F.struct(
+        (-F.abs(f"_{n}")).alias("order"), F.lit(n).alias("feature"), F.col(f"_{n}").alias("contribution"),
+        F.col("_missing")[i].alias("filled"),
+    )
+    effects = F.sort_array(F.array(*[effect(i, n) for i, n in enumerate(MODEL_INPUTS)]))
+    return _with_effects(marked, model, [key, "_missing"]).select(key, F.posexplode(effects).alias("place", "e")).select(
+        key, (F.col("place") + 1).alias("rank"), "e.feature", "e.contribution", _direction("e.contribution").alias("direction"),
+        "e.filled",
+    )
+
+
+def _direction(effect: str) -> Column:
+    return F.when(F.col(effect) >= 0, F.lit(HIGHER_RISK)).otherwise(F.lit(LOWER_RISK))
 
 
 def term_names(terms: DataFrame) -> Column:
@@ -136,10 +164,7 @@ def _effects(terms: DataFrame) -> DataFrame:
         term_names(terms).alias("feature"),
         F.col("coefficient").cast("double").alias("coefficient"),
     )
-    return rows.withColumn("absolute_coefficient", F.abs("coefficient")).withColumn(
-        "direction",
-        F.when(F.col("coefficient") >= 0, F.lit(HIGHER_RISK)).otherwise(F.lit(LOWER_RISK)),
-    )
+    return rows.withColumn("absolute_coefficient", F.abs("coefficient")).withColumn("direction", _direction("coefficient"))
 
 
 def top_coefficients(terms: DataFrame, k: int = 15) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Where the vehicles are: trips under way, and the balance of every zone."""
+"""Where the vehicles are and how fast they move: trips under way, zone balances and congestion."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from cabmeter.functions.trip_columns import ntz_literal
 
 HOUR_MICROS = 3_600_000_000
 EPOCH = "1970-01-01 00:00:00"
+#: Weeks before an hour that tell what is usual then.
+USUAL_WEEKS = 4
 
 
 def _micros(ts: str) -> Column:
@@ -79,3 +81,31 @@ def vehicle_balance(trips: DataFrame) -> DataFrame:
         "zone_id", _hour_start("hour"), "vehicles_out", "vehicles_in",
         F.sum(F.col("vehicles_in") - F.col("vehicles_out")).over(so_far).alias("balance"),
     )
+
+
+def congestion(trips: DataFrame, zones: DataFrame, weeks: int = USUAL_WEEKS) -> DataFrame:
+    """Minutes a mile takes per pickup borough and clock hour, against the same hour of the weeks before.
+
+    Trips are summed per hour first.  Each hour then hands its sums on to the same
+    weekday and hour of the next ``weeks`` weeks, so that no hour looks for others.
+    Trips without a known borough form a group of their own.
+    """
+    boroughs = zones.select(F.col("zone_id").cast("string").alias("PULocationID"), "borough")
+    hourly = trips.withColumn("hour", _hour(_micros("tpep_pickup_datetime"))).join(boroughs, "PULocationID", "left").groupBy(
+        "borough", "hour"
+    ).agg(F.count("*").alias("trips"), F.sum("trip_duration_min").alias("minutes"), F.sum("trip_distance").alias("miles"))
+    later = F.explode(F.sequence(F.lit(0), F.lit(weeks))).alias("week")
+    own = lambda c: F.sum(F.when(F.col("week") == 0, F.col(c)))
+    past = lambda c: F.sum(F.when(F.col("week") > 0, F.col(c)))
+    return (
+        hourly.select("*", later).withColumn("hour", F.col("hour") + F.col("week") * 7 * 24).groupBy("borough", "hour")
+        .agg(
+            own("trips").alias("trips"), (own("minutes") / own("miles")).alias("minutes_per_mile"),
+            F.try_divide(past("minutes"), past("miles")).alias("usual_minutes_per_mile"),
+        )
+        .where("trips is not null")
+        .select(
+            "borough", _hour_start("hour"), "trips", "minutes_per_mile", "usual_minutes_per_mile",
+            (F.col("minutes_per_mile") / F.col("usual_minutes_per_mile")).alias("slowdown"),
+        )
+    )

@@ -20,6 +20,7 @@ from cabmeter.operators import (
     cleaning,
     conditions,
     drift,
+    durations,
     evaluation,
     exported_model,
     fleet,
@@ -209,6 +210,11 @@ def score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.finish_scores(scored, ["trip_number"])
 
 
+def explain_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each model input raises or lowers the risk of every request."""
+    return exported_model.explain(request_features(spark, data_dir), _model(spark, data_dir), "trip_number")
+
+
 # Sampling and splitting ------------------------------------------------------
 
 
@@ -599,6 +605,17 @@ def vehicles_on_long_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.vehicles_under_way(_clean(spark, data_dir).where("long_trip = 1"))
 
 
+def monitor_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes a mile takes per borough and hour of all months, against what is usual then."""
+    zones = spark.read.parquet(tables.table_path(data_dir, "taxi_zones"))
+    return fleet.congestion(load_clean_months(spark, data_dir), zones)
+
+
+def estimate_request_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical and the slow duration of past trips like each request."""
+    return durations.expected_durations(request_features(spark, data_dir), _clean(spark, data_dir))
+
+
 def vehicle_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where vehicles pile up or run short."""
     return fleet.vehicle_balance(_clean(spark, data_dir))
