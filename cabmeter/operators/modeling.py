@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.operators import newton, preprocessing
-from cabmeter.operators.exported_model import CATEGORICAL_FEATURES, INFREQUENT_LEVEL, NUMERIC_FEATURES
+from cabmeter.operators.exported_model import INFREQUENT_LEVEL
 from cabmeter.session import ensure_checkpoint_dir
 
 LABEL = "long_trip"
@@ -40,6 +40,7 @@ FEATURES = "features"
 MODEL_NAME = "Balanced logistic regression"
 BASELINE_NAME = "Most frequent baseline"
 TREE_NAME = "Tree-based model"
+CONDITIONS_NAME = "With weather and events"
 TREES = 20
 TREE_DEPTH = 8
 
@@ -96,25 +97,26 @@ def _indexing_stages(fitted: preprocessing.FittedInputs) -> list:
         StringIndexerModel.from_labels(
             fitted.vocabulary(n), inputCol=f"{n}__level", outputCol=f"{n}__index", handleInvalid="keep"
         )
-        for n in CATEGORICAL_FEATURES
+        for n in fitted.categorical_inputs
     ]
     return [prep, *indexers]
 
 
-def _assembler(categories: str) -> VectorAssembler:
+def _assembler(fitted: preprocessing.FittedInputs, categories: str) -> VectorAssembler:
     return VectorAssembler(
-        inputCols=[f"{n}__scaled" for n in NUMERIC_FEATURES] + [f"{n}__{categories}" for n in CATEGORICAL_FEATURES],
+        inputCols=[f"{n}__scaled" for n in fitted.numeric_inputs]
+        + [f"{n}__{categories}" for n in fitted.categorical_inputs],
         outputCol=FEATURES,
     )
 
 
 def preparation_stages(fitted: preprocessing.FittedInputs) -> list:
     encoder = OneHotEncoder(
-        inputCols=[f"{n}__index" for n in CATEGORICAL_FEATURES],
-        outputCols=[f"{n}__onehot" for n in CATEGORICAL_FEATURES],
+        inputCols=[f"{n}__index" for n in fitted.categorical_inputs],
+        outputCols=[f"{n}__onehot" for n in fitted.categorical_inputs],
         dropLast=True,
     )
-    return [*_indexing_stages(fitted), encoder, _assembler("onehot")]
+    return [*_indexing_stages(fitted), encoder, _assembler(fitted, "onehot")]
 
 
 def encoded_rows(
@@ -122,12 +124,12 @@ def encoded_rows(
 ) -> DataFrame:
     """Label, weight, scaled numbers and category slots of each row, as ``newton`` reads them."""
     columns = [F.col(LABEL).alias("label"), weight_column(rows).alias("weight")]
-    columns += [preprocessing.scaled_numeric(fitted, n).alias(f"x{i}") for i, n in enumerate(NUMERIC_FEATURES)]
-    first = len(NUMERIC_FEATURES)
-    for name in CATEGORICAL_FEATURES:
+    columns += [preprocessing.scaled_numeric(fitted, n).alias(f"x{i}") for i, n in enumerate(fitted.numeric_inputs)]
+    first = len(fitted.numeric_inputs)
+    for name in fitted.categorical_inputs:
         columns.append(F.coalesce(F.col(f"slot_{name}") + first, F.lit(-1)).alias(f"slot_{name}"))
         first += len(fitted.vocabulary(name))
-    return preprocessing.with_slots(train, levels, fitted.modes).select(*columns)
+    return preprocessing.with_slots(train, levels, fitted.modes, fitted.categorical_inputs).select(*columns)
 
 
 def logistic_model(train: DataFrame, weights: list[float], intercept: float) -> LogisticRegressionModel:
@@ -154,12 +156,12 @@ def fit_logistic_regression(
     if not rows:
         raise ValueError("no training rows")
     ensure_checkpoint_dir(train.sparkSession)
-    levels = preprocessing.level_table(train, fitted.min_frequency)
+    levels = preprocessing.level_table(train, fitted.min_frequency, fitted.categorical_inputs)
     # The rows are read once a step, so they are spread over all cores and stored.
     spark = train.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     encoded = encoded_rows(train, fitted, levels, rows).repartition(tasks).checkpoint()
-    numbers = len(NUMERIC_FEATURES)
+    numbers = len(fitted.numeric_inputs)
     weights, intercept = newton.minimise(encoded, numbers, len(preprocessing.feature_names(fitted)) - numbers)
     prepared = Pipeline(stages=preparation_stages(fitted)).fit(train)
     return TrainedModel(PipelineModel([*prepared.stages, logistic_model(train, weights, intercept)]), fitted, rows)
@@ -172,12 +174,12 @@ def fit_trees(
 
     Missing values are filled, and a category that training did not see is one of its own.
     """
-    most = max(len(fitted.vocabulary(n)) for n in CATEGORICAL_FEATURES)
+    most = max(len(fitted.vocabulary(n)) for n in fitted.categorical_inputs)
     forest = RandomForestClassifier(
         featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT, numTrees=TREES, maxDepth=TREE_DEPTH, seed=seed,
         maxBins=max(32, most + 1),
     )
-    stages = [*_indexing_stages(fitted), _assembler("index"), forest]
+    stages = [*_indexing_stages(fitted), _assembler(fitted, "index"), forest]
     return Pipeline(stages=stages).fit(train.withColumn(WEIGHT, weight_column(rows)))
 
 
@@ -211,12 +213,12 @@ def export_terms(model: TrainedModel) -> list[tuple]:
     coefs = dict(model.coefficients())
     out = [(1, "intercept", None, model.intercept, None, None, None, False, None)]
     tid = 1
-    for name in NUMERIC_FEATURES:
+    for name in fitted.numeric_inputs:
         tid += 1
         out.append(
             (tid, name, None, coefs[name], fitted.centers[name], fitted.scales[name], fitted.medians.get(name), False, None)
         )
-    for name in CATEGORICAL_FEATURES:
+    for name in fitted.categorical_inputs:
         mode = fitted.modes.get(name)
         rare = fitted.rare(name)
         fill_level = INFREQUENT_LEVEL if mode in rare else mode

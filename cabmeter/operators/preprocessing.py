@@ -43,6 +43,8 @@ class FittedInputs:
     counts: dict[str, dict[str, int]] = field(default_factory=dict)
     min_frequency: int = MIN_FREQUENCY
     train_rows: int = 0
+    numeric_inputs: tuple[str, ...] = NUMERIC_FEATURES
+    categorical_inputs: tuple[str, ...] = CATEGORICAL_FEATURES
 
     def frequent(self, name: str) -> list[str]:
         return sorted(v for v, n in self.counts.get(name, {}).items() if n >= self.min_frequency)
@@ -55,14 +57,16 @@ class FittedInputs:
         return self.frequent(name) + ([INFREQUENT_LEVEL] if self.rare(name) else [])
 
 
-def numeric_statistics(train: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
+def numeric_statistics(
+    train: DataFrame, exact: bool = True, accuracy: int = 10000, inputs: tuple[str, ...] = NUMERIC_FEATURES
+) -> DataFrame:
     """One row with mean, deviation, counts and median of each numeric input.
 
     Exact medians come from distributed selection (``quantiles``) and are
     added as literals; approximate ones from a sketch in the same pass.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for name in NUMERIC_FEATURES:
+    for name in inputs:
         x = nan_to_null(F.col(name).cast("double"))
         aggs += [
             F.avg(x).alias(f"{name}__mean"),
@@ -73,27 +77,29 @@ def numeric_statistics(train: DataFrame, exact: bool = True, accuracy: int = 100
             aggs.append(F.percentile_approx(x, 0.5, accuracy).cast("double").alias(f"{name}__median"))
     stats = train.agg(*aggs)
     if exact:
-        medians = quantiles.exact_medians(train, list(NUMERIC_FEATURES))
+        medians = quantiles.exact_medians(train, list(inputs))
         stats = stats.select(
-            "*", *[F.lit(medians[n]).cast("double").alias(f"{n}__median") for n in NUMERIC_FEATURES]
+            "*", *[F.lit(medians[n]).cast("double").alias(f"{n}__median") for n in inputs]
         )
     return stats
 
 
-def category_counts(train: DataFrame) -> DataFrame:
+def category_counts(train: DataFrame, inputs: tuple[str, ...] = CATEGORICAL_FEATURES) -> DataFrame:
     """(feature, value, rows) of every categorical input text; value NULL counts NULLs."""
     pairs = F.array(
-        *[F.struct(F.lit(n).alias("feature"), F.col(n).cast("string").alias("value")) for n in CATEGORICAL_FEATURES]
+        *[F.struct(F.lit(n).alias("feature"), F.col(n).cast("string").alias("value")) for n in inputs]
     )
     return train.select(F.inline(pairs)).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def category_levels(train: DataFrame, min_frequency: int = MIN_FREQUENCY) -> DataFrame:
+def category_levels(
+    train: DataFrame, min_frequency: int = MIN_FREQUENCY, inputs: tuple[str, ...] = CATEGORICAL_FEATURES
+) -> DataFrame:
     """Every category with its rows, missing ones filled with the mode, and its level.
 
     Works for any number of categories, as only the four modes are broadcast.
     """
-    counts = category_counts(train)
+    counts = category_counts(train, inputs)
     fills = counts.groupBy("feature").agg(
         F.min_by("value", F.when(F.col("value").isNotNull(), F.struct(-F.col("rows"), F.col("value")))).alias("_mode"),
         F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("_missing"),
@@ -113,13 +119,15 @@ def category_modes(train: DataFrame) -> dict[str, str]:
     return {r["feature"]: r["mode"] for r in modes.collect()}
 
 
-def level_table(train: DataFrame, min_frequency: int = MIN_FREQUENCY) -> DataFrame:
+def level_table(
+    train: DataFrame, min_frequency: int = MIN_FREQUENCY, inputs: tuple[str, ...] = CATEGORICAL_FEATURES
+) -> DataFrame:
     """``feature``, ``value``, ``level`` and ``slot`` of every category seen in training.
 
     Slots count from 0 within an input, levels in code-point order and the pooled
     level last.  Levels are sorted and numbered where they are, not in one task.
     """
-    seen = category_levels(train, min_frequency).select("feature", "value", "level", (F.col("rows") < min_frequency).alias("pooled"))
+    seen = category_levels(train, min_frequency, inputs).select("feature", "value", "level", (F.col("rows") < min_frequency).alias("pooled"))
     ensure_checkpoint_dir(train.sparkSession)
     seen = seen.checkpoint()
     levels = seen.select("feature", "pooled", "level").distinct().orderBy("feature", "pooled", "level")
@@ -130,9 +138,11 @@ def level_table(train: DataFrame, min_frequency: int = MIN_FREQUENCY) -> DataFra
     return seen.join(slots, ["feature", "pooled", "level"]).select("feature", "value", "level", "slot").checkpoint()
 
 
-def with_slots(rows: DataFrame, levels: DataFrame, modes: dict[str, str]) -> DataFrame:
+def with_slots(
+    rows: DataFrame, levels: DataFrame, modes: dict[str, str], inputs: tuple[str, ...] = CATEGORICAL_FEATURES
+) -> DataFrame:
     """Add ``slot_<input>`` per categorical input: its place in the level table, NULL when unseen."""
-    for name in CATEGORICAL_FEATURES:
+    for name in inputs:
         text = F.coalesce(F.col(name).cast("string"), F.lit(modes.get(name)))
         slots = levels.where(F.col("feature") == name).select(F.col("value").alias("_value"), F.col("slot").alias(f"slot_{name}"))
         rows = rows.join(slots, text == F.col("_value"), "left").drop("_value")
@@ -141,10 +151,10 @@ def with_slots(rows: DataFrame, levels: DataFrame, modes: dict[str, str]) -> Dat
 
 def fit_numeric(train: DataFrame, out: FittedInputs, exact: bool = True) -> FittedInputs:
     """Medians, centres and scales of the numeric inputs, from one aggregate."""
-    stats = numeric_statistics(train, exact).collect()[0]
+    stats = numeric_statistics(train, exact, inputs=out.numeric_inputs).collect()[0]
     n = int(stats["_rows"])
     out.train_rows = n
-    for name in NUMERIC_FEATURES:
+    for name in out.numeric_inputs:
         med = stats[f"{name}__median"]
         na = int(stats[f"{name}__count"])
         mean_a = stats[f"{name}__mean"]
@@ -167,11 +177,11 @@ def fit_numeric(train: DataFrame, out: FittedInputs, exact: bool = True) -> Fitt
 
 def fit_categories(train: DataFrame, out: FittedInputs) -> FittedInputs:
     """Modes and (after filling) counts of every categorical text, from one grouped count."""
-    rows = category_counts(train).collect()
-    raw: dict[str, dict[str | None, int]] = {name: {} for name in CATEGORICAL_FEATURES}
+    rows = category_counts(train, out.categorical_inputs).collect()
+    raw: dict[str, dict[str | None, int]] = {name: {} for name in out.categorical_inputs}
     for r in rows:
         raw[r["feature"]][r["value"]] = int(r["rows"])
-    for name in CATEGORICAL_FEATURES:
+    for name in out.categorical_inputs:
         seen = {v: c for v, c in raw[name].items() if v is not None}
         mode = min(seen, key=lambda v: (-seen[v], v)) if seen else None
         out.modes[name] = mode
@@ -188,9 +198,17 @@ def fit_inputs(
     exact: bool = True,
     numeric: bool = True,
     categorical: bool = True,
+    more_numeric: tuple[str, ...] = (),
+    more_categorical: tuple[str, ...] = (),
 ) -> FittedInputs:
-    """Compute the statistics of the input preparation from training rows."""
-    out = FittedInputs(min_frequency=min_frequency)
+    """Compute the statistics of the input preparation from training rows.
+
+    ``more_numeric`` and ``more_categorical`` are columns to use next to the ten model inputs.
+    """
+    out = FittedInputs(
+        min_frequency=min_frequency, numeric_inputs=NUMERIC_FEATURES + more_numeric,
+        categorical_inputs=CATEGORICAL_FEATURES + more_categorical,
+    )
     if numeric:
         fit_numeric(train, out, exact)
     if categorical:
@@ -255,14 +273,14 @@ def preparation_sql(fitted: FittedInputs) -> str:
     ``PipelineModel`` that saves and loads with no custom code.
     """
     items = ["*"]
-    for name in NUMERIC_FEATURES:
+    for name in fitted.numeric_inputs:
         med = fitted.medians.get(name)
         x = f"nanvl(CAST({name} AS DOUBLE), CAST(NULL AS DOUBLE))"
         filled = f"coalesce({x}, {_sql_literal(med)})" if med is not None else x
         items.append(
             f"({filled} - {_sql_literal(fitted.centers[name])}) / {_sql_literal(fitted.scales[name])} AS {name}__scaled"
         )
-    for name in CATEGORICAL_FEATURES:
+    for name in fitted.categorical_inputs:
         mode = fitted.modes.get(name)
         text = f"CAST({name} AS STRING)"
         filled = f"coalesce({text}, {_sql_literal(mode)})" if mode is not None else text
@@ -278,7 +296,7 @@ def preparation_sql(fitted: FittedInputs) -> str:
 
 def feature_names(fitted: FittedInputs) -> list[str]:
     """Names of the encoded vector's entries, in order."""
-    names = list(NUMERIC_FEATURES)
-    for name in CATEGORICAL_FEATURES:
+    names = list(fitted.numeric_inputs)
+    for name in fitted.categorical_inputs:
         names += [f"{name}_{level}" for level in fitted.vocabulary(name)]
     return names

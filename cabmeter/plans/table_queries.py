@@ -631,6 +631,12 @@ def tree_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.compare_with_trees(result, work)
 
 
+def conditions_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether weather and street events improve the model."""
+    trips = enrich_trips_with_conditions(spark, data_dir)
+    return training.compare_with_conditions(trips, _work(spark, data_dir, "conditions_model_comparison"))
+
+
 def backtest_later_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's quality in every later month, trained on the months before."""
     return training.backtest(load_clean_months(spark, data_dir), "2024-01", _work(spark, data_dir, "backtest"))

@@ -19,10 +19,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabmeter.functions.trip_columns import nan_to_null
 from cabmeter.operators import cleaning, evaluation, exported_model, modeling, preprocessing, profiling, sampling
 from cabmeter.sources import sinks
 
 MODEL_INPUT_COLUMNS = ("trip_id", *exported_model.MODEL_INPUTS, "long_trip")
+#: Conditions at the pickup that a model may use as further inputs.
+CONDITION_NUMBERS = ("temperature_c", "precipitation_mm", "open_events")
+CONDITION_TEXTS = ("sky",)
 
 
 @dataclass(frozen=True)
@@ -243,6 +247,37 @@ def compare_with_trees(result: TrainingResult, work_dir: str) -> DataFrame:
     return result.comparison.unionByName(evaluation.model_comparison(scored, ["model"]))
 
 
+def compare_with_conditions(
+    trips: DataFrame, work_dir: str, settings: TrainingSettings = TrainingSettings(sample_size=0)
+) -> DataFrame:
+    """Metrics of the regression with and without weather and street events, on the same rows.
+
+    ``trips`` are clean trips with their conditions.  Missing conditions are filled
+    like any other input; one that no training row has is left out.
+    """
+    inputs = [*MODEL_INPUT_COLUMNS, *CONDITION_NUMBERS, *CONDITION_TEXTS]
+    rows = sinks.materialize(trips.select(*inputs), f"{work_dir}/model_rows")
+    split = sampling.stratified_split(rows, test_share=settings.test_share, seed=settings.seed)
+    rows = sinks.materialize(split, f"{work_dir}/modelling_rows")
+    train, test = (rows.where(F.col("split") == part) for part in ("train", "test"))
+    known = train.agg(
+        F.count("*").alias("rows"), *[F.count(nan_to_null(c)).alias(c) for c in CONDITION_NUMBERS],
+        *[F.count(c).alias(c) for c in CONDITION_TEXTS],
+    ).first()
+    more = [tuple(c for c in names if known[c]) for names in (CONDITION_NUMBERS, CONDITION_TEXTS)]
+    scored = None
+    for name, (numbers, texts) in ((modeling.MODEL_NAME, ((), ())), (modeling.CONDITIONS_NAME, more)):
+        fitted = preprocessing.fit_inputs(train, settings.min_frequency, more_numeric=numbers, more_categorical=texts)
+        model = modeling.fit_logistic_regression(train, fitted)
+        part = _scores(modeling.predict(model.pipeline, test, ["long_trip"]), name)
+        scored = part if scored is None else scored.unionByName(part)
+    scored = sinks.materialize(scored, f"{work_dir}/test_scores")
+    return evaluation.model_comparison(scored, ["model"]).select(
+        "model", F.lit(known["rows"]).cast("bigint").alias("train_rows"), F.lit(test.count()).cast("bigint").alias("test_rows"),
+        "accuracy", "precision", "recall", "f1", "roc_auc",
+    )
+
+
 def backtest(
     months: DataFrame, first: str, work_dir: str, min_frequency: int = preprocessing.MIN_FREQUENCY
 ) -> DataFrame:

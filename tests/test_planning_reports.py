@@ -10,6 +10,7 @@ import pytest
 from cabmeter.operators import durations, fleet
 from cabmeter.operators.exported_model import INTERCEPT, MODEL_INPUTS
 from cabmeter.plans import table_queries as q
+from cabmeter.plans import training
 
 
 def test_expected_durations(spark):
@@ -91,3 +92,21 @@ def test_explanations_add_up_to_the_scores(spark, data_root):
         assert all((r.direction == "Higher long-trip risk") == (r.contribution >= 0) for r in rows)
         z = intercept + sum(r.contribution for r in rows)
         assert 1 / (1 + math.exp(-z)) == pytest.approx(scores[number], abs=5.1e-5)
+
+
+def test_conditions_that_matter_improve_the_model(spark, scratch):
+    # Made-up trips that take long when it snows or is hot; rain was never measured.
+    rng, rows = random.Random(4), []
+    for i in range(3000):
+        sky, heat = rng.choice(["clear", "snow", None]), rng.choice([None, math.nan, -5.0, 5.0, 30.0])
+        slow = (sky == "snow") + (heat == 30.0)
+        rows.append((i, 2.0, 1, i % 24, i % 7, 0, 0, "1", "1", "10", "11", int(rng.random() < 0.1 + 0.4 * slow), heat, None, 0, sky))
+    trips = spark.createDataFrame(rows, (
+        "trip_id bigint, trip_distance double, passenger_count bigint, pickup_hour int, pickup_dayofweek int, is_weekend int, "
+        "airport_trip int, VendorID string, RatecodeID string, PULocationID string, DOLocationID string, long_trip int, "
+        "temperature_c double, precipitation_mm double, open_events bigint, sky string"
+    ))
+    plain, better = training.compare_with_conditions(trips, scratch).orderBy("model").collect()
+    assert (plain.model, better.model) == ("Balanced logistic regression", "With weather and events")
+    assert (plain.train_rows, plain.test_rows) == (better.train_rows, better.test_rows) == (2400, 600)
+    assert plain.roc_auc < 0.6 and better.roc_auc > 0.7
