@@ -110,6 +110,23 @@ def test_sources_meet_their_targets(spark):
     assert source_mixing.plan_and_mix(docs.limit(0)).count() == 0
 
 
+def test_documents_are_drawn_at_their_own_chances(spark):
+    # Sources with the same sizes are drawn independently, so they stand for repeated draws.
+    sizes, sources = [1, 4, 25, 100, 400] * 60, 80
+    rows = [(i * 1000 + j, f"s{i}", n) for i in range(sources) for j, n in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint")
+    total = sum(sizes)
+    rates = [(f"s{i}", total, (0.3 + i % 2) * total) for i in range(sources)]
+    found = source_mixing.mix_sources(docs, spark.createDataFrame(rates, "source string, source_size bigint, target double")).toPandas()
+    found["source"], found["sampled"] = found.doc_id // 1000, found.copies - (found.doc_id // 1000) % 2
+    for i, part in found.groupby("source"):
+        assert abs((part["size"] * part.copies).sum() - (0.3 + i % 2) * total) <= 200
+        assert (part["size"] * part.chance).sum() == pytest.approx(0.3 * total)
+    chance = found.groupby("size").chance.first()
+    assert chance[1] == 1 > chance[100] == pytest.approx(2 * chance[400])
+    assert found.groupby("size").sampled.mean().to_dict() == pytest.approx(chance.to_dict(), abs=0.03)
+
+
 def test_bucket_bounds_are_optimal():
     rng = np.random.default_rng(1)
     for _ in range(20):
