@@ -93,7 +93,7 @@ def near_codes(codes: DataFrame, keys: list[str], max_bits: int, tables: int) ->
 
 
 def compare_cell(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
-    """Exact links of one cell: for each vector their number and the smallest id reached.
+    """Exact links of one cell: for each vector their number, with all copies, and the smallest id reached.
 
     A cell holds two blocks, or one block with itself.  Vectors of the cell's own
     code meet all others; those of neighbouring codes meet only the former.
@@ -110,7 +110,7 @@ def compare_cell(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
         if (reached == least).all():
             break
         least = reached
-    out = pd.DataFrame({"a": ids, "b": least, "n": linked.sum(axis=1)})
+    out = pd.DataFrame({"a": ids, "b": least, "n": linked @ rows["copies"].to_numpy()})
     return out[out["n"] > 0]
 
 
@@ -121,8 +121,9 @@ def near_duplicate_vectors(
     """Link vectors of equal label whose cosine reaches ``min_cosine``.
 
     Codes only choose what is compared; each link is checked on the original
-    vectors.  Vectors of one code form a group, large groups are compared block
-    by block, and only counts and connections leave a task, never pairs.
+    vectors.  Equal vectors are compared once and counted as often as they occur.
+    Vectors of one code form a group, large groups are compared block by block, and
+    only counts and connections leave a task, never pairs.
 
     Returns one row per ``vec_id``: ``n_links``, ``component_id`` (smallest id
     reachable) and ``kept`` (it is that id).  Vectors that are null, zero or hold
@@ -136,7 +137,10 @@ def near_duplicate_vectors(
         .where(F.exists("embedding", lambda v: v != 0)),
         "vectors",
     )
-    rotations = fit_rotations(sound, fit_vectors)
+    different = staged(
+        sound.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "different-vectors"
+    )
+    rotations = fit_rotations(different, fit_vectors)
 
     @F.pandas_udf("bigint")
     def codes(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -150,7 +154,7 @@ def near_duplicate_vectors(
             yield pd.Series(out)
 
     keys = ["label", "width"]
-    coded = sound.select("vec_id", "label", F.size("embedding").alias("width"), codes("embedding").alias("code"))
+    coded = different.select("vec_id", "label", F.size("embedding").alias("width"), codes("embedding").alias("code"))
     coded = staged(coded, "codes")
     counts = coded.groupBy(*keys, "code").agg(F.count("*").alias("n"))
     pairs = near_codes(counts.select(*keys, "code"), keys, max_bits, tables)
@@ -160,7 +164,7 @@ def near_duplicate_vectors(
     sizes = cells.groupBy(*keys, "cell").agg(F.sum("n").alias("size")).where("size > 1")
     members = (
         cells.drop("n").join(sizes, [*keys, "cell"]).join(coded, [*keys, "code"])
-        .join(sound.select("vec_id", "embedding"), "vec_id")
+        .join(different.select("vec_id", "embedding", "copies"), "vec_id")
     )
     found = staged(
         in_blocks(members, [*keys, "cell"], "size", "vec_id", BLOCK_VECTORS)
@@ -168,9 +172,15 @@ def near_duplicate_vectors(
         .applyInPandas(lambda rows: compare_cell(rows, min_cosine), "a bigint, b bigint, n bigint"),
         "found",
     )
-    links = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("links"))
-    groups = connected_components(found).withColumnRenamed("id", "vec_id")
-    return rows.select("vec_id").join(links, "vec_id", "left").join(groups, "vec_id", "left").select(
+    links = found.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("links"))
+    groups = connected_components(found).withColumnRenamed("id", "first")
+    firsts = different.select("label", "embedding", F.col("vec_id").alias("first"), "copies").join(links, "first", "left").join(
+        groups, "first", "left"
+    )
+    linked = sound.join(firsts, ["label", "embedding"]).select(
+        "vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "first").alias("component")
+    )
+    return rows.select("vec_id").join(linked, "vec_id", "left").select(
         "vec_id",
         F.coalesce("links", F.lit(0)).cast("bigint").alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),
