@@ -6,7 +6,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmeter.llm.tables import read_table
@@ -80,7 +80,10 @@ def search_cell(rows: pd.DataFrame, k: int, settings: tuple) -> pd.DataFrame:
     tables, found = HashTables(x, *settings), []
     for start in range(0, len(q), CALL_QUERIES):
         part, part_ids = q[start : start + CALL_QUERIES], query_ids[start : start + CALL_QUERIES]
-        met = tables.candidates(part) & (part_ids[:, None] != ids[None, :])
+        met = tables.candidates(part)
+        # A query that meets too few vectors goes on to all other buckets of the block.
+        met |= met.sum(axis=1, keepdims=True) <= k
+        met &= part_ids[:, None] != ids[None, :]
         rough = np.where(met, part @ x.T, -np.inf)
         for i, scores in enumerate(rough):
             least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
@@ -93,15 +96,21 @@ def search_cell(rows: pd.DataFrame, k: int, settings: tuple) -> pd.DataFrame:
     return pd.DataFrame({"query_id": query, "vec_id": vec, "score": score})
 
 
+def length_class() -> Column:
+    """The power of two nearest to the length of ``embedding``."""
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, v: a + v * v))
+    return F.greatest(F.lit(-1100), F.least(F.lit(1100), F.round(F.log2(length)))).cast("int")
+
+
 def nearest(
     queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS, tables: int = TABLES,
     functions: int = FUNCTIONS, width: float = WIDTH, probes: int = PROBES,
 ) -> DataFrame:
     """The ``k`` vectors found with the largest inner product for every query.
 
-    Both inputs have ``vec_id`` and ``embedding``.  Vectors are dealt to blocks
-    of bounded size, each with hash tables of its own, and every query visits
-    buckets in each block.  Candidates of all tables are merged and ranked by the
+    Both inputs have ``vec_id`` and ``embedding``.  Vectors of similar length are
+    dealt to blocks of bounded size, each with hash tables of its own, and every
+    query visits buckets in each block.  Candidates of all tables are merged and ranked by the
     exact product in double precision, ties to the smaller ``vec_id``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.  A query does
@@ -114,12 +123,20 @@ def nearest(
         .where(F.exists("embedding", lambda v: v != 0)).dropDuplicates(["id"])
     )
     x, q = sound(vectors), sound(queries)
-    blocks = max(1, -(-vectors.count() // BLOCK_VECTORS))
+    # One row for every power of two among the lengths, so at most some 2,000.
+    classes = x.groupBy(length_class().alias("class")).count().orderBy("class").collect()
+    first, share, blocks = [], [], 0
+    for row in classes or [{"class": 0, "count": 1}]:
+        first += [F.lit(row["class"]), F.lit(blocks)]
+        share += [F.lit(row["class"]), F.lit(-(-row["count"] // BLOCK_VECTORS))]
+        blocks += -(-row["count"] // BLOCK_VECTORS)
     asks = max(1, -(-queries.count() // BLOCK_QUERIES))
     deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    of_class = lambda values: F.element_at(F.create_map(*values), length_class())
+    block = (of_class(first) + F.pmod(F.xxhash64("id"), of_class(share))).cast("int")
     cells = (
-        x.withColumn("asks", F.lit(False)).withColumn("block", deal(blocks)).withColumn("ask", every(asks))
+        x.withColumn("asks", F.lit(False)).withColumn("block", block).withColumn("ask", every(asks))
         .unionByName(q.withColumn("asks", F.lit(True)).withColumn("ask", deal(asks)).withColumn("block", every(blocks)))
         .withColumn("width", F.size("embedding"))
     )

@@ -91,3 +91,19 @@ def test_neighbours_of_odd_and_equal_vectors(spark):
     assert [(r.vec_id, r.score) for r in found.collect()] == [(i, 1.0) for i in (0, 1, 3, 4, 5)]
     assert nn.nearest(table, table).where(F.col("query_id").isin(40, 41, 42, 43)).count() == 0
     assert nn.nearest(table.limit(0), table).count() == 0
+
+
+def test_one_very_long_vector_hides_no_neighbours(spark):
+    rng = np.random.default_rng(9)
+    x = rng.standard_normal((1500, 16))
+    x[7] *= 1000
+    x[8] /= 1000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    found = nn.nearest(table.where("vec_id % 20 = 0"), table).toPandas()
+    assert (found.groupby("query_id").size() == 20).all() and found.query_id.nunique() == 75
+    hits = 0
+    for query, near in found.groupby("query_id"):
+        scores = x @ x[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & set(near.vec_id))
+    assert hits / len(found) >= 0.9
