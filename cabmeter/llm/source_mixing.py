@@ -112,6 +112,8 @@ def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = SEED) -> DataFr
     cut = steps.where("before <= rest and until > rest").groupBy("source").agg(
         F.min_by("step", "step").alias("cut"), F.min_by("before", "step").alias("before")
     ).withColumnRenamed("source", "_source")
+    # Stored first: Spark then knows how small it is, and leaves the documents where they are.
+    cut = staged(cut, "cuts")
     placed = ranked.join(cut, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
     inside = Window.partitionBy("source").orderBy("order", "doc_id", "size").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
