@@ -61,7 +61,11 @@ def encode(x: np.ndarray, mean: np.ndarray, projection: np.ndarray) -> np.ndarra
 
 def fit_rotations(vectors: DataFrame, fit_vectors: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """A rotation for each vector length among a repeatable sample of vectors."""
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(fit_vectors).select("embedding").toPandas()
+    order = F.xxhash64("vec_id")
+    # Twice the sample lies below this hash, so that tasks do not each send a whole sample to be sorted.
+    share = min(1.0, 2 * fit_vectors / max(vectors.count(), 1))
+    low = vectors if share == 1.0 else vectors.where(order < int((share - 0.5) * 2**64))
+    sample = low.orderBy(order, "vec_id").limit(fit_vectors).select("embedding").toPandas()
     out = {}
     for size, rows in sample.groupby(sample["embedding"].map(len))["embedding"]:
         x, good = unit_rows(list(rows))
@@ -74,7 +78,8 @@ def near_codes(codes: DataFrame, keys: list[str], max_bits: int, tables: int) ->
     """Pairs of distinct codes of a group that differ in few bits, the smaller first.
 
     Every code stands in one table per piece of its bits.  It looks up its own
-    pieces and those with one bit flipped.
+    pieces and those with one bit flipped.  Both sides hold many rows per code, which
+    Spark's size estimate leaves out, so the join must not send one of them to every task.
     """
     width = 64 // tables
     piece = lambda t: F.shiftrightunsigned("code", t * width).bitwiseAND(F.lit((1 << width) - 1))
@@ -87,7 +92,7 @@ def near_codes(codes: DataFrame, keys: list[str], max_bits: int, tables: int) ->
         .withColumn("piece", F.col("piece").bitwiseXOR(F.col("flip"))).drop("flip")
     )
     close = F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_bits
-    return held.join(asked, [*keys, "table", "piece"]).where((F.col("low") < F.col("high")) & close).select(
+    return held.hint("merge").join(asked, [*keys, "table", "piece"]).where((F.col("low") < F.col("high")) & close).select(
         *keys, "low", "high"
     ).distinct()
 
@@ -156,10 +161,11 @@ def near_duplicate_vectors(
     pairs = near_codes(counts.select(*keys, "code"), keys, max_bits, tables)
     around = pairs.select(*keys, F.col("low").alias("cell"), F.col("high").alias("code"), F.lit(False).alias("home"))
     own = counts.select(*keys, F.col("code").alias("cell"), "code", F.lit(True).alias("home"))
-    cells = staged(around.union(own).join(counts, [*keys, "code"]), "cells")
+    # There may be a code for every vector, so its tables are as large as the input.
+    cells = staged(around.union(own).hint("merge").join(counts, [*keys, "code"]), "cells")
     sizes = cells.groupBy(*keys, "cell").agg(F.sum("n").alias("size")).where("size > 1")
     members = (
-        cells.drop("n").join(sizes, [*keys, "cell"]).join(coded, [*keys, "code"])
+        cells.drop("n").hint("merge").join(sizes, [*keys, "cell"]).join(coded.hint("merge"), [*keys, "code"])
         .join(sound.select("vec_id", "embedding"), "vec_id")
     )
     found = staged(

@@ -58,6 +58,14 @@ def test_large_groups_are_compared_block_by_block(vectors, monkeypatch):
     assert found == exact_groups(vectors.collect())
 
 
+def test_codes_are_not_sent_to_every_task(spark, capsys):
+    codes = spark.createDataFrame([(1, 0), (1, 3), (1, 1023)], "label int, code bigint")
+    pairs = dedup.near_codes(codes, ["label"], 7, 4)
+    assert [(r.low, r.high) for r in pairs.collect()] == [(0, 3)]
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_empty_and_repeated_vectors(spark, vectors):
     assert dedup.near_duplicate_vectors(vectors.limit(0)).count() == 0
     twice = vectors.where("vec_id < 20")
