@@ -1,12 +1,13 @@
 """Fill values, scaling, rare and unseen levels, weights and the fitted model."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from cabmeter.operators import cleaning, modeling, preprocessing
+from cabmeter.operators import cleaning, modeling, newton, preprocessing
 from cabmeter.operators.exported_model import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from cabmeter.plans import training
 
@@ -107,6 +108,37 @@ def test_fit_matches_newton_solution(spark):
     assert "PULocationID_infrequent" in names
 
 
+def test_encoding_gathers_no_rows_by_category(spark, scratch, capsys):
+    _train(spark).write.parquet(f"{scratch}/rows")
+    train = spark.read.parquet(f"{scratch}/rows")
+    fitted = preprocessing.fit_inputs(train)
+    levels = preprocessing.level_table(train).checkpoint()
+    encoded = modeling.encoded_rows(train, fitted, levels, {0: 200, 1: 200})
+    encoded.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plan
+    assert encoded.count() == 400
+
+
+@pytest.mark.parametrize("limits", [(100_000, 4_000_000), (7, 0)])
+def test_sums_do_not_depend_on_blocks(monkeypatch, limits):
+    monkeypatch.setattr(newton, "BLOCK_ROWS", limits[0])
+    monkeypatch.setattr(newton, "DIRECT_PLACES", limits[1])
+    rng = np.random.default_rng(5)
+    batches = [
+        pa.RecordBatch.from_pydict({
+            "label": rng.integers(0, 2, 10), "weight": np.ones(10), "x0": rng.random(10), "slot_a": rng.integers(-1, 2, 10) % 4 - 1,
+            "slot_b": rng.integers(3, 5, 10),
+        }) for _ in range(5)
+    ]
+    (sums,) = newton._task_sums(iter(batches), np.zeros(6), 1)
+    square = np.zeros(49)
+    np.add.at(square, sums["place"].to_numpy(), sums["value"].to_numpy())
+    assert square[-1] == pytest.approx(50 * np.log(2))
+    b = np.concatenate([x["slot_b"].to_numpy() for x in batches])
+    assert [square[i * 8] for i in (3, 4)] == pytest.approx([(b == i).sum() / 4 for i in (3, 4)])
+
+
 def test_saved_model_scores_identically(spark, scratch):
     train = _train(spark)
     model = modeling.fit_logistic_regression(train)
