@@ -139,6 +139,14 @@ def test_sums_do_not_depend_on_blocks(monkeypatch, limits):
     assert [square[i * 8] for i in (3, 4)] == pytest.approx([(b == i).sum() / 4 for i in (3, 4)])
 
 
+def test_trees_spread_rows_over_tasks(spark, monkeypatch):
+    train = _train(spark).coalesce(1)
+    assert modeling.spread_rows(train, 400) is train
+    monkeypatch.setattr(modeling, "TREE_TASK_ROWS", 100)
+    held = modeling.spread_rows(train, 400).groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) == 4 and sum(r["count"] for r in held) == 400
+
+
 def test_saved_model_scores_identically(spark, scratch):
     train = _train(spark)
     model = modeling.fit_logistic_regression(train)
