@@ -139,6 +139,22 @@ def test_sums_do_not_depend_on_blocks(monkeypatch, limits):
     assert [square[i * 8] for i in (3, 4)] == pytest.approx([(b == i).sum() / 4 for i in (3, 4)])
 
 
+def test_rows_are_computed_once_for_all_steps(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(i % 3 % 2, 1.0, i / 40) for i in range(40)], "label int, weight double, x0 double")
+    weights, intercept = newton.minimise(rows.mapInArrow(counted, rows.schema), 1, 0)
+    assert seen.value == 40
+    x, y = np.arange(40) / 40, np.arange(40) % 3 % 2
+    slope = 1 / (1 + np.exp(-weights[0] * x - intercept)) - y
+    assert [slope.sum(), slope @ x + weights[0]] == pytest.approx([0, 0], abs=1e-6)
+
+
 def test_trees_spread_rows_over_tasks(spark, monkeypatch):
     train = _train(spark).coalesce(1)
     assert modeling.spread_rows(train, 400) is train
