@@ -48,6 +48,19 @@ def test_expected_durations(spark):
     assert kinds == {"route", "hour", "distance", None}
 
 
+def test_trips_are_counted_before_they_are_gathered(spark, scratch, capsys):
+    fields = ["'1' as PULocationID", "'1' as DOLocationID", "1.5 as trip_distance", "3 as pickup_hour"]
+    spark.range(200).selectExpr(*fields, "cast(id % 9 as double) as trip_duration_min").write.parquet(f"{scratch}/trips")
+    requests = spark.range(3).selectExpr("id as trip_number", *fields)
+    durations.expected_durations(requests, spark.read.parquet(f"{scratch}/trips")).explain()
+    lines = capsys.readouterr().out.splitlines()
+    places = [i for i, line in enumerate(lines) if "Generate inline" in line and "trip_duration_min" in line]
+    assert places
+    for at in places:
+        above = next(line for line in reversed(lines[:at]) if "- Project" not in line and "- Filter" not in line)
+        assert "HashAggregate" in above
+
+
 def test_congestion(spark):
     rng, start = random.Random(2), datetime(2024, 1, 1)
     trips = []
