@@ -30,3 +30,24 @@ def test_narrowing_when_band_is_large(spark, monkeypatch):
     xs = [rnd.random() for _ in range(3000)]
     df = spark.createDataFrame([(x,) for x in xs], "x double")
     assert quantiles.exact_medians(df, ["x"], accuracy=50)["x"] == pytest.approx(statistics.median(xs), abs=1e-15)
+
+
+def test_tasks_share_the_rows_of_one_partition(spark, monkeypatch):
+    tasks, select = [], quantiles._select_in_bands
+
+    def watched(values, *others):
+        tasks.append(values.rdd.getNumPartitions())
+        return select(values, *others)
+
+    monkeypatch.setattr(quantiles, "_select_in_bands", watched)
+    sizes = {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    df = spark.range(0, 20_001, 1, 1).selectExpr("cast(id as double) as x")
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        assert quantiles.exact_medians(df, ["x"]) == {"x": 10_000.0}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert min(tasks) > 1
