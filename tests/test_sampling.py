@@ -85,3 +85,16 @@ def test_copies_are_drawn_one_by_one(spark):
     parts = split.where("trip_id < 300 and trip_id <> 7").groupBy("trip_id").agg(F.count_if(F.col("split") == "test").alias("n"))
     counts = [r.n for r in parts.collect()]
     assert len(counts) == 299 and all(counts.count(n) > 0 for n in (0, 1, 2)) and 100 < sum(n in (1, 2) for n in counts) < 185
+
+
+def test_only_drawn_rows_are_moved(spark):
+    # Joins of tables that are not known to be small move both sides, unless told otherwise.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sample = sampling.exact_sample(_rows(spark, 3000, copies=(7, 7)), 100)
+        plan = sample._jdf.queryExecution().executedPlan().toString()
+        assert sample.count() == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
