@@ -65,3 +65,16 @@ def test_confusion_matrix_keeps_empty_cells(spark):
     df = _scored(spark, [("m", 0, 0, 0.1)])
     cells = {(r.actual, r.predicted): r.rows for r in evaluation.confusion_matrix(df, ["model"]).collect()}
     assert cells == {(0, 0): 1, (0, 1): 0, (1, 0): 0, (1, 1): 0}
+
+
+def test_auc_finds_the_part_of_a_score_without_trying_all(spark):
+    rng = random.Random(3)
+    rows = [("m", int(rng.random() < 0.3), 0, rng.choice([None, float("nan"), round(rng.random(), 3)])) for _ in range(2000)]
+    # A missing score counts as the lowest, one that is not a number as the highest.
+    place = lambda s: -1.0 if s is None else 2.0 if s != s else s
+    pos, neg = ([place(r[3]) for r in rows if r[1] == y] for y in (1, 0))
+    wanted = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+    for buckets in (2, 7, 128):
+        auc = evaluation.roc_auc(_scored(spark, rows), ["model"], buckets=buckets)
+        assert "lambda" not in auc._jdf.queryExecution().optimizedPlan().toString()
+        assert abs(auc.collect()[0].roc_auc - wanted) < 1e-12

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from cabmeter.operators import durations, fleet
+from cabmeter.operators import durations, fleet, preprocessing
 from cabmeter.operators.exported_model import INTERCEPT, MODEL_INPUTS
 from cabmeter.plans import table_queries as q
 from cabmeter.plans import training
@@ -107,7 +107,9 @@ def test_explanations_add_up_to_the_scores(spark, data_root):
         assert 1 / (1 + math.exp(-z)) == pytest.approx(scores[number], abs=5.1e-5)
 
 
-def test_conditions_that_matter_improve_the_model(spark, scratch):
+def test_conditions_that_matter_improve_the_model(spark, scratch, monkeypatch):
+    fits, fit = [], preprocessing.fit_inputs
+    monkeypatch.setattr(preprocessing, "fit_inputs", lambda *a, **k: fits.append(fit(*a, **k)) or fits[-1])
     # Made-up trips that take long when it snows or is hot; rain was never measured.
     rng, rows = random.Random(4), []
     for i in range(3000):
@@ -123,3 +125,5 @@ def test_conditions_that_matter_improve_the_model(spark, scratch):
     assert (plain.model, better.model) == ("Balanced logistic regression", "With weather and events")
     assert (plain.train_rows, plain.test_rows) == (better.train_rows, better.test_rows) == (2400, 600)
     assert plain.roc_auc < 0.6 and better.roc_auc > 0.7
+    # The inputs that both models have are summed up once.
+    assert len(fits) == 1 and fits[0].numeric_inputs[-2:] == ("temperature_c", "open_events")
