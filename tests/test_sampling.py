@@ -98,3 +98,22 @@ def test_only_drawn_rows_are_moved(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_split_leaves_rows_without_copies_where_they_are(spark):
+    # 5 partitions of 1,000 ids each; three rows have copies.
+    df = spark.range(0, 5000, 1, 5).selectExpr("id trip_id", "cast(id % 9 = 0 as int) long_trip")
+    df = df.unionByName(spark.createDataFrame([(5, 0), (5, 0), (1234, 0), (4001, 0)], df.schema))
+    split = sampling.stratified_split(df).withColumn("part", F.spark_partition_id())
+    single = split.where("trip_id not in (5, 1234, 4001)")
+    assert split.count() == 5004 and single.count() == 4997
+    assert single.where("part <> floor(trip_id / 1000)").count() == 0
+
+
+def test_split_is_the_same_when_many_keys_repeat(spark, monkeypatch):
+    # Trips without an id count as copies of each other.
+    df = _rows(spark, 2000, copies=(7, 7, 11, *range(100, 130), None, None, None))
+    df = df.withColumn("long_trip", F.coalesce((F.col("trip_id") % 9 == 0).cast("int"), F.lit(0)))
+    few = sorted(map(str, sampling.stratified_split(df).collect()))
+    monkeypatch.setattr(sampling, "SENT_REPEATS", 0)
+    assert len(few) == 2036 and few == sorted(map(str, sampling.stratified_split(df).collect()))
